@@ -123,10 +123,11 @@ class CodeContext:
         """``{domain: (keys, {oe: text}, all_text)}`` when small enough, else None."""
         if not self._inline_checked:
             self._inline_checked = True
-            n = self.codes.count()
-            if n <= self.inline_limit:
+            # One bounded job: at most inline_limit + 1 rows ever reach the driver.
+            rows = self.codes.limit(self.inline_limit + 1).collect()
+            if len(rows) <= self.inline_limit:
                 by_domain: dict[str, dict[str, list[str]]] = {}
-                for r in self.codes.collect():
+                for r in rows:
                     by_domain.setdefault(r["domain"], {}).setdefault(r["oe"], []).append(r["code"])
                 inline = {}
                 for domain, per_oe in by_domain.items():

@@ -1,8 +1,8 @@
 """Single-pass validation of a table against a rule suite.
 
 The violations of every rule come out of one scan of the input and no
-shuffle: the plan filters rows that break at least one rule, then explodes an
-array holding one struct per broken rule. A row failing k rules yields k
+shuffle: the plan explodes an array holding one struct per broken rule (NULL
+for a kept rule) and drops the NULLs, all inside one whole-stage-codegen span. A row failing k rules yields k
 violation rows; repeated input rows repeat.
 
 Rules are analysed against the schema first. A rule whose column is missing
@@ -73,19 +73,38 @@ def compile_rules(
         ident = _identifier(schema, identifier)
     except UnusableRule:
         return Plan(prepared, F.lit(None).cast("string"), (), tuple(rules))
-    usable, unusable = [], []
+    candidates, unusable = [], []
     for rule in rules:
         try:
-            compiled = CompiledRule(rule, rule.bad(schema, codes), rule.value(schema), rule.text(codes))
-            # Analysis only: resolves names and types without running a job.
-            prepared.select(compiled.bad, compiled.value, compiled.text).schema
-        except (UnusableRule, AnalysisException):
+            candidates.append(CompiledRule(rule, rule.bad(schema, codes), rule.value(schema), rule.text(codes)))
+        except UnusableRule:
             unusable.append(rule)
-            continue
-        usable.append(compiled)
+    if _resolves(prepared, candidates):
+        usable = candidates
+    else:
+        usable = []
+        for c in candidates:
+            if _resolves(prepared, [c]):
+                usable.append(c)
+            else:
+                unusable.append(c.rule)
+    order = {id(r): i for i, r in enumerate(rules)}
+    unusable.sort(key=lambda r: order[id(r)])
     return Plan(prepared, ident, tuple(usable), tuple(unusable))
 
 
+def _resolves(df: DataFrame, compiled: Sequence[CompiledRule]) -> bool:
+    """Whether the rules' expressions analyse on ``df`` (no job runs)."""
+    if not compiled:
+        return True
+    cols = [e for c in compiled for e in (c.bad, c.value, c.text)]
+    try:
+        df.select(*cols).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def any_bad(plan: Plan) -> Column:
     """True when the row breaks at least one usable rule."""
     if not plan.usable:
@@ -112,9 +131,12 @@ def usable_violations(plan: Plan) -> DataFrame:
         )
         for c in plan.usable
     ]
+    # No row pre-filter on "any rule broken": pushed below the typing
+    # projection, its large OR makes the optimizer's constraint inference
+    # grow with every typed alias it mentions. Exploding first and dropping
+    # the NULL structs keeps one scan, no exchange and one codegen stage.
     return (
-        plan.prepared.where(any_bad(plan))
-        .select(F.explode(F.array(*structs)).alias("v"))
+        plan.prepared.select(F.explode(F.array(*structs)).alias("v"))
         .where(F.col("v").isNotNull())
         .select(*[F.col(f"v.{c}").alias(c) for c in VIOLATION_COLUMNS])
     )

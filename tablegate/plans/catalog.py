@@ -279,35 +279,34 @@ ENTITIES.update(
 
 # --- routing -----------------------------------------------------------------
 
-# Accepted table-name patterns per canonical entity, tried in this order. A
-# trailing * is any run of letters, digits and underscores; the whole name must
-# match and case is ignored.
+# Accepted table-name patterns per canonical entity, tried in this order, as
+# regular expressions; \w* is any run of letters, digits and underscores. The
+# whole name must match and case is ignored.
 ROUTES: tuple[tuple[str, tuple[str, ...]], ...] = (
-    ("loss_event_sat", ("loss_event_sat*", "s_cim_loss_event*")),
-    ("policy_sat", ("policy_sat*", "s_cim_policy*")),
-    ("telephony_sat", ("telephony_sat*", "s_cim_telephony*")),
-    ("clm_part_sat", ("claim_part_sat*", "clm_part_sat*", "s_cim_claim_part*")),
-    ("claims_sat", ("claim_sat*", "claims_sat*", r"s_cim_claim_\d+", "s_cim_claim[_at]*")),
-    ("clm_part_lnk", ("l_claim_claim_part*", "clm_part_lnk*", "clm_part_link*")),
-    ("loss_event_lnk", ("l_claim_loss_event*", "loss_event_lnk*", "loss_event_link*")),
-    ("policy_lnk", ("l_claim_policy*", "l_policy*", "policy_lnk*", "policy_link*")),
-    ("telephony_lnk", ("l_claim_telephony*", "l_telephony*", "telephony_lnk*", "telephony_link*")),
-    ("survey_lnk", ("survey_lnk*", "survey_link*")),
-    ("fte_sat", ("fte_sat*",)),
-    ("survey_sat", ("survey_sat*",)),
-    ("clm_part_hub", ("h_claim_part*", "claim_part_hub*", "clm_part_hub*")),
-    ("claims_hub", ("h_claim*", "claims_hub*", "claim_hub*")),
-    ("loss_event_hub", ("h_loss_event*", "loss_event_hub*")),
-    ("policy_hub", ("h_policy*", "policy_hub*")),
-    ("telephony_hub", ("h_telephony*", "telephony_hub*")),
-    ("fte_hub", ("h_fte*", "fte_hub*")),
-    ("survey_hub", ("survey_hub*",)),
+    ("loss_event_sat", (r"loss_event_sat\w*", r"s_cim_loss_event\w*")),
+    ("policy_sat", (r"policy_sat\w*", r"s_cim_policy\w*")),
+    ("telephony_sat", (r"telephony_sat\w*", r"s_cim_telephony\w*")),
+    ("clm_part_sat", (r"claim_part_sat\w*", r"clm_part_sat\w*", r"s_cim_claim_part\w*")),
+    ("claims_sat", (r"claim_sat\w*", r"claims_sat\w*", r"s_cim_claim_\d+", r"s_cim_claim[_at]*")),
+    ("clm_part_lnk", (r"l_claim_claim_part\w*", r"clm_part_lnk\w*", r"clm_part_link\w*")),
+    ("loss_event_lnk", (r"l_claim_loss_event\w*", r"loss_event_lnk\w*", r"loss_event_link\w*")),
+    ("policy_lnk", (r"l_claim_policy\w*", r"l_policy\w*", r"policy_lnk\w*", r"policy_link\w*")),
+    ("telephony_lnk", (r"l_claim_telephony\w*", r"l_telephony\w*", r"telephony_lnk\w*", r"telephony_link\w*")),
+    ("survey_lnk", (r"survey_lnk\w*", r"survey_link\w*")),
+    ("fte_sat", (r"fte_sat\w*",)),
+    ("survey_sat", (r"survey_sat\w*",)),
+    ("clm_part_hub", (r"h_claim_part\w*", r"claim_part_hub\w*", r"clm_part_hub\w*")),
+    ("claims_hub", (r"h_claim\w*", r"claims_hub\w*", r"claim_hub\w*")),
+    ("loss_event_hub", (r"h_loss_event\w*", r"loss_event_hub\w*")),
+    ("policy_hub", (r"h_policy\w*", r"policy_hub\w*")),
+    ("telephony_hub", (r"h_telephony\w*", r"telephony_hub\w*")),
+    ("fte_hub", (r"h_fte\w*", r"fte_hub\w*")),
+    ("survey_hub", (r"survey_hub\w*",)),
 )
 
 
 def _regex(patterns: tuple[str, ...]) -> str:
-    body = "|".join(p[:-1] + r"\w*" if p.endswith("*") else p for p in patterns)
-    return f"(?i)^(?:{body})$"
+    return f"(?i)^(?:{'|'.join(patterns)})$"
 
 
 ROUTE_REGEXES = tuple((canonical, _regex(pats)) for canonical, pats in ROUTES)

@@ -361,12 +361,18 @@ def split_rows(typed: DataFrame, canonical: str, codes: CodeContext | None, root
 
 
 def publish_tables(
-    tables: Mapping[str, DataFrame], lake_root: str, oe: str, stamp: str, mode: str = files.OVERWRITE
+    tables: Mapping[str, DataFrame],
+    lake_root: str,
+    oe: str,
+    stamp: str,
+    mode: str = files.OVERWRITE,
+    report_root: str | None = None,
 ) -> DataFrame:
     """Publish typed tables of a passed delivery to both zones.
 
     Every table is routed and conformed before the first write; empty tables
-    are skipped. Returns one row per written folder.
+    are skipped. Returns one row per written folder, its path spelled under
+    ``report_root`` (the lake's logical name) when one is given.
     """
     spark = next(iter(tables.values())).sparkSession
     routed = {}
@@ -385,10 +391,11 @@ def publish_tables(
             n = int(obs.get["n"])
         else:
             n = spark.read.parquet(first).count()
-        written.append((ZONES[0], name, canonical, first, n))
         second = publication_path(lake_root, ZONES[1], oe, canonical, stamp, name)
         files.save_parquet(spark.read.parquet(first), second, mode)
-        written.append((ZONES[1], name, canonical, second, n))
+        for zone in ZONES:
+            shown = publication_path(report_root or lake_root, zone, oe, canonical, stamp, name)
+            written.append((zone, name, canonical, shown, n))
     schema = T.StructType(
         [
             T.StructField("zone", T.StringType()),

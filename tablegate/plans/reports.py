@@ -473,18 +473,19 @@ def reported_claim_parts(spark, tables_dir):
 
 def publish_checked_delivery(spark, tables_dir, stamp="20250115093000"):
     root = run_folder(spark, "publish")
-    return delivery.publish_tables(typed_delivery(spark, tables_dir), root + "lake/", DELIVERY_OE, stamp)
+    return delivery.publish_tables(
+        typed_delivery(spark, tables_dir), root + "lake/", DELIVERY_OE, stamp, report_root="lake/"
+    )
 
 
 def _roundtrip(spark, tables_dir, fmt):
+    """Write the typed claim parts twice (overwriting), then read the folder back."""
     df = typed(spark, tables_dir, "clm_part_sat")
     target = run_folder(spark, f"{fmt}_sink") + "target"
-    files.save_table(df, target, fmt, options={"header": "true"} if fmt == "csv" else None)
-    files.save_table(df, target, fmt, options={"header": "true"} if fmt == "csv" else None)
-    reader = spark.read.schema(df.schema)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    return reader.format(fmt).load(target)
+    options = files.default_options(fmt)
+    files.save_table(df, target, fmt, options=options)
+    files.save_table(df, target, fmt, options=options)
+    return spark.read.format(fmt).options(**options).schema(df.schema).load(target)
 
 
 def claim_parts_parquet_roundtrip(spark, tables_dir):

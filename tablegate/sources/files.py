@@ -23,6 +23,25 @@ OVERWRITE = "overwrite"
 OVERWRITE_IF_INCOMPLETE = "overwrite_if_incomplete"
 SAVE_MODES = (ERROR_IF_EXISTS, OVERWRITE, OVERWRITE_IF_INCOMPLETE)
 
+# Text formats keep microseconds (Spark's default keeps milliseconds only).
+TEXT_TIME_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+JSON_OPTIONS = dict(TEXT_TIME_OPTIONS)
+# CSV keeps blanks as delivered, doubles quotes inside quoted values, and
+# writes empty text as an empty field, which reads back as NULL.
+CSV_OPTIONS = {
+    **TEXT_TIME_OPTIONS,
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
+}
+
 
 class TargetExists(FileExistsError):
     """The target of an ``error_if_exists`` write already holds data."""
@@ -50,13 +69,11 @@ def load_parquet(spark, path, options=None, **kw) -> DataFrame:
 
 
 def load_json(spark, path, options=None, **kw) -> DataFrame:
-    return load_table(spark, path, "json", options, **kw)
+    return load_table(spark, path, "json", {**JSON_OPTIONS, **(options or {})}, **kw)
 
 
 def load_csv(spark, path, options=None, **kw) -> DataFrame:
-    opts = {"header": "true"}
-    opts.update(options or {})
-    return load_table(spark, path, "csv", opts, **kw)
+    return load_table(spark, path, "csv", {**CSV_OPTIONS, **(options or {})}, **kw)
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -105,13 +122,16 @@ def save_parquet(df, path, mode=OVERWRITE, options=None) -> str:
 
 
 def save_json(df, path, mode=OVERWRITE, options=None) -> str:
-    return save_table(df, path, "json", mode, options)
+    return save_table(df, path, "json", mode, {**JSON_OPTIONS, **(options or {})})
 
 
 def save_csv(df, path, mode=OVERWRITE, options=None) -> str:
-    opts = {"header": "true"}
-    opts.update(options or {})
-    return save_table(df, path, "csv", mode, opts)
+    return save_table(df, path, "csv", mode, {**CSV_OPTIONS, **(options or {})})
+
+
+def default_options(fmt: str) -> dict:
+    """Options this library reads and writes a text format with."""
+    return {"json": JSON_OPTIONS, "csv": CSV_OPTIONS}.get(fmt, {})
 
 
 def delivery_path(root: str, oe: str, table: str, fmt: str = "parquet") -> str:
