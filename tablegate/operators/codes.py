@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablegate.functions.parsing import ident, sql_string
 from tablegate.operators.rules import UnusableRule
 
 # Long OE names in code lists and the short codes they stand for.
@@ -138,34 +139,38 @@ class CodeContext:
                 self._inline = inline
         return self._inline
 
+    def oe_sql(self) -> str:
+        return f"upper(trim({ident(self.oe_column)}))"
+
     def oe(self) -> Column:
-        return row_oe(F.col(f"`{self.oe_column}`"))
+        return F.expr(self.oe_sql())
 
     def require_oe(self, schema: T.StructType) -> None:
         if self.oe_column not in schema.fieldNames():
             raise UnusableRule(f"column {self.oe_column!r} with the row's OE is missing")
 
     # -- expressions used by rules ------------------------------------------
-    def contains(self, domain: str, value: Column) -> Column:
+    def contains_sql(self, domain: str, value_sql: str) -> str:
+        """Whether the value is a code of the row's OE (NULL when unknown)."""
         inline = self.inlined()
         if inline is not None:
             keys = inline.get(domain, ([], {}, ""))[0]
             if not keys:
-                return F.lit(False)
-            return F.concat(self.oe(), F.lit(_SEP), value).isin(keys)
-        return F.col(self._join_names(domain, value)[0]).isNotNull()
+                return "false"
+            listed = ", ".join(sql_string(k) for k in keys)
+            return f"(concat({self.oe_sql()}, {sql_string(_SEP)}, {value_sql}) IN ({listed}))"
+        return f"({ident(self._join_names(domain, value_sql)[0])} IS NOT NULL)"
 
-    def codes_text(self, domain: str) -> Column:
+    def codes_text_sql(self, domain: str) -> str:
+        """The row's OE's codes of ``domain``, sorted and comma-joined."""
         inline = self.inlined()
         if inline is not None:
             texts = inline.get(domain, ([], {}, ""))[1]
             if not texts:
-                return F.lit("")
-            pairs = []
-            for oe, text in sorted(texts.items()):
-                pairs += [F.lit(oe), F.lit(text)]
-            return F.try_element_at(F.create_map(*pairs), self.oe())
-        return F.col(self._text_name(domain))
+                return "''"
+            pairs = ", ".join(f"{sql_string(oe)}, {sql_string(t)}" for oe, t in sorted(texts.items()))
+            return f"try_element_at(map({pairs}), {self.oe_sql()})"
+        return ident(self._text_name(domain))
 
     def all_codes_text(self, domain: str) -> str:
         inline = self.inlined()
@@ -179,11 +184,11 @@ class CodeContext:
         return (row["t"] if row else None) or ""
 
     # -- join form for large code lists -------------------------------------
-    def _join_names(self, domain: str, value: Column) -> tuple[str, str]:
-        key = (domain, str(value))
+    def _join_names(self, domain: str, value_sql: str) -> tuple[str, str]:
+        key = (domain, value_sql)
         if key not in self._joined:
             tag = uuid.uuid4().hex[:8]
-            self._joined[key] = (f"__code_hit_{tag}", value)
+            self._joined[key] = (f"__code_hit_{tag}", value_sql)
         return self._joined[key][0], domain
 
     def _text_name(self, domain: str) -> str:
@@ -203,8 +208,9 @@ class CodeContext:
         for rule in code_rules:
             if rule.column not in df.columns:
                 continue
-            value = F.col(f"`{rule.column}`").cast("string")
-            hit, _ = self._join_names(rule.domain, value)
+            value_sql = f"CAST({ident(rule.column)} AS STRING)"
+            value = F.expr(value_sql)
+            hit, _ = self._join_names(rule.domain, value_sql)
             side = self.codes.where(F.col("domain") == rule.domain).select(
                 F.col("oe").alias(f"{hit}_oe"), F.col("code").alias(f"{hit}_code"), F.lit(True).alias(hit)
             )

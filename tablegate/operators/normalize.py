@@ -17,8 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tablegate.functions import parsing
@@ -26,7 +25,7 @@ from tablegate.functions import parsing
 RENAMES = {"5_star_rating": "five_star_rating"}
 DATE_RANGE_COLUMNS = ("loss_event_date_from", "loss_event_date_to")
 
-Typer = Callable[[Column, T.DataType], Column]
+Typer = Callable[[str, T.DataType], str]
 
 
 def is_timestamp_name(name: str) -> bool:
@@ -54,45 +53,43 @@ CONVENTIONS: tuple[tuple[str, Callable[[str], bool], Typer], ...] = (
 )
 
 
-def _typed_columns(df: DataFrame, only: str | None, rename: bool) -> list[Column]:
+def _typed_columns(df: DataFrame, only: str | None, rename: bool) -> list[str]:
     out = []
     for field in df.schema.fields:
         name = field.name
-        col = F.col(f"`{name}`")
+        expr = parsing.ident(name)
         for kind, matches, typer in CONVENTIONS:
             if matches(name):
                 if only is None or only == kind:
-                    col = typer(col, field.dataType)
+                    expr = typer(expr, field.dataType)
                 break
-        out.append(col.alias(RENAMES.get(name, name) if rename else name))
+        out.append(f"{expr} AS {parsing.ident(RENAMES.get(name, name) if rename else name)}")
     return out
 
 
 def normalize(df: DataFrame) -> DataFrame:
     """Type every column by its name and apply the renames, in one projection."""
-    return df.select(*_typed_columns(df, None, True))
+    return df.selectExpr(*_typed_columns(df, None, True))
 
 
 def normalize_timestamps(df: DataFrame) -> DataFrame:
-    return df.select(*_typed_columns(df, "timestamps", False))
+    return df.selectExpr(*_typed_columns(df, "timestamps", False))
 
 
 def normalize_dates(df: DataFrame) -> DataFrame:
-    return df.select(*_typed_columns(df, "dates", False))
+    return df.selectExpr(*_typed_columns(df, "dates", False))
 
 
 def normalize_amounts(df: DataFrame) -> DataFrame:
-    return df.select(*_typed_columns(df, "amounts", False))
+    return df.selectExpr(*_typed_columns(df, "amounts", False))
 
 
 def normalize_counts(df: DataFrame) -> DataFrame:
-    return df.select(*_typed_columns(df, "counts", False))
+    return df.selectExpr(*_typed_columns(df, "counts", False))
 
 
 def normalize_names(df: DataFrame) -> DataFrame:
-    return df.select(
-        *[F.col(f"`{c}`").alias(RENAMES.get(c, c)) for c in df.columns]
-    )
+    return df.selectExpr(*[f"{parsing.ident(c)} AS {parsing.ident(RENAMES.get(c, c))}" for c in df.columns])
 
 
 def columns_of_kind(df: DataFrame, kind: str) -> list[str]:

@@ -1,10 +1,14 @@
 """Declarative row rules.
 
 A rule names a field, an error type, a text and a criticality, and compiles to
-a boolean Spark ``Column`` that is true for a **bad** row. A rule whose
+a boolean Spark SQL expression that is true for a **bad** row. A rule whose
 predicate is NULL lets the row pass. Rules are plain frozen data, so suites are
 tuples of rules and can be inspected, compared and reused on any table.
 
+Rules compile to SQL text rather than to ``Column`` objects so that a suite
+of any size reaches the JVM in a handful of calls; :meth:`Rule.bad` gives the
+same predicate as a ``Column``.
+
 The error texts are output data: they are kept exactly as the reports that
 consume them expect.
 """
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablegate.functions import parsing
+from tablegate.functions.parsing import ident, sql_string
 
 if TYPE_CHECKING:
     from tablegate.operators.codes import CodeContext
@@ -43,7 +48,7 @@ def _atomic(dtype: T.DataType) -> bool:
 
 @dataclass(frozen=True)
 class Rule:
-    """Base rule: subclasses define ``failure`` and the text pieces."""
+    """Base rule: subclasses define ``failure_sql`` and the text pieces."""
 
     column: str
     nullable: bool = True
@@ -65,8 +70,8 @@ class Rule:
         body = self._nullable_text() if self.nullable else self._required_text()
         return f"The {self.column} column should {body}"
 
-    def text(self, codes: CodeContext | None) -> Column:
-        return F.lit(self.static_text(codes))
+    def text_sql(self, codes: CodeContext | None) -> str:
+        return sql_string(self.static_text(codes))
 
     # -- predicate --------------------------------------------------------
     def dtype(self, schema: T.StructType) -> T.DataType:
@@ -79,23 +84,26 @@ class Rule:
                 return f.dataType
         raise UnusableRule(f"column {self.column!r} is missing")
 
-    def col(self) -> Column:
-        return F.col(f"`{self.column}`")
+    def ref(self) -> str:
+        return ident(self.column)
 
-    def failure(self, schema: T.StructType, codes: CodeContext | None) -> Column:
-        """Boolean column, true when a non-null value breaks the rule."""
+    def failure_sql(self, schema: T.StructType, codes: CodeContext | None) -> str:
+        """True when a non-null value breaks the rule."""
         raise NotImplementedError
 
-    def bad(self, schema: T.StructType, codes: CodeContext | None) -> Column:
+    def bad_sql(self, schema: T.StructType, codes: CodeContext | None) -> str:
         """True exactly when the row breaks the rule (never NULL)."""
-        broken = F.coalesce(self.failure(schema, codes), F.lit(False))
-        c = self.col()
+        broken = f"coalesce({self.failure_sql(schema, codes)}, false)"
+        c = self.ref()
         if self.nullable:
-            return c.isNotNull() & broken
-        return c.isNull() | broken
+            return f"({c} IS NOT NULL AND {broken})"
+        return f"({c} IS NULL OR {broken})"
+
+    def value_sql(self, schema: T.StructType) -> str:
+        return parsing.value_text(self.ref())
 
-    def value(self, schema: T.StructType) -> Column:
-        return parsing.value_text(self.col())
+    def bad(self, schema: T.StructType, codes: CodeContext | None = None) -> Column:
+        return F.expr(self.bad_sql(schema, codes))
 
 
 @dataclass(frozen=True)
@@ -110,11 +118,11 @@ class StringRule(Rule):
     def _required_text(self) -> str:
         return f"not be null and have a max length of {self.max_length} characters"
 
-    def failure(self, schema, codes):
+    def failure_sql(self, schema, codes):
         dtype = self.dtype(schema)
         if not _atomic(dtype):
             raise UnusableRule(f"{self.column}: {dtype.simpleString()} has no length")
-        return F.length(self.col().cast("string")) > F.lit(self.max_length)
+        return f"(length(CAST({self.ref()} AS STRING)) > {int(self.max_length)})"
 
 
 @dataclass(frozen=True)
@@ -129,16 +137,16 @@ class TimestampRule(Rule):
     def _required_text(self) -> str:
         return f"be a non null timestamp with format {self.mask}"
 
-    def failure(self, schema, codes):
+    def failure_sql(self, schema, codes):
         dtype = self.dtype(schema)
         if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-            return F.lit(False)
+            return "false"
         if not _atomic(dtype):
             raise UnusableRule(f"{self.column}: {dtype.simpleString()} is not a timestamp")
-        text = self.col().cast("string")
+        text = f"CAST({self.ref()} AS STRING)"
         if self.mask == DEFAULT_MASK:
-            return ~parsing.strict_timestamp_ok(text)
-        return F.try_to_timestamp(text, F.lit(self.mask)).isNull()
+            return f"(NOT {parsing.strict_timestamp_ok(text)})"
+        return f"(try_to_timestamp({text}, {sql_string(self.mask)}) IS NULL)"
 
 
 @dataclass(frozen=True)
@@ -154,12 +162,11 @@ class DecimalRule(Rule):
     def _required_text(self) -> str:
         return f"not be null and have a {self.precision} precision and {self.scale} scale"
 
-    def failure(self, schema, codes):
+    def failure_sql(self, schema, codes):
         dtype = self.dtype(schema)
         if not isinstance(dtype, (T.NumericType, T.StringType)):
             raise UnusableRule(f"{self.column}: {dtype.simpleString()} is not a number")
-        target = T.DecimalType(self.precision, self.scale)
-        return self.col().try_cast(target).isNull()
+        return f"(try_cast({self.ref()} AS DECIMAL({int(self.precision)}, {int(self.scale)})) IS NULL)"
 
 
 @dataclass(frozen=True)
@@ -178,13 +185,14 @@ class AllowedValuesRule(Rule):
     def _required_text(self) -> str:
         return f"not be null and in {self._listed()}"
 
-    def failure(self, schema, codes):
+    def failure_sql(self, schema, codes):
         dtype = self.dtype(schema)
         if not _atomic(dtype):
             raise UnusableRule(f"{self.column}: {dtype.simpleString()} is not a code")
         if not self.values:
-            return F.lit(True)
-        return ~self.col().cast("string").isin(list(self.values))
+            return "true"
+        listed = ", ".join(sql_string(v) for v in self.values)
+        return f"(NOT (CAST({self.ref()} AS STRING) IN ({listed})))"
 
 
 @dataclass(frozen=True)
@@ -203,19 +211,17 @@ class DateRangeRule(Rule):
     def _required_text(self) -> str:
         return f"not be null and between {self.after} and {self.before}"
 
-    def failure(self, schema, codes):
+    def failure_sql(self, schema, codes):
         dtype = self.dtype(schema)
-        c = self.col()
+        c = self.ref()
+        lo, hi = sql_string(self.after), sql_string(self.before)
         if isinstance(dtype, T.TimestampNTZType):
-            lo, hi = (F.lit(v).cast("timestamp_ntz") for v in (self.after, self.before))
-        elif isinstance(dtype, (T.TimestampType, T.DateType)):
-            lo, hi = (F.lit(v).cast("timestamp") for v in (self.after, self.before))
-            c = c.cast("timestamp")
-        elif isinstance(dtype, T.StringType):
-            lo, hi = F.lit(self.after), F.lit(self.before)
-        else:
-            raise UnusableRule(f"{self.column}: {dtype.simpleString()} is not a time")
-        return ~c.between(lo, hi)
+            return f"(NOT ({c} BETWEEN CAST({lo} AS TIMESTAMP_NTZ) AND CAST({hi} AS TIMESTAMP_NTZ)))"
+        if isinstance(dtype, (T.TimestampType, T.DateType)):
+            return f"(NOT (CAST({c} AS TIMESTAMP) BETWEEN CAST({lo} AS TIMESTAMP) AND CAST({hi} AS TIMESTAMP)))"
+        if isinstance(dtype, T.StringType):
+            return f"(NOT ({c} BETWEEN {lo} AND {hi}))"
+        raise UnusableRule(f"{self.column}: {dtype.simpleString()} is not a time")
 
 
 @dataclass(frozen=True)
@@ -236,19 +242,20 @@ class ReferenceCodeRule(Rule):
         listed = codes.all_codes_text(self.domain) if codes is not None else ""
         return self._prefix() + listed
 
-    def text(self, codes):
+    def text_sql(self, codes):
         if codes is None:
-            return F.lit(self._prefix())
-        return F.concat(F.lit(self._prefix()), F.coalesce(codes.codes_text(self.domain), F.lit("")))
+            return sql_string(self._prefix())
+        return f"concat({sql_string(self._prefix())}, coalesce({codes.codes_text_sql(self.domain)}, ''))"
 
-    def failure(self, schema, codes):
+    def failure_sql(self, schema, codes):
         dtype = self.dtype(schema)
         if not _atomic(dtype):
             raise UnusableRule(f"{self.column}: {dtype.simpleString()} is not a code")
         if codes is None:
             raise UnusableRule(f"{self.column}: no code lists were given")
         codes.require_oe(schema)
-        return ~F.coalesce(codes.contains(self.domain, self.col().cast("string")), F.lit(False))
+        member = codes.contains_sql(self.domain, f"CAST({self.ref()} AS STRING)")
+        return f"(NOT coalesce({member}, false))"
 
 
 @dataclass(frozen=True)
@@ -265,12 +272,12 @@ class PredicateRule(Rule):
     def static_text(self, codes=None) -> str:
         return self.message
 
-    def failure(self, schema, codes):
+    def failure_sql(self, schema, codes):
         self.dtype(schema)
-        return F.expr(self.sql)
+        return f"({self.sql})"
 
-    def bad(self, schema, codes):
-        return F.coalesce(self.failure(schema, codes), F.lit(False))
+    def bad_sql(self, schema, codes):
+        return f"coalesce({self.failure_sql(schema, codes)}, false)"
 
 
 # Short constructors, in the notation of rule catalogues.

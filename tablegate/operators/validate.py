@@ -2,8 +2,9 @@
 
 The violations of every rule come out of one scan of the input and no
 shuffle: the plan explodes an array holding one struct per broken rule (NULL
-for a kept rule) and drops the NULLs, all inside one whole-stage-codegen span. A row failing k rules yields k
-violation rows; repeated input rows repeat.
+for a rule the row keeps) and drops the NULLs, all inside one
+whole-stage-codegen span. A row failing k rules yields k violation rows;
+repeated input rows repeat.
 
 Rules are analysed against the schema first. A rule whose column is missing
 or of an unfit type would fail the whole plan, so it is diverted: it yields one
@@ -14,13 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablegate.functions.parsing import ident, sql_string
 from tablegate.operators.codes import CodeContext
 from tablegate.operators.rules import Rule, UnusableRule
 
@@ -38,10 +39,12 @@ WRONG_COLUMN_TYPE = "wrong column type"
 
 @dataclass(frozen=True)
 class CompiledRule:
+    """A rule's SQL against one table: failure flag, reported value and text."""
+
     rule: Rule
-    bad: Column
-    value: Column
-    text: Column
+    bad: str
+    value: str
+    text: str
 
 
 @dataclass(frozen=True)
@@ -49,17 +52,11 @@ class Plan:
     """Rules split by usability against one table."""
 
     prepared: DataFrame
-    identifier: Column
+    identifier: str
     usable: tuple[CompiledRule, ...]
     unusable: tuple[Rule, ...]
 
 
-def _identifier(schema: T.StructType, identifier: str) -> Column:
-    if identifier not in schema.fieldNames():
-        raise UnusableRule(f"identifier column {identifier!r} is missing")
-    return F.col(f"`{identifier}`").cast("string")
-
-
 def compile_rules(
     df: DataFrame,
     rules: Sequence[Rule],
@@ -69,14 +66,15 @@ def compile_rules(
     """Analyse every rule against ``df``; nothing runs on executors."""
     prepared = codes.prepare(df, rules) if codes is not None else df
     schema = prepared.schema
-    try:
-        ident = _identifier(schema, identifier)
-    except UnusableRule:
-        return Plan(prepared, F.lit(None).cast("string"), (), tuple(rules))
+    if identifier not in schema.fieldNames():
+        return Plan(prepared, "CAST(NULL AS STRING)", (), tuple(rules))
+    ident_sql = f"CAST({ident(identifier)} AS STRING)"
     candidates, unusable = [], []
     for rule in rules:
         try:
-            candidates.append(CompiledRule(rule, rule.bad(schema, codes), rule.value(schema), rule.text(codes)))
+            candidates.append(
+                CompiledRule(rule, rule.bad_sql(schema, codes), rule.value_sql(schema), rule.text_sql(codes))
+            )
         except UnusableRule:
             unusable.append(rule)
     if _resolves(prepared, candidates):
@@ -90,26 +88,43 @@ def compile_rules(
                 unusable.append(c.rule)
     order = {id(r): i for i, r in enumerate(rules)}
     unusable.sort(key=lambda r: order[id(r)])
-    return Plan(prepared, ident, tuple(usable), tuple(unusable))
+    return Plan(prepared, ident_sql, tuple(usable), tuple(unusable))
 
 
 def _resolves(df: DataFrame, compiled: Sequence[CompiledRule]) -> bool:
     """Whether the rules' expressions analyse on ``df`` (no job runs)."""
     if not compiled:
         return True
-    cols = [e for c in compiled for e in (c.bad, c.value, c.text)]
+    exprs = [f"{e} AS `_{i}`" for i, e in enumerate(x for c in compiled for x in (c.bad, c.value, c.text))]
     try:
-        df.select(*cols).schema
+        df.selectExpr(*exprs).schema
     except AnalysisException:
         return False
     return True
 
 
-def any_bad(plan: Plan) -> Column:
+def any_bad_sql(plan: Plan) -> str:
     """True when the row breaks at least one usable rule."""
     if not plan.usable:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b, (c.bad for c in plan.usable))
+        return "false"
+    return "(" + " OR ".join(c.bad for c in plan.usable) + ")"
+
+
+def any_bad(plan: Plan) -> Column:
+    return F.expr(any_bad_sql(plan))
+
+
+def violation_struct_sql(plan: Plan, c: CompiledRule) -> str:
+    rule = c.rule
+    return (
+        f"CASE WHEN {c.bad} THEN named_struct("
+        f"'identifier', {plan.identifier}, "
+        f"'field_name', {sql_string(rule.field_name)}, "
+        f"'field_value', {c.value}, "
+        f"'error_type', {sql_string(rule.error_type)}, "
+        f"'error_text', {c.text}, "
+        f"'error_criticality', {sql_string(rule.error_criticality)}) END"
+    )
 
 
 def usable_violations(plan: Plan) -> DataFrame:
@@ -117,28 +132,15 @@ def usable_violations(plan: Plan) -> DataFrame:
     if not plan.usable:
         spark = plan.prepared.sparkSession
         return spark.createDataFrame([], VIOLATION_SCHEMA)
-    structs = [
-        F.when(
-            c.bad,
-            F.struct(
-                plan.identifier.alias("identifier"),
-                F.lit(c.rule.field_name).alias("field_name"),
-                c.value.alias("field_value"),
-                F.lit(c.rule.error_type).alias("error_type"),
-                c.text.alias("error_text"),
-                F.lit(c.rule.error_criticality).alias("error_criticality"),
-            ),
-        )
-        for c in plan.usable
-    ]
+    structs = ", ".join(violation_struct_sql(plan, c) for c in plan.usable)
     # No row pre-filter on "any rule broken": pushed below the typing
     # projection, its large OR makes the optimizer's constraint inference
     # grow with every typed alias it mentions. Exploding first and dropping
     # the NULL structs keeps one scan, no exchange and one codegen stage.
     return (
-        plan.prepared.select(F.explode(F.array(*structs)).alias("v"))
-        .where(F.col("v").isNotNull())
-        .select(*[F.col(f"v.{c}").alias(c) for c in VIOLATION_COLUMNS])
+        plan.prepared.selectExpr(f"explode(array({structs})) AS v")
+        .where("v IS NOT NULL")
+        .selectExpr(*[f"v.{c} AS {c}" for c in VIOLATION_COLUMNS])
     )
 
 
@@ -198,8 +200,8 @@ def flag_rows(
     dropped so the output keeps the input's columns plus ``flag``.
     """
     plan = compile_rules(df, rules, identifier, codes)
-    passes = F.lit(False) if plan.unusable else ~any_bad(plan)
-    out = plan.prepared.withColumn(flag, passes)
+    passes = "false" if plan.unusable else f"NOT {any_bad_sql(plan)}"
+    out = plan.prepared.selectExpr("*", f"{passes} AS {ident(flag)}")
     if codes is not None:
         helpers = codes.helper_columns(out)
         if helpers:

@@ -45,9 +45,8 @@ def verdicts(typed: Mapping[str, DataFrame], codes: CodeContext | None) -> DataF
     parts = []
     for name, df in typed.items():
         plan = _plan(df, catalog.route_name(name), codes)
-        hits = [F.count_if(c.bad) for c in plan.usable]
-        total = sum(hits[1:], hits[0]) if hits else F.lit(0)
-        agg = plan.prepared.agg(F.count(F.lit(1)).alias("row_count"), total.alias("hits"))
+        hits = " + ".join(f"count_if({c.bad})" for c in plan.usable) or "0"
+        agg = plan.prepared.agg(F.count(F.lit(1)).alias("row_count"), F.expr(hits).alias("hits"))
         parts.append(
             agg.select(
                 F.lit(name).alias("table_name"),
