@@ -303,20 +303,6 @@ SURVEY_RULES_UNUSABLE_ON_CLAIMS_HUB = "\nUNION ALL\n".join(
 SUITE_VIOLATIONS = {t: suite_sql(t) for t in ENTITY_TABLES}
 
 
-def _renamed_link_sql(key: str) -> str:
-    cols = TABLE_COLUMNS["clm_part_lnk"].replace("bk_claim_part", key)
-    select = ", ".join(
-        (f"{ts_sql(c)} AS {c}" if kind_of(c) == "ts" else f"bk_claim_part AS {key}" if c == key else c)
-        for c in cols.split()
-    )
-    spec = f"bk_claim S255!, {key} S255!, {_AUDIT}"
-    return f"WITH typed_links AS (SELECT {select} FROM clm_part_lnk)\n" + violations_sql("typed_links", spec, "bk_claim")
-
-
-LOSS_EVENT_LINK_VIOLATIONS = _renamed_link_sql("bk_loss_event")
-TELEPHONY_LINK_VIOLATIONS = _renamed_link_sql("bk_telephony")
-SURVEY_LINK_VIOLATIONS = _renamed_link_sql("bk_survey")
-
 DELIVERY_VIOLATIONS = all_violations_sql()
 
 DELIVERY_VERDICTS = (
@@ -372,11 +358,6 @@ SKIP_ROWS_DELIVERY = (
     f"WITH {_flags_cte()}\nSELECT table_name, count(*) AS row_count, count(*) - count_if(failing) AS accepted_rows, "
     "count_if(failing) AS rejected_rows FROM f GROUP BY table_name"
 )
-DELIVERY_RERUN = (
-    f"WITH d AS ({DELIVERY_VERDICTS})\nSELECT table_name AS source, 1 AS submission_rows, 2 * violation_count AS error_log_rows "
-    "FROM d WHERE NOT passed"
-)
-
 TYPED_CLAIM_PARTS = typed_select("clm_part_sat")
 CLAIM_PARTS_FROM_CSV = "SELECT " + ", ".join(
     f"{c}" if kind_of(c) else f"NULLIF({c}, '') AS {c}" for c in TABLE_COLUMNS["clm_part_sat"].split()
@@ -633,10 +614,6 @@ DAILY_QUALITY_COUNTS = (
     "AS failing_rows FROM typed_clm_part_sat t WHERE t.cim_load_from_ts IS NOT NULL GROUP BY 1"
 )
 DISTINCT_CLAIM_PARTS = "SELECT DISTINCT * FROM clm_part_sat"
-SCANNED_DELIVERY = "\nUNION ALL\n".join(
-    f"SELECT {_q(t)} AS table_name, count(*) AS row_count, {len(TABLE_COLUMNS[t].split())} AS column_count FROM {t}"
-    for t in ENTITY_TABLES
-)
 _CANON = {t: t for t in ENTITY_TABLES}
 PUBLISHED_FOLDERS = "\nUNION ALL\n".join(
     f"SELECT {_q(z)} AS zone, {_q(t)} AS table_name, {_q(_CANON[t])} AS canonical, "
@@ -644,11 +621,3 @@ PUBLISHED_FOLDERS = "\nUNION ALL\n".join(
     for z in ("dq_passed", "clean")
     for t in ENTITY_TABLES
 )
-SAVE_MODE_RESULTS = (
-    "WITH n AS (SELECT count(*) AS c FROM fte_sat)\n"
-    "SELECT m.mode, m.target_state, m.result, CASE WHEN m.result = 'written' THEN n.c ELSE 7 END AS rows_after FROM (VALUES "
-    "('error_if_exists', 'absent', 'written'), ('error_if_exists', 'complete', 'error'), ('error_if_exists', 'incomplete', 'error'), "
-    "('overwrite', 'absent', 'written'), ('overwrite', 'complete', 'written'), ('overwrite', 'incomplete', 'written'), "
-    "('overwrite_if_incomplete', 'absent', 'written'), ('overwrite_if_incomplete', 'complete', 'kept'), "
-    "('overwrite_if_incomplete', 'incomplete', 'written')) AS m(mode, target_state, result), n"
-)
