@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.operators import claims, graph, integrity, profiling
+from tablegate.operators import claims, fraud, graph, integrity, profiling
 from tablegate.operators import rules as R
 from tablegate.operators.codes import CodeContext, load_reference_codes, normalized_codes
 from tablegate.operators.normalize import (
@@ -408,6 +408,17 @@ def settlement_outliers(spark, tables_dir):
     return claims.amount_outliers(current_claim_parts(spark, tables_dir))
 
 
+def claim_fraud_features(spark, tables_dir):
+    return fraud.claim_features(
+        latest_versions(typed(spark, tables_dir, "claims_sat")), claim_totals(spark, tables_dir)
+    )
+
+
+def open_claim_fraud_scores(spark, tables_dir):
+    """Train on proven-fraud labels and score every open claim."""
+    return fraud.score_open_claims(claim_fraud_features(spark, tables_dir))
+
+
 def late_satellite_rows(spark, tables_dir):
     return claims.late_arrivals({n: typed(spark, tables_dir, n) for n in SATELLITES})
 

@@ -159,3 +159,15 @@ def test_null_profile_counts_unicode_blanks(spark):
     df = spark.createDataFrame([("a",), (" ",), ("  ",), ("",), (None,), ("a",)], "c string")
     r = profiling.column_null_profile({"t": df}).first()
     assert (r["row_count"], r["null_count"], r["blank_count"], r["distinct_count"]) == (6, 1, 3, 4)
+
+
+def test_fraud_model_beats_chance_on_held_out_claims(spark, data_root):
+    from tablegate.operators import fraud
+    from tablegate.plans import reports
+
+    features = reports.claim_fraud_features(spark, f"{data_root}/sf0.01").cache()
+    assert fraud.held_out_auc(features) > 0.65
+    scores = fraud.score_open_claims(features)
+    stats = scores.agg(F.min("fraud_score"), F.max("fraud_score"), F.count("*"), F.count_distinct("bk")).first()
+    assert 0.0 <= stats[0] <= stats[1] <= 1.0 and stats[2] == stats[3] > 0
+    assert scores.where(~F.col("status").isin("OPE", "REO")).count() == 0
