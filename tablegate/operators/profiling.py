@@ -40,27 +40,36 @@ def unpivot_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, NULLs, blanks and exact distinct values."""
-    parts = []
-    for name, df in tables.items():
-        cells = unpivot_text(df)
-        per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-        prof = per_value.groupBy("column_name").agg(
-            F.sum("n").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
-            F.sum(F.when(F.col("value").rlike(BLANK_TEXT), F.col("n")).otherwise(0)).alias("blank_count"),
-            F.count("value").alias("distinct_count"),
-        )
-        # Every column appears, even in an empty table.
-        names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-        parts.append(
-            names.join(prof, "column_name", "left").select(
-                F.lit(name).alias("table_name"),
-                "column_name",
-                *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("row_count", "null_count", "blank_count", "distinct_count")],
-            )
-        )
-    return _union(parts)
+    """Per table and column: rows, NULLs, blanks and exact distinct values.
+
+    Every table's cells are unpivoted into one (table, column, value) stream
+    and counted per distinct value first, so a column's values are spread
+    over the cluster and combined map-side; a second, small aggregation then
+    folds the distinct values of each column.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    cells = _union(
+        [unpivot_text(df).select(F.lit(name).alias("table_name"), "column_name", "value") for name, df in tables.items()]
+    )
+    per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    prof = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.sum(F.when(F.col("value").rlike(BLANK_TEXT), F.col("n")).otherwise(0)).alias("blank_count"),
+        F.count("value").alias("distinct_count"),
+    )
+    # Every column appears, even those of an empty table: one row per column.
+    names = spark.createDataFrame(
+        [(name, c) for name, df in tables.items() for c in df.columns], "table_name string, column_name string"
+    )
+    return names.join(prof, ["table_name", "column_name"], "left").select(
+        "table_name",
+        "column_name",
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+            for c in ("row_count", "null_count", "blank_count", "distinct_count")
+        ],
+    )
 
 
 def exact_duplicates(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -19,7 +19,9 @@ A delivery is one operating entity's set of tables. The job
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,7 +30,14 @@ from pyspark.sql import types as T
 
 from tablegate.operators.codes import CodeContext
 from tablegate.operators.normalize import normalize
-from tablegate.operators.validate import VIOLATION_COLUMNS, flag_rows, run_checks
+from tablegate.operators.validate import (
+    VIOLATION_SCHEMA,
+    compile_rules,
+    flag_rows,
+    run_checks,
+    unusable_rows,
+    usable_violations,
+)
 from tablegate.plans import catalog
 from tablegate.sources import files, ledger
 
@@ -204,6 +213,7 @@ class DeliveryJob:
     stamp: str | None = None
     clock: dt.datetime | None = None
     publish_mode: str = files.OVERWRITE
+    parallel_tables: int = 4
     _results: list[TableResult] = field(default_factory=list, init=False)
     _typed: dict = field(default_factory=dict, init=False)
     _row_schemas: dict = field(default_factory=dict, init=False)
@@ -240,24 +250,64 @@ class DeliveryJob:
         self._results = [TableResult(n, c) for n, (c, _) in self._typed.items()]
 
     def check(self) -> None:
-        """Validate every table, even after one fails; stage violations."""
+        """Validate every table, even after one fails; stage violations.
+
+        All tables are checked by one job that writes their violations,
+        partitioned by table, while counting each table's input rows in the
+        same scan. Skip-row runs stage each table's rows too, so their tables
+        (of different schemas) run as concurrent jobs instead.
+        """
         if not self._results:
             self.route_and_type()
+        if self.mode == SKIP_ROW:
+            with ThreadPoolExecutor(max_workers=self.parallel_tables) as pool:
+                list(pool.map(self._check_rows, self._results))
+        else:
+            self._check_all()
+        counts = self._staged_violations().groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
+        found = {r["table_name"]: int(r["n"]) for r in counts}
         for res in self._results:
+            res.violation_count = found.get(res.table_name, 0)
+
+    def _violations_path(self) -> str:
+        return f"{self.work_root}violations"
+
+    def _staged_violations(self) -> DataFrame:
+        schema = T.StructType([*VIOLATION_SCHEMA.fields, T.StructField("table_name", T.StringType())])
+        if files.target_state(self.spark, self._violations_path()) == "absent":
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._violations_path())
+
+    def _check_all(self) -> None:
+        parts, observed = [], {}
+        for i, res in enumerate(self._results):
             canonical, typed = self._typed[res.table_name]
             entity = catalog.ENTITIES[canonical]
-            obs = Observation(f"rows_{res.table_name}")
-            observed = typed.observe(obs, F.count(F.lit(1)).alias("rows"))
-            if self.mode == SKIP_ROW:
-                self._check_rows(res, observed, obs, entity)
-                continue
-            violations = run_checks(observed, entity.rules, entity.identifier, self.codes)
-            path = self._stage("violations", res.table_name)
-            violations.write.mode("overwrite").parquet(path)
-            res.row_count = int(obs.get["rows"])
-            res.violation_count = self.spark.read.parquet(path).count()
-
-    def _check_rows(self, res: TableResult, observed: DataFrame, obs: Observation, entity) -> None:
+            plan = compile_rules(typed, entity.rules, entity.identifier, self.codes)
+            if plan.usable:
+                obs = Observation(f"rows_{i}_{uuid.uuid4().hex}")
+                observed[res.table_name] = obs
+                plan = compile_rules(typed.observe(obs, F.count(F.lit(1)).alias("rows")), entity.rules,
+                                     entity.identifier, self.codes)
+            else:
+                res.row_count = typed.count()
+            v = usable_violations(plan)
+            if plan.unusable:
+                v = v.unionByName(unusable_rows(self.spark, plan.unusable, self.codes))
+            parts.append(v.withColumn("table_name", F.lit(res.table_name)))
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        union.write.mode("overwrite").partitionBy("table_name").parquet(self._violations_path())
+        for res in self._results:
+            if res.table_name in observed:
+                res.row_count = int(observed[res.table_name].get["rows"])
+
+    def _check_rows(self, res: TableResult) -> None:
+        canonical, typed = self._typed[res.table_name]
+        entity = catalog.ENTITIES[canonical]
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        observed = typed.observe(obs, F.count(F.lit(1)).alias("rows"))
         flagged, _ = flag_rows(observed, entity.rules, entity.identifier, self.codes, "__passes")
         rows_path = self._stage("rows", res.table_name)
         flagged.write.mode("overwrite").partitionBy("__passes").parquet(rows_path)
@@ -267,12 +317,10 @@ class DeliveryJob:
         res.accepted_rows = staged.where(F.col("__passes")).count()
         rejected = staged.where(~F.col("__passes")).drop("__passes")
         violations = run_checks(rejected, entity.rules, entity.identifier, self.codes)
-        path = self._stage("violations", res.table_name)
-        violations.write.mode("overwrite").parquet(path)
-        res.violation_count = self.spark.read.parquet(path).count()
+        violations.write.mode("overwrite").parquet(f"{self._violations_path()}/table_name={res.table_name}")
 
     def report(self) -> None:
-        """Error log and submission rows for the failing tables."""
+        """Error log and submission rows for the failing tables, one append each."""
         failing = [r for r in self._results if not r.passed]
         if not failing:
             return
@@ -283,8 +331,10 @@ class DeliveryJob:
         keys = {r["source"]: r["hk"] for r in subs.select("source", "hk").collect()}
         for r in failing:
             r.hk = keys[r.table_name]
-            staged = self.spark.read.parquet(self._stage("violations", r.table_name))
-            ledger.append_error_log(staged.select(*VIOLATION_COLUMNS), r.hk, self.error_log_path)
+        # One small literal map from table to key: bounded by the tables of one delivery.
+        hk_of = F.create_map(*[x for r in failing for x in (F.lit(r.table_name), F.lit(r.hk))])
+        staged = self._staged_violations().where(F.col("table_name").isin([r.table_name for r in failing]))
+        ledger.append_error_log(staged, F.try_element_at(hk_of, F.col("table_name")), self.error_log_path)
         ledger.append_submissions(subs, self.submissions_path)
 
     def _conform_all(self) -> None:
@@ -308,8 +358,8 @@ class DeliveryJob:
                 if res.row_count - (res.accepted_rows or 0) > 0:
                     q = f"{self.lake_root}quarantine/{self.oe}/{canonical}/{self.stamp}-{res.table_name}/"
                     files.save_parquet(rejected, q + "rows/", self.publish_mode)
-                    violations = self.spark.read.parquet(self._stage("violations", res.table_name))
-                    files.save_parquet(violations, q + "violations/", self.publish_mode)
+                    violations = self._staged_violations().where(F.col("table_name") == res.table_name)
+                    files.save_parquet(violations.drop("table_name"), q + "violations/", self.publish_mode)
                 source, count = accepted, res.accepted_rows
             else:
                 source, count = typed, res.row_count
