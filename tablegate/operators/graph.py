@@ -2,9 +2,11 @@
 
 Claims and policies form a bipartite graph, one edge per link row. Every
 claim starts labelled with itself; each round a policy takes the smallest
-label of its claims and a claim the smallest label of its policies. Labels
-only decrease, and when a round changes none, each claim carries the smallest
-claim of its component. Rounds are joins and grouped minimums, which Spark
+label of its claims, a claim the smallest label of its policies, and then the
+label of its label (pointer jumping, so long chains collapse in a logarithmic
+number of rounds). Labels only decrease and always name a claim of the same
+component, so when a round changes none, each claim carries the smallest
+claim of its component. Claims are never paired with each other. Rounds are joins and grouped minimums, which Spark
 combines map-side, so a fleet policy with many claims never sits whole in
 one task; every round's labels are checkpointed into the shared folder so
 lineage stays short and a lost executor costs at most one round.
@@ -26,10 +28,13 @@ def component_labels(edges: DataFrame, node: str, via: str, max_rounds: int = 10
     labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
     for _ in range(max_rounds):
         via_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
+        hop = e.join(via_label, "v").groupBy("n").agg(F.min("vlabel").alias("label"))
+        # Pointer jumping: adopt the label of one's label, which halves the
+        # remaining distance each round instead of shrinking it by one hop.
+        jump = hop.select(F.col("n").alias("label"), F.col("label").alias("jumped"))
         new = (
-            e.join(via_label, "v")
-            .groupBy("n")
-            .agg(F.min("vlabel").alias("label"))
+            hop.join(jump, "label", "left")
+            .select("n", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "n").where(

@@ -97,7 +97,7 @@ def top_per_group(
     order: Sequence[Column],
     k: int,
     rank_name: str = "rank",
-    salt_buckets: int = 64,
+    salt_buckets: int = 1024,
     salt_of: Column | None = None,
 ) -> DataFrame:
     """The first ``k`` rows per group by ``order``, ranked 1..k.
