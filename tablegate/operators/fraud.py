@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.plans.workspace import run_folder
+
 # Label spellings read as proven fraud (1) or proven not fraud (0).
 YES = ("Y", "YES", "1", "TRUE")
 NO = ("N", "NO", "0", "FALSE")
@@ -120,9 +122,17 @@ class FraudModel:
         return scored.withColumn("fraud_score", vector_to_array("probability")[1])
 
 
-def train(features: DataFrame) -> FraudModel:
+def train(features: DataFrame, model_dir: str | None = None) -> FraudModel:
+    """Fit on the labelled claims; the model is kept in ``model_dir``.
+
+    The fitted pipeline is written out and read back: the reloaded model has
+    no training summary, which would tie the scoring tasks to the session.
+    """
     labelled = _weighted(features.where(F.col("label").isNotNull()))
-    return FraudModel(_pipeline().fit(labelled))
+    fitted = _pipeline().fit(labelled)
+    path = model_dir or run_folder(features.sparkSession, "fraud_model") + "model"
+    fitted.write().overwrite().save(path)
+    return FraudModel(PipelineModel.load(path))
 
 
 def held_out_auc(features: DataFrame, test_share: float = 0.25) -> float:
