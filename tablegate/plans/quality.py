@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.functions.parsing import sql_string
 from tablegate.operators.codes import CodeContext, row_oe
 from tablegate.operators.validate import any_bad, compile_rules, run_checks
 from tablegate.plans import catalog
@@ -57,6 +58,42 @@ def verdicts(typed: Mapping[str, DataFrame], codes: CodeContext | None) -> DataF
     return _union(parts).withColumn("passed", F.col("violation_count") == 0)
 
 
+def rule_failure_rates(typed: Mapping[str, DataFrame], codes: CodeContext | None) -> DataFrame:
+    """Rows breaking each rule, per table: which rules deliveries break most.
+
+    One aggregate per table counts every rule's failures in the same scan
+    (no violation rows are built); ``stack`` then turns the counts into one
+    row per rule. A rule that cannot run on the table has NULL counts.
+    """
+    parts = []
+    for name, df in typed.items():
+        entity = catalog.ENTITIES[catalog.route_name(name)]
+        plan = compile_rules(df, entity.rules, entity.identifier, codes)
+        counts = [F.count(F.lit(1)).alias("row_count")]
+        counts += [F.expr(f"count_if({c.bad})").alias(f"r{i}") for i, c in enumerate(plan.usable)]
+        agg = plan.prepared.agg(*counts)
+        rules = [(c.rule, f"r{i}") for i, c in enumerate(plan.usable)] + [(r, "CAST(NULL AS BIGINT)") for r in plan.unusable]
+        stacked = ", ".join(
+            f"{sql_string(r.field_name)}, {sql_string(r.error_type)}, {value}" for r, value in rules
+        )
+        parts.append(
+            agg.selectExpr(
+                f"{sql_string(name)} AS table_name",
+                "row_count",
+                f"stack({len(rules)}, {stacked}) AS (field_name, error_type, failing_rows)",
+            )
+        )
+    out = _union(parts)
+    return out.select(
+        "table_name",
+        "field_name",
+        "error_type",
+        F.col("row_count").cast("long").alias("row_count"),
+        F.col("failing_rows").cast("long").alias("failing_rows"),
+        (F.col("failing_rows") / F.col("row_count")).alias("failure_rate"),
+    )
+
+
 def distinct_failures(violations: DataFrame) -> DataFrame:
     return violations.select("table_name", "field_name", "field_value", "error_text").distinct()
 

@@ -264,6 +264,11 @@ def delivery_distinct_failures(spark, tables_dir):
     return quality.distinct_failures(delivery_violations(spark, tables_dir))
 
 
+def rule_failure_rates(spark, tables_dir):
+    """Per table and rule: rows checked, rows breaking the rule and the share."""
+    return quality.rule_failure_rates(typed_delivery(spark, tables_dir), code_context(spark, tables_dir))
+
+
 def pass_rates_by_oe(spark, tables_dir):
     return quality.scorecard_by_oe(typed_delivery(spark, tables_dir), code_context(spark, tables_dir))
 

@@ -621,3 +621,14 @@ PUBLISHED_FOLDERS = "\nUNION ALL\n".join(
     for z in ("dq_passed", "clean")
     for t in ENTITY_TABLES
 )
+
+RULE_FAILURE_RATES = (
+    f"WITH {CODES_CTE}, {_typed_ctes(ENTITY_TABLES)}\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT {_q(t)} AS table_name, {_q(c)} AS field_name, {_q(rule_sql(c, k, r)[2])} AS error_type, "
+        f"count(*) AS row_count, count_if({rule_sql(c, k, r)[0]}) AS failing_rows, "
+        f"count_if({rule_sql(c, k, r)[0]}) / count(*) AS failure_rate FROM typed_{t} t"
+        for t in ENTITY_TABLES
+        for c, k, r in parse_rules(SUITES[t])
+    )
+)

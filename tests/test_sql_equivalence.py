@@ -30,6 +30,7 @@ PAIRS = {
     "delivery_verdicts": (Q.delivery_verdicts, S.DELIVERY_VERDICTS),
     "delivery_distinct_failures": (Q.delivery_distinct_failures, S.DELIVERY_DISTINCT_FAILURES),
     "pass_rates_by_oe": (Q.pass_rates_by_oe, S.PASS_RATES_BY_OE),
+    "rule_failure_rates": (Q.rule_failure_rates, S.RULE_FAILURE_RATES),
     "failing_rows_by_load_month": (Q.failing_rows_by_load_month, S.FAILING_ROWS_BY_LOAD_MONTH),
     "dashboard_error_rollup": (Q.dashboard_error_rollup, S.DASHBOARD_ERROR_ROLLUP),
     "error_log_append": (Q.error_log_append, S.ERROR_LOG_APPEND),
