@@ -8,46 +8,68 @@ number of rounds). Labels only decrease and always name a claim of the same
 component, so when a round changes none, each claim carries the smallest
 claim of its component. Claims are never paired with each other. Rounds are joins and grouped minimums, which Spark
 combines map-side, so a fleet policy with many claims never sits whole in
-one task; every round's labels are checkpointed into the shared folder so
+one task; every round's labels are written into the shared folder so
 lineage stays short and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tablegate.plans.workspace import ensure_checkpoint_dir
+from tablegate.plans.workspace import run_folder
+from tablegate.sources.files import _fs_path
 
 
 def component_labels(edges: DataFrame, node: str, via: str, max_rounds: int = 1000) -> DataFrame:
-    """(node, component) with component = smallest ``node`` reachable via ``via``."""
+    """(node, component) with component = smallest ``node`` reachable via ``via``.
+
+    Each round's labels are written as a table in a run folder under the
+    shared checkpoint folder, with the number of changed labels observed in
+    the same write; the next round reads that table, and the round before it
+    (written by this run) is removed.
+    """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint(eager=True)
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    root = run_folder(spark, "components")
+    e_path = root + "edges"
+    edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().write.parquet(e_path)
+    e = spark.read.parquet(e_path)
+    labels = e.select("n").distinct().withColumn("label", F.col("n"))
+    previous = None
+    for i in range(max_rounds):
         via_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
         hop = e.join(via_label, "v").groupBy("n").agg(F.min("vlabel").alias("label"))
         # Pointer jumping: adopt the label of one's label, which halves the
         # remaining distance each round instead of shrinking it by one hop.
         jump = hop.select(F.col("n").alias("label"), F.col("label").alias("jumped"))
-        new = (
-            hop.join(jump, "label", "left")
-            .select("n", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n").where(
-            F.col("label") != F.col("old")
+        new = hop.join(jump, "label", "left").select(
+            "n", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label")
         )
-        labels = new
-        if changed.isEmpty():
+        compared = new.join(labels.withColumnRenamed("label", "old"), "n", "left")
+        obs = Observation(f"changed_{uuid.uuid4().hex}")
+        path = f"{root}round={i:05d}"
+        compared.observe(obs, F.count_if(~F.col("label").eqNullSafe(F.col("old"))).alias("changed")).select(
+            "n", "label"
+        ).write.parquet(path)
+        labels = spark.read.parquet(path)
+        if previous is not None:
+            _remove(spark, previous)
+        previous = path
+        if obs.get["changed"] == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
+def _remove(spark, path: str) -> None:
+    """Delete a round table this run wrote and no longer reads."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def claim_components(links: DataFrame, claim: str = "bk_claim", policy: str = "bk_policy") -> DataFrame:
     """Per claim: its component and the component's claim and policy counts."""
     edges = links.where(F.col(claim).isNotNull() & F.col(policy).isNotNull())

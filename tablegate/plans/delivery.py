@@ -391,9 +391,11 @@ class DeliveryJob:
 def split_rows(typed: DataFrame, canonical: str, codes: CodeContext | None, root: str) -> DataFrame:
     """Accept the rows that break no rule; quarantine the rest with their violations.
 
-    One scan flags every row and writes both sets, partitioned by the flag.
-    Rows are judged one by one, never by identifier. Returns the accepted rows.
-    When a rule of the suite is unusable, no row is accepted.
+    One scan flags every row and writes both sets, partitioned by the flag:
+    ``rows/__passes=true`` holds the accepted rows and ``rows/__passes=false``
+    the quarantined ones, whose violations go to ``quarantine/violations``.
+    Rows are judged one by one, never by identifier. Returns the accepted
+    rows; when a rule of the suite is unusable, no row is accepted.
     """
     spark = typed.sparkSession
     entity = catalog.ENTITIES[canonical]
@@ -404,10 +406,7 @@ def split_rows(typed: DataFrame, canonical: str, codes: CodeContext | None, root
     rejected = staged.where(~F.col("__passes")).select(*typed.columns)
     violations = run_checks(rejected, entity.rules, entity.identifier, codes)
     violations.write.mode("overwrite").parquet(root + "quarantine/violations")
-    rejected.write.mode("overwrite").parquet(root + "quarantine/rows")
-    accepted = staged.where(F.col("__passes")).select(*typed.columns)
-    accepted.write.mode("overwrite").parquet(root + "accepted")
-    return spark.read.schema(typed.schema).parquet(root + "accepted")
+    return staged.where(F.col("__passes")).select(*typed.columns)
 
 
 def publish_tables(
