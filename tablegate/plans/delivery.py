@@ -6,11 +6,10 @@ A delivery is one operating entity's set of tables. The job
    write when a name is unroutable;
 2. types each table by naming convention and checks its conformance to the
    entity schema, all before the first publication write;
-3. checks each table with its suite in a single scan that also counts the
-   input rows, and stages the violations in the run's shared folder (a lineage
-   cut that survives lost executors);
-4. appends failing tables' violations to the error log under their
-   submission key, and one submission row per failing table, never twice;
+3. checks all tables with their suites in one job that appends the
+   violations to the error log under each table's submission key (a passing
+   table has none) and counts input and violation rows in the same scan;
+4. appends one submission row per failing table, never twice;
 5. publishes according to the mode: ``reject_dataset`` publishes every table
    only when all passed, ``report_only`` publishes every non-empty table, and
    ``skip_row`` publishes only rows that break no rule and quarantines the rest.
@@ -217,6 +216,7 @@ class DeliveryJob:
     _results: list[TableResult] = field(default_factory=list, init=False)
     _typed: dict = field(default_factory=dict, init=False)
     _row_schemas: dict = field(default_factory=dict, init=False)
+    _errors_logged: bool = field(default=False, init=False)
 
     def __post_init__(self):
         if self.mode not in MODES:
@@ -250,20 +250,20 @@ class DeliveryJob:
         self._results = [TableResult(n, c) for n, (c, _) in self._typed.items()]
 
     def check(self) -> None:
-        """Validate every table, even after one fails; stage violations.
+        """Validate every table, even after one fails, and log its violations.
 
-        All tables are checked by one job that writes their violations,
-        partitioned by table, while counting each table's input rows in the
-        same scan. Skip-row runs stage each table's rows too, so their tables
-        (of different schemas) run as concurrent jobs instead.
+        All tables are checked by one job that appends their violations to the
+        error log while counting rows. Skip-row runs stage each table's rows
+        too, so their tables (of different schemas) run as concurrent jobs and
+        their violations are staged until :meth:`report`.
         """
         if not self._results:
             self.route_and_type()
-        if self.mode == SKIP_ROW:
-            with ThreadPoolExecutor(max_workers=self.parallel_tables) as pool:
-                list(pool.map(self._check_rows, self._results))
-        else:
+        if self.mode != SKIP_ROW:
             self._check_all()
+            return
+        with ThreadPoolExecutor(max_workers=self.parallel_tables) as pool:
+            list(pool.map(self._check_rows, self._results))
         counts = self._staged_violations().groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
         found = {r["table_name"]: int(r["n"]) for r in counts}
         for res in self._results:
@@ -278,30 +278,47 @@ class DeliveryJob:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self._violations_path())
 
+    def _submission_keys(self) -> dict[str, str]:
+        """Each table's submission key; it depends only on OE, table and period."""
+        names = self.spark.createDataFrame([(r.table_name, 0) for r in self._results], "source string, num_rows bigint")
+        rows = submission_rows(names, self.oe, self.run_date, self.clock).select("source", "hk").collect()
+        return {r["source"]: r["hk"] for r in rows}
+
     def _check_all(self) -> None:
-        parts, observed = [], {}
+        """One job: validate every table and append its violations to the error log.
+
+        A passing table has no violations, so the log receives exactly the
+        failing tables' rows, tagged with their submission keys. Input rows
+        and violation rows are counted by observations in the same scan.
+        """
+        keys = self._submission_keys()
+        parts, inputs, outputs = [], {}, {}
         for i, res in enumerate(self._results):
+            res.hk = keys[res.table_name]
             canonical, typed = self._typed[res.table_name]
             entity = catalog.ENTITIES[canonical]
             plan = compile_rules(typed, entity.rules, entity.identifier, self.codes)
             if plan.usable:
-                obs = Observation(f"rows_{i}_{uuid.uuid4().hex}")
-                observed[res.table_name] = obs
-                plan = compile_rules(typed.observe(obs, F.count(F.lit(1)).alias("rows")), entity.rules,
-                                     entity.identifier, self.codes)
+                inputs[res.table_name] = Observation(f"rows_{i}_{uuid.uuid4().hex}")
+                observed = typed.observe(inputs[res.table_name], F.count(F.lit(1)).alias("n"))
+                plan = compile_rules(observed, entity.rules, entity.identifier, self.codes)
             else:
                 res.row_count = typed.count()
             v = usable_violations(plan)
             if plan.unusable:
                 v = v.unionByName(unusable_rows(self.spark, plan.unusable, self.codes))
-            parts.append(v.withColumn("table_name", F.lit(res.table_name)))
+            outputs[res.table_name] = Observation(f"violations_{i}_{uuid.uuid4().hex}")
+            v = v.observe(outputs[res.table_name], F.count(F.lit(1)).alias("n"))
+            parts.append(v.withColumn("hk_submission", F.lit(res.hk)))
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
-        union.write.mode("overwrite").partitionBy("table_name").parquet(self._violations_path())
+        ledger.append_error_log(union, F.col("hk_submission"), self.error_log_path)
+        self._errors_logged = True
         for res in self._results:
-            if res.table_name in observed:
-                res.row_count = int(observed[res.table_name].get["rows"])
+            if res.table_name in inputs:
+                res.row_count = int(inputs[res.table_name].get["n"])
+            res.violation_count = int(outputs[res.table_name].get["n"])
 
     def _check_rows(self, res: TableResult) -> None:
         canonical, typed = self._typed[res.table_name]
@@ -320,7 +337,11 @@ class DeliveryJob:
         violations.write.mode("overwrite").parquet(f"{self._violations_path()}/table_name={res.table_name}")
 
     def report(self) -> None:
-        """Error log and submission rows for the failing tables, one append each."""
+        """Submission rows for the failing tables, appended once per key.
+
+        Violations are already in the error log, except in skip-row runs,
+        whose staged violations are appended here in one write.
+        """
         failing = [r for r in self._results if not r.passed]
         if not failing:
             return
@@ -328,13 +349,14 @@ class DeliveryJob:
             [(r.table_name, r.row_count) for r in failing], "source string, num_rows bigint"
         )
         subs = submission_rows(counts, self.oe, self.run_date, self.clock)
-        keys = {r["source"]: r["hk"] for r in subs.select("source", "hk").collect()}
-        for r in failing:
-            r.hk = keys[r.table_name]
-        # One small literal map from table to key: bounded by the tables of one delivery.
-        hk_of = F.create_map(*[x for r in failing for x in (F.lit(r.table_name), F.lit(r.hk))])
-        staged = self._staged_violations().where(F.col("table_name").isin([r.table_name for r in failing]))
-        ledger.append_error_log(staged, F.try_element_at(hk_of, F.col("table_name")), self.error_log_path)
+        if not self._errors_logged:
+            keys = {r["source"]: r["hk"] for r in subs.select("source", "hk").collect()}
+            for r in failing:
+                r.hk = keys[r.table_name]
+            # One small literal map from table to key: bounded by the tables of one delivery.
+            hk_of = F.create_map(*[x for r in failing for x in (F.lit(r.table_name), F.lit(r.hk))])
+            staged = self._staged_violations().where(F.col("table_name").isin([r.table_name for r in failing]))
+            ledger.append_error_log(staged, F.try_element_at(hk_of, F.col("table_name")), self.error_log_path)
         ledger.append_submissions(subs, self.submissions_path)
 
     def _conform_all(self) -> None:
