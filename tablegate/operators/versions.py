@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegate.plans.workspace import ensure_checkpoint_dir
 from tablegate.sources import files
 
 VERSION_ORDER = ("biz_eff_from_ts", "cim_load_from_ts", "cim_last_modification_ts")
@@ -97,7 +98,8 @@ def validity_intervals(
     A key's versions are never gathered in one task: they are split into
     day buckets of ``valid_from``, numbered within each (key, day), and the
     buckets' counts and first times (one small row per key and day) give each
-    bucket's offset and the interval end of its last version.
+    bucket's offset and the interval end of its last version. The numbered
+    rows are checkpointed once, so the de-duplication is not run twice.
     """
     cols = df.columns
     d = df.where(_c(key).isNotNull() & _c(valid_from).isNotNull()).distinct()
@@ -113,14 +115,20 @@ def validity_intervals(
         order.alias("__order"),
     )
     in_day = Window.partitionBy("__key", "__day").orderBy("__order")
-    d = d.withColumn("__pos", F.row_number().over(in_day)).withColumn(
-        "__next", F.lead("__from").over(in_day)
-    )
-    days = d.groupBy("__key", "__day").agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__from").alias("__first")
+    whole_day = Window.partitionBy("__key", "__day")
+    d = (
+        d.withColumn("__pos", F.row_number().over(in_day))
+        .withColumn("__next", F.lead("__from").over(in_day))
+        .withColumn("__n", F.count(F.lit(1)).over(whole_day))
+        .withColumn("__first", F.min("__from").over(whole_day))
+        .select("__key", "__day", "__from", "__pos", "__next", "__n", "__first")
     )
+    # Both branches below read the windowed rows; a checkpoint of these narrow
+    # columns in the shared folder runs the de-duplication and its shuffles once.
+    ensure_checkpoint_dir(df.sparkSession)
+    d = d.checkpoint(eager=True)
     across = Window.partitionBy("__key").orderBy("__day")
-    days = days.select(
+    days = d.where(F.col("__pos") == 1).select(
         "__key",
         "__day",
         (F.sum("__n").over(across) - F.col("__n")).alias("__offset"),
