@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablegate.operators.codes import row_oe
 from tablegate.operators.ranks import exact_medians
+from tablegate.plans.workspace import ensure_checkpoint_dir
 
 SECONDS_PER_DAY = 86_400.0
 
@@ -69,6 +70,10 @@ def amount_outliers(current_parts: DataFrame, k: float = 5.0) -> DataFrame:
     base = current_parts.where(
         F.col("settlement_amount").isNotNull() & ~F.isnan(F.col("settlement_amount"))
     ).select("bk", _oe(), "lc_loss_type_cd", "settlement_amount")
+    # The four narrow columns feed both medians and both joins: checkpoint
+    # them once in the shared folder instead of recomputing current versions.
+    ensure_checkpoint_dir(base.sparkSession)
+    base = base.checkpoint(eager=True)
     groups = ["oe", "lc_loss_type_cd"]
     med = exact_medians(base, groups, "settlement_amount", "group_median")
     with_med = base.join(med, groups_eq(base, med, groups)).select(

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.plans.workspace import run_folder
+from tablegate.plans.workspace import ensure_checkpoint_dir, run_folder
 
 # Label spellings read as proven fraud (1) or proven not fraud (0).
 YES = ("Y", "YES", "1", "TRUE")
@@ -140,15 +140,22 @@ def held_out_auc(features: DataFrame, test_share: float = 0.25) -> float:
 
     The split hashes the claim key, so it is the same on every run.
     """
-    labelled = features.where(F.col("label").isNotNull())
+    labelled = _materialized(features).where(F.col("label").isNotNull())
     split = F.pmod(F.xxhash64("bk"), F.lit(1000)) < int(test_share * 1000)
     model = train(labelled.where(~split))
     scored = model.score(labelled.where(split))
     return BinaryClassificationEvaluator(rawPredictionCol="fraud_score", labelCol="label").evaluate(scored)
 
 
+def _materialized(features: DataFrame) -> DataFrame:
+    """Features checkpointed once: fitting reads them in several passes."""
+    ensure_checkpoint_dir(features.sparkSession)
+    return features.checkpoint(eager=True)
+
+
 def score_open_claims(features: DataFrame) -> DataFrame:
     """Every open claim with its fraud likelihood from a model of all labels."""
+    features = _materialized(features)
     model = train(features)
     open_claims = features.where(F.col("status").isin(*OPEN_STATUSES))
     return model.score(open_claims).select("bk", "oe", "status", "label", "fraud_score")
