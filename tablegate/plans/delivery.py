@@ -386,6 +386,8 @@ class DeliveryJob:
             else:
                 source, count = typed, res.row_count
             if not count:
+                # Nothing to write; a passed delivery still counts the table as published.
+                res.published = self.mode == REJECT_DATASET
                 continue
             first = None
             for zone in ZONES:
