@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablegate.plans.workspace import run_folder
-from tablegate.sources.files import _fs_path
+from tablegate.sources.files import fs_path
 
 
 def component_labels(edges: DataFrame, node: str, via: str, max_rounds: int = 1000) -> DataFrame:
@@ -66,7 +66,7 @@ def component_labels(edges: DataFrame, node: str, via: str, max_rounds: int = 10
 
 def _remove(spark, path: str) -> None:
     """Delete a round table this run wrote and no longer reads."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     fs.delete(p, True)
 
 

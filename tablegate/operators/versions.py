@@ -60,7 +60,7 @@ class CurrentStateTable:
         self.spark, self.root, self.key = spark, root.rstrip("/") + "/", key
 
     def _versions(self) -> list[int]:
-        fs, p = files._fs_path(self.spark, self.root)
+        fs, p = files.fs_path(self.spark, self.root)
         if not fs.exists(p):
             return []
         out = []

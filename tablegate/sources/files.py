@@ -76,7 +76,8 @@ def load_csv(spark, path, options=None, **kw) -> DataFrame:
     return load_table(spark, path, "csv", {**CSV_OPTIONS, **(options or {})}, **kw)
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path itself, for listing and markers."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -85,7 +86,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 def target_state(spark: SparkSession, path: str) -> str:
     """``absent``, ``complete`` (finished write) or ``incomplete``."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if not fs.exists(p):
         return "absent"
     if fs.exists(p.suffix("/_SUCCESS")):

@@ -120,9 +120,9 @@ def run_snapshots(aggregate: DataFrame, paths: StreamPaths, fmt: str = "parquet"
 
 
 def latest_snapshot(spark: SparkSession, paths: StreamPaths, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
-    from tablegate.sources.files import _fs_path
+    from tablegate.sources.files import fs_path
 
-    fs, p = _fs_path(spark, paths.sink)
+    fs, p = fs_path(spark, paths.sink)
     epochs = []
     if fs.exists(p):
         for st in fs.listStatus(p):

@@ -144,7 +144,7 @@ def test_save_modes(spark, root, mode, state, result):
     if state != "absent":
         spark.range(7).write.parquet(target)
         if state == "incomplete":
-            fs, p = files._fs_path(spark, target)
+            fs, p = files.fs_path(spark, target)
             fs.delete(p.suffix("/_SUCCESS"), False)
     try:
         got = files.save_table(df, target, "parquet", mode)
