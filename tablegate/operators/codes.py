@@ -43,7 +43,9 @@ CHECKED_DOMAINS = (
     "sales_channel",
 )
 
-DEFAULT_INLINE_LIMIT = 100_000
+# Above this many codes, inlining would ship a very large literal set with
+# every task; the code rules then join the code table instead.
+DEFAULT_INLINE_LIMIT = 10_000
 _SEP = "\u0000"
 
 
