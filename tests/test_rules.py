@@ -389,3 +389,17 @@ def test_expressions_stay_builtin(spark):
     df = spark.createDataFrame([("2021-07-02", "1.5")], "a_ts string, b_amount string")
     plan = normalize(df).select(F.col("a_ts"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("table", ["clm_part_sat", "claims_sat", "policy_sat"])
+def test_joined_code_lists_match_inlined_ones_on_whole_suites(spark, data_root, table):
+    from collections import Counter
+
+    ref = spark.read.parquet(f"{data_root}/odd/ref_codes.parquet")
+    df = normalize(spark.read.parquet(f"{data_root}/odd/{table}.parquet"))
+    entity = catalog.ENTITIES[table]
+    inline = run_checks(df, entity.rules, entity.identifier, CodeContext.from_table(ref))
+    joined = run_checks(df, entity.rules, entity.identifier, CodeContext.from_table(ref, inline_limit=0))
+    assert Counter(map(tuple, inline.collect())) == Counter(map(tuple, joined.collect()))
+    flagged, _ = flag_rows(df, entity.rules, entity.identifier, CodeContext.from_table(ref, inline_limit=0))
+    assert flagged.columns == [*df.columns, "__passes"]
