@@ -87,6 +87,20 @@ def test_components_on_delivered_links(spark, data_root):
     assert got == _components(edges)
 
 
+def _intervals_by_sorting(data, base):
+    keep = sorted({d for d in data if d[0] is not None and d[1] is not None})
+    want = []
+    for k in sorted({d[0] for d in keep}):
+        vs = sorted(
+            [d for d in keep if d[0] == k],
+            key=lambda d: (d[1], (d[2] is not None, d[2] or base), [(x is not None, str(x) if x is not None else "") for x in d]),
+        )
+        for i, d in enumerate(vs):
+            nxt = vs[i + 1][1] if i + 1 < len(vs) else None
+            want.append((k, i + 1, d[1], nxt, nxt is None))
+    return sorted(want)
+
+
 def test_validity_intervals_match_sorting(spark):
     base = dt.datetime(2021, 1, 1)
     data = []
@@ -97,17 +111,21 @@ def test_validity_intervals_match_sorting(spark):
     data += data[:5] + [(None, base, base, "x"), ("K9", None, base, "y")]
     df = spark.createDataFrame(data, "bk string, biz_eff_from_ts timestamp, cim_load_from_ts timestamp, v string")
     got = sorted(tuple(r) for r in versions.validity_intervals(df).collect())
-    want = []
-    keep = sorted({d for d in data if d[0] is not None and d[1] is not None})
-    for k in sorted({d[0] for d in keep}):
-        vs = sorted(
-            [d for d in keep if d[0] == k],
-            key=lambda d: (d[1], (d[2] is not None, d[2] or base), [(x is not None, str(x) if x is not None else "") for x in d]),
-        )
-        for i, d in enumerate(vs):
-            nxt = vs[i + 1][1] if i + 1 < len(vs) else None
-            want.append((k, i + 1, d[1], nxt, nxt is None))
-    assert got == sorted(want)
+    assert got == _intervals_by_sorting(data, base)
+
+
+def test_validity_intervals_split_a_hot_key_across_partitions(spark):
+    base = dt.datetime(2021, 3, 1)
+    # One key holds most versions, all on one day, so its run covers several
+    # whole partitions; small keys sit before and after it in the sort order.
+    data = [("HOT", base + dt.timedelta(seconds=i // 2), base + dt.timedelta(seconds=i % 2), str(i)) for i in range(3000)]
+    data += [(f"A{k}", base + dt.timedelta(days=i), None, "a") for k in range(20) for i in range(3)]
+    data += [(f"Z{k}", base + dt.timedelta(hours=i), base, "z") for k in range(20) for i in range(4)]
+    data += data[:7] + [("HOT", None, base, "x"), (None, base, base, "y")]
+    df = spark.createDataFrame(data, "bk string, biz_eff_from_ts timestamp, cim_load_from_ts timestamp, v string")
+    got = sorted(tuple(r) for r in versions.validity_intervals(df, partitions=8).collect())
+    assert got == _intervals_by_sorting(data, base)
+    assert sum(1 for r in got if r[0] == "HOT" and r[4]) == 1
 
 
 def test_latest_version_with_hot_key(spark):
