@@ -1 +1 @@
-"""Scalar Spark expressions: lenient typing of text values."""
+"""Scalar Spark expressions: lenient typing of text values and row digests."""

@@ -11,7 +11,8 @@ its checkpoint without losing or repeating rows.
   rows arriving any number of months late still count; its state is one row
   per day, and each micro-batch leaves a complete snapshot of the result.
 * De-duplication: exact repeated rows are dropped with ``dropDuplicates``
-  over all columns, whose seen-row state lives in the checkpoint.
+  on a 32-byte SHA-256 digest of the whole row, so the seen-row state in the
+  checkpoint holds one digest per distinct row instead of the row itself.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablegate.functions.digest import row_digest
 from tablegate.operators.codes import CodeContext
 from tablegate.operators.normalize import normalize
 from tablegate.operators.validate import any_bad, compile_rules, usable_violations
@@ -83,8 +85,16 @@ def daily_counts(stream: DataFrame, canonical: str, codes: CodeContext | None, e
 
 
 def distinct_rows(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, whatever the arrival order or batching."""
-    return stream.dropDuplicates(stream.columns)
+    """Each distinct row once, whatever the arrival order or batching.
+
+    Rows are told apart by their digest, so the state grows by 32 bytes per
+    distinct row whatever the row width. Without an event-time bound every
+    digest is kept; at scale run the job on the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``) so state lives on
+    executor disk rather than in executor memory.
+    """
+    columns = stream.columns
+    return stream.withColumn("__row_digest", row_digest(stream)).dropDuplicates(["__row_digest"]).select(*columns)
 
 
 def run_to_files(stream: DataFrame, paths: StreamPaths, fmt: str = "parquet") -> None:
