@@ -7,6 +7,8 @@ to Spark's planner and adaptive execution, which splits a skewed key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,3 +71,40 @@ def duplicate_hub_keys(hub: DataFrame, key: str = "bk") -> DataFrame:
         .agg(F.sum("n").cast("long").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
         .where(F.col("row_count") > 1)
     )
+
+
+def link_key_coverage(
+    link_name: str, link: DataFrame, parents: Sequence[tuple[str, DataFrame, str]]
+) -> DataFrame:
+    """One row for a link table: how many of its rows reach every parent.
+
+    ``parents`` pairs each key column of the link with the table and column
+    it must exist in. Link rows are first counted per distinct key tuple, so
+    the joins see one row per tuple however many times a tuple or a hot key
+    repeats; each parent contributes its distinct keys. A NULL key reaches
+    nothing. ``coverage`` is the covered share of rows (NULL for an empty
+    link table).
+    """
+    cols = [c for c, _, _ in parents]
+    tuples = link.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    for i, (col, parent, parent_col) in enumerate(parents):
+        found = (
+            parent.where(F.col(parent_col).isNotNull())
+            .select(F.col(parent_col).alias(col))
+            .distinct()
+            .withColumn(f"__found{i}", F.lit(True))
+        )
+        tuples = tuples.join(found, col, "left")
+    flags = [F.col(f"__found{i}").isNotNull() for i in range(len(parents))]
+    covered = flags[0]
+    for f in flags[1:]:
+        covered = covered & f
+    return tuples.agg(
+        F.lit(link_name).alias("link_table"),
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("link_rows"),
+        *[
+            F.coalesce(F.sum(F.when(f, F.col("__n"))), F.lit(0)).cast("long").alias(f"{c}_found_rows")
+            for c, f in zip(cols, flags)
+        ],
+        F.coalesce(F.sum(F.when(covered, F.col("__n"))), F.lit(0)).cast("long").alias("covered_rows"),
+    ).withColumn("coverage", F.col("covered_rows") / F.nullif(F.col("link_rows"), F.lit(0)))

@@ -374,6 +374,31 @@ def policy_links_missing_policy(spark, tables_dir):
     return integrity.orphan_policy_links(raw(spark, tables_dir, "policy_lnk"), raw(spark, tables_dir, "policy_sat"))
 
 
+def link_key_coverage(spark, tables_dir):
+    """Per link table: rows, rows whose every key exists in its parent, and the share.
+
+    Both links carry ``bk_claim`` (parent: the claims hub) and one other key,
+    named in ``other_key``: ``bk_claim_part`` (parent: claim-part satellite)
+    or ``bk_policy`` (parent: policy satellite).
+    """
+    hub = raw(spark, tables_dir, "claims_hub")
+    claim_parts = integrity.link_key_coverage(
+        "clm_part_lnk",
+        raw(spark, tables_dir, "clm_part_lnk"),
+        [("bk_claim", hub, "bk"), ("bk_claim_part", raw(spark, tables_dir, "clm_part_sat"), "bk")],
+    )
+    policies = integrity.link_key_coverage(
+        "policy_lnk",
+        raw(spark, tables_dir, "policy_lnk"),
+        [("bk_claim", hub, "bk"), ("bk_policy", raw(spark, tables_dir, "policy_sat"), "bk")],
+    )
+    columns = ["link_table", "link_rows", "claim_key_found_rows", "other_key_found_rows", "covered_rows", "coverage"]
+    out = claim_parts.toDF(*columns).withColumn("other_key", F.lit("bk_claim_part")).unionByName(
+        policies.toDF(*columns).withColumn("other_key", F.lit("bk_policy"))
+    )
+    return out.select("link_table", "other_key", *columns[1:])
+
+
 def repeated_claim_hub_keys(spark, tables_dir):
     return integrity.duplicate_hub_keys(raw(spark, tables_dir, "claims_hub"))
 

@@ -455,6 +455,14 @@ POLICY_LINKS_MISSING_POLICY = (
     "SELECT bk_policy, count(*) AS link_rows, count(DISTINCT bk_claim) AS distinct_claims FROM policy_lnk l "
     "WHERE bk_policy IS NOT NULL AND NOT EXISTS (SELECT 1 FROM policy_sat s WHERE s.bk = l.bk_policy) GROUP BY bk_policy"
 )
+LINK_KEY_COVERAGE = "\nUNION ALL\n".join(
+    f"SELECT '{link}' AS link_table, '{other}' AS other_key, count(*) AS link_rows, "
+    f"count(*) FILTER (WHERE bk_claim IN (SELECT bk FROM claims_hub)) AS claim_key_found_rows, "
+    f"count(*) FILTER (WHERE {other} IN (SELECT bk FROM {parent})) AS other_key_found_rows, "
+    f"count(*) FILTER (WHERE bk_claim IN (SELECT bk FROM claims_hub) AND {other} IN (SELECT bk FROM {parent})) "
+    f"AS covered_rows, covered_rows / nullif(link_rows, 0) AS coverage FROM {link}"
+    for link, other, parent in (("clm_part_lnk", "bk_claim_part", "clm_part_sat"), ("policy_lnk", "bk_policy", "policy_sat"))
+)
 REPEATED_CLAIM_HUB_KEYS = (
     "SELECT bk, count(*) AS row_count, count(DISTINCT (bk, cim_src_sys_id, cim_oe_id, cim_invalid_ts, cim_load_from_ts)) "
     "AS distinct_rows FROM claims_hub WHERE bk IS NOT NULL GROUP BY bk HAVING count(*) > 1"

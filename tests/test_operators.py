@@ -7,7 +7,7 @@ import statistics
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablegate.operators import graph, profiling, versions
+from tablegate.operators import graph, integrity, profiling, versions
 from tablegate.operators.ranks import exact_medians
 
 
@@ -189,3 +189,29 @@ def test_fraud_model_beats_chance_on_held_out_claims(spark, data_root):
     stats = scores.agg(F.min("fraud_score"), F.max("fraud_score"), F.count("*"), F.count_distinct("bk")).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0 and stats[2] == stats[3] > 0
     assert scores.where(~F.col("status").isin("OPE", "REO")).count() == 0
+
+
+def test_link_key_coverage_matches_counting(spark):
+    rng = random.Random(11)
+    claims = [f"C{i}" for i in range(30)] + [None]
+    policies = [f"P{i}" for i in range(20)] + [None]
+    # One claim holds about a third of the link rows; some keys have no parent.
+    links = [("C0" if i % 3 == 0 else rng.choice(claims), rng.choice(policies)) for i in range(900)]
+    links += links[:50] + [(None, None), ("C99", "P99")]
+    hub = [(c,) for c in claims[:25]] + [("C1",), (None,)]
+    sat = [(p,) for p in policies[5:20]] + [(None,)]
+    link_df = spark.createDataFrame(links, "bk_claim string, bk_policy string")
+    hub_df = spark.createDataFrame(hub, "bk string")
+    sat_df = spark.createDataFrame(sat, "bk string")
+    got = integrity.link_key_coverage(
+        "policy_lnk", link_df, [("bk_claim", hub_df, "bk"), ("bk_policy", sat_df, "bk")]
+    ).collect()[0]
+    in_hub = {h[0] for h in hub if h[0] is not None}
+    in_sat = {s[0] for s in sat if s[0] is not None}
+    claim_ok = sum(1 for c, _ in links if c in in_hub)
+    policy_ok = sum(1 for _, p in links if p in in_sat)
+    both = sum(1 for c, p in links if c in in_hub and p in in_sat)
+    assert tuple(got)[:5] == ("policy_lnk", len(links), claim_ok, policy_ok, both)
+    assert abs(got["coverage"] - both / len(links)) < 1e-12
+    empty = integrity.link_key_coverage("policy_lnk", link_df.limit(0), [("bk_claim", hub_df, "bk")]).collect()[0]
+    assert (empty["link_rows"], empty["covered_rows"], empty["coverage"]) == (0, 0, None)

@@ -59,6 +59,7 @@ PAIRS = {
     "repeated_claim_hub_keys": (Q.repeated_claim_hub_keys, S.REPEATED_CLAIM_HUB_KEYS),
     "duplicate_rows": (Q.duplicate_rows, S.DUPLICATE_ROWS),
     "null_profile": (Q.null_profile, S.NULL_PROFILE),
+    "link_key_coverage": (Q.link_key_coverage, S.LINK_KEY_COVERAGE),
     "busiest_keys": (Q.busiest_keys, S.BUSIEST_KEYS),
     "claim_part_code_profile": (Q.claim_part_code_profile, S.CLAIM_PART_CODE_PROFILE),
     "claim_part_code_suggestions": (Q.claim_part_code_suggestions, S.CLAIM_PART_CODE_SUGGESTIONS),
