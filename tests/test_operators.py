@@ -123,9 +123,20 @@ def test_validity_intervals_split_a_hot_key_across_partitions(spark):
     data += [(f"Z{k}", base + dt.timedelta(hours=i), base, "z") for k in range(20) for i in range(4)]
     data += data[:7] + [("HOT", None, base, "x"), (None, base, base, "y")]
     df = spark.createDataFrame(data, "bk string, biz_eff_from_ts timestamp, cim_load_from_ts timestamp, v string")
+    want = _intervals_by_sorting(data, base)
     got = sorted(tuple(r) for r in versions.validity_intervals(df, partitions=8).collect())
-    assert got == _intervals_by_sorting(data, base)
+    assert got == want
     assert sum(1 for r in got if r[0] == "HOT" and r[4]) == 1
+    # Small Arrow batches make runs and successors cross batch boundaries too.
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    for size in (1, 2, 7):
+        spark.conf.set(key, str(size))
+        try:
+            got = sorted(tuple(r) for r in versions.validity_intervals(df, partitions=8).collect())
+        finally:
+            spark.conf.set(key, before)
+        assert got == want, size
 
 
 def test_latest_version_with_hot_key(spark):
