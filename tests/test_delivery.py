@@ -1,6 +1,7 @@
 """The delivery gate, ledgers, save modes and streams on tables built in the tests."""
 
 import datetime as dt
+import os
 import uuid
 
 import pytest
@@ -194,3 +195,25 @@ def test_stream_resumes_without_loss_or_duplicates(spark, root, data_root):
     snap = {r["day"]: (r["rows"], r["failing_rows"]) for r in SJ.latest_snapshot(spark, counts, "day date, rows bigint, failing_rows bigint").collect()}
     typed = normalize(src).where(F.col("cim_load_from_ts").isNotNull())
     assert sum(v[0] for v in snap.values()) == typed.count()
+
+
+def test_distinct_rows_stream_on_rocksdb_state_survives_restarts(spark, root, data_root):
+    src = spark.read.parquet(f"{data_root}/odd/clm_part_sat.parquet")
+    parts = src.randomSplit([1.0, 1.0], seed=5)
+    inbox = root + "inbox"
+    dedup = SJ.StreamPaths.under(root + "dedup")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        # The second delivery repeats the first one's rows, so a restart that
+        # forgot the stored digests would write them again.
+        for step, frame in enumerate([parts[0], parts[1].unionByName(parts[0])]):
+            frame.write.parquet(f"{inbox}/part-{step}")
+            SJ.run_to_files(SJ.distinct_rows(SJ.read_stream(spark, inbox + "/*", src.schema)), dedup)
+    finally:
+        spark.conf.set(key, before)
+    out = SJ.read_output(spark, dedup, src.schema)
+    assert out.count() == out.distinct().count() == src.distinct().count()
+    state_files = [f for _, _, names in os.walk(dedup.checkpoint + "/state") for f in names]
+    assert any(f.endswith(".zip") for f in state_files)
