@@ -4,8 +4,8 @@ An exact median needs ranks, and a window partitioned by group would put a
 hot group (a third of all rows, say) into a single task. Instead the values
 are range-partitioned and sorted globally by (group, value); each row's
 position inside its partition comes from ``monotonically_increasing_id``,
-and per-partition counts (one number per partition) turn it into a global
-position. A group's median positions then follow from its start and size, and
+and per-partition counts (one row per partition, broadcast) turn it into a
+global position. A group's median positions then follow from its start and size, and
 a join on the unique global position picks the middle values.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.plans.workspace import ensure_checkpoint_dir
@@ -33,16 +33,19 @@ def _global_positions(df: DataFrame, groups: Sequence[str], value: str, partitio
         .checkpoint(eager=True)
     )
     pid = F.shiftright(F.col("__mid"), _LOCAL_BITS)
-    local = F.col("__mid") - F.shiftleft(pid, _LOCAL_BITS)
-    sizes = ordered.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets, running = {}, 0
-    for row in sorted(sizes, key=lambda r: r["pid"]):
-        offsets[row["pid"]] = running
-        running += row["n"]
-    if not offsets:
-        return ordered.select(*groups, "__v", F.lit(0).cast("long").alias("__pos"))
-    offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
-    return ordered.select(*groups, "__v", (F.try_element_at(offset_map, pid) + local).alias("__pos"))
+    local = F.col("__mid") - F.shiftleft(F.col("__pid"), _LOCAL_BITS)
+    # One row per non-empty partition: ordering it without a partition key
+    # moves at most n_parts rows into one task, and its size bounds the
+    # broadcast below.
+    offsets = (
+        ordered.groupBy(pid.alias("__pid"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .select("__pid", (F.sum("__n").over(Window.orderBy("__pid")) - F.col("__n")).alias("__offset"))
+        .checkpoint(eager=True)
+    )
+    return ordered.withColumn("__pid", pid).join(F.broadcast(offsets), "__pid").select(
+        *groups, "__v", (F.col("__offset") + local).alias("__pos")
+    )
 
 
 def exact_medians(
