@@ -226,3 +226,12 @@ def test_link_key_coverage_matches_counting(spark):
     assert abs(got["coverage"] - both / len(links)) < 1e-12
     empty = integrity.link_key_coverage("policy_lnk", link_df.limit(0), [("bk_claim", hub_df, "bk")]).collect()[0]
     assert (empty["link_rows"], empty["covered_rows"], empty["coverage"]) == (0, 0, None)
+
+
+def test_validity_intervals_with_integer_keys_and_local_times(spark):
+    base = dt.datetime(2022, 10, 30, 1, 0, 0)
+    data = [(k, base + dt.timedelta(minutes=17 * i), None if i % 4 else base, f"r{i % 5}") for k in (7, 0, -3) for i in range(60)]
+    data += data[:9] + [(None, base, base, "n"), (5, None, base, "m")]
+    df = spark.createDataFrame(data, "bk bigint, biz_eff_from_ts timestamp_ntz, cim_load_from_ts timestamp_ntz, v string")
+    got = sorted(tuple(r) for r in versions.validity_intervals(df, partitions=4).collect())
+    assert got == _intervals_by_sorting(data, base)
