@@ -11,10 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm import byte_pairs, mixing, piece_counts, ring, token_records
+from tablegate.llm import byte_pairs, mixing, passages, piece_counts, ring, token_records, toxicity
+from tablegate.llm.labelled import fold
 from tablegate.plans.workspace import ensure_checkpoint_dir, run_folder
 
 
+#: Least score at which a classifier says yes.
+ACCEPT = 0.3
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -72,3 +77,19 @@ def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(text, 256).alias("decoded_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document; every fifth one by id checksum is never learnt from."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    net = passages.fit_quality(docs, labels, folds=5, held_out=0)
+    scored = docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), passages.quality_score(net, docs["text"]).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document; every fourth one by id checksum is never learnt from."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = toxicity.ToxicityModel(docs, labels, folds=4, held_out=2)
+    scored = docs.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), model.score(docs["text"]).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
