@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm.words import WordTable, cut, gathered
+from tablegate.llm.words import WordTable, cut, gathered, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONGEST_ROW = 256
@@ -223,7 +223,8 @@ def encoded(spark: SparkSession, rank_file: str, text: Column, pattern: str = SP
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return _binary(ids.tobytes() for ids in _coder(ranks.value, pattern).encode(texts))
+        coder = _coder(ranks.value, pattern)
+        return _binary(ids.tobytes() for some in slices(texts) for ids in coder.encode(some))
 
     return encode(F.coalesce(text, F.lit("")))
 

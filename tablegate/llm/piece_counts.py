@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tablegate.llm.words import WordTable, cut
+from tablegate.llm.words import WordTable, cut, slices
 
 SPACE_MARK = "▁"
 #: Stands for a word whose pieces depend on its neighbours.
@@ -60,7 +60,8 @@ def piece_count(spark: SparkSession, model_file: str, text: Column) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(count_pieces(texts, model.value), pa.int64())
+        counts = [count_pieces(some, model.value) for some in slices(texts)]
+        return pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
 
     return count(F.coalesce(text, F.lit("")))
 

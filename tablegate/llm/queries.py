@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm import byte_pairs, mixing, passages, piece_counts, ring, token_records, toxicity
+from tablegate.llm import byte_pairs, cap_filters, mixing, neighbour_graph, passages, piece_counts, ring, shingle_join, token_records, toxicity
 from tablegate.llm.labelled import fold
 from tablegate.plans.workspace import ensure_checkpoint_dir, run_folder
 
@@ -93,3 +93,18 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.ToxicityModel(docs, labels, folds=4, held_out=2)
     scored = docs.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), model.score(docs["text"]).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and components of vectors with equal labels and a cosine of 0.98 or more."""
+    return cap_filters.near_duplicates(_table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector by id, among all vectors."""
+    return neighbour_graph.nearest(_table(spark, tables_dir, "embeddings"), lambda vec_id: vec_id % 50 == 0, k=5)
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles."""
+    return shingle_join.similar_documents(_table(spark, tables_dir, "documents"))

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tablegate.llm.words import WordTable, cut, gathered
+from tablegate.llm.words import WordTable, cut, gathered, slices
 
 INDEX = "part int, file string, doc_id long, offset long, n_bytes int, id_width int, first long, n_tokens long"
 #: Words that normalising only turns to lower case, with the signs after them.
@@ -78,8 +78,9 @@ class WordEncoder:
         return [next(parts) + next(parts) if m else self.packed(next(whole).ids) for m in plain]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        words = cut(pc.replace_substring(texts, "\n", " "))
-        return gathered(words, self.words.look_up(words.distinct), f"<u{self.width}")
+        for some in slices(texts):
+            words = cut(pc.replace_substring(some, "\n", " "))
+            yield from gathered(words, self.words.look_up(words.distinct), f"<u{self.width}")
 
 
 @lru_cache(maxsize=2)

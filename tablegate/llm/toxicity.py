@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.labelled import fold, labels_of, logistic
-from tablegate.llm.words import CutTexts, cut
+from tablegate.llm.words import CutTexts, cut, slices
 
 ORDER = 5
 DISCOUNT = 0.9
@@ -79,8 +79,8 @@ def _words(texts: pa.Array) -> CutTexts:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of every sequence in a batch, by class."""
-    for batch in batches:
+    """Counts of every sequence in some of the texts, by class."""
+    for batch in (b.slice(k, 1000) for b in batches for k in range(0, b.num_rows, 1000)):
         words = _words(batch["text"])
         toxic = np.repeat(batch["label"].to_numpy() == 1, np.diff(words.borders))
         of_word = [np.bincount(words.index[here], minlength=len(words.distinct)) for here in (toxic, ~toxic)]
@@ -129,16 +129,15 @@ def _weights(evidence: DataFrame) -> np.ndarray:
     return out
 
 
-def _text_evidence(texts: pa.Array, seen: np.ndarray, new: np.ndarray) -> pa.Array:
-    """Strongest word and mean over the words of each text."""
+def _text_evidence(texts: pa.Array, seen: np.ndarray, new: np.ndarray) -> list[np.ndarray]:
+    """Strongest word of each text and mean over its words."""
     words = _words(texts)
     s = spelling(words.distinct)
     evidence = seen[_slot(s.gram)]
     evidence = np.where(np.isnan(evidence), np.nan_to_num(new[_slot(s.context)]), evidence)
     of_word = np.bincount(s.word, evidence, len(words.distinct))[words.index]
     starts = words.borders[:-1]
-    columns = [np.maximum.reduceat(of_word, starts), np.add.reduceat(of_word, starts) / np.diff(words.borders)]
-    return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in columns], ["strongest", "mean"])
+    return [np.maximum.reduceat(of_word, starts), np.add.reduceat(of_word, starts) / np.diff(words.borders)]
 
 
 class ToxicityModel:
@@ -154,7 +153,8 @@ class ToxicityModel:
         curve_fold = (held_out - 1) % folds
         known = labels_of(labels, "toxic").where(fold(F.col("doc_id"), folds) != held_out)
         counted = known.where(fold(F.col("doc_id"), folds) != curve_fold)
-        texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(counted, "doc_id").select("text", "label")
+        # Labels grow with the corpus, so they are not broadcast at any size.
+        texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(counted.hint("merge"), "doc_id").select("text", "label")
         grams = texts.mapInArrow(_count_grams, GRAMS).groupBy("gram", "slot", "context_slot")
         grams = grams.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).checkpoint()
         seen, new = kneser_ney(grams)
@@ -166,7 +166,9 @@ class ToxicityModel:
 
         @F.arrow_udf("struct<strongest: double, mean: double>")
         def measure(texts: pa.Array) -> pa.Array:
-            return _text_evidence(texts, *weights.value)
+            parts = [_text_evidence(some, *weights.value) for some in slices(texts)]
+            columns = [pa.array(np.concatenate([np.empty(0), *(p[k] for p in parts)])) for k in (0, 1)]
+            return pa.StructArray.from_arrays(columns, ["strongest", "mean"])
 
         return measure(F.coalesce(text, F.lit("")))
 

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 class WordTable(dict):
     """word -> result, with ``solve([word, ...])`` for new words, many at a time."""
 
-    def __init__(self, solve: Callable[[list[str]], Iterable], most: int = 800_000):
+    def __init__(self, solve: Callable[[list[str]], Iterable], most: int = 400_000):
         super().__init__()
         self.solve, self.most = solve, most
 
@@ -37,6 +37,17 @@ class WordTable(dict):
         return list(map(self.__getitem__, words))
 
 
+def slices(texts: pa.Array, most_bytes: int = 4_000_000) -> Iterator[pa.Array]:
+    """``texts`` in order, in slices of about so many bytes; a longer text is a slice of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        end = max(first + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        yield texts.slice(first, end - first)
+        first = end
+
+
 class CutTexts(NamedTuple):
     """Texts cut at spaces: text i has the words ``distinct[index[borders[i]:borders[i + 1]]]``."""
 
