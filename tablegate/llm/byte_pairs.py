@@ -16,15 +16,17 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablegate.llm.words import WordTable, cut, gathered, slices
 
@@ -34,18 +36,16 @@ NO_MERGE = np.int64(1) << 40
 
 
 class BytePairs:
-    """Encoder and decoder for one rank file (lines of base64 token and rank)."""
+    """Encoder for one rank file (lines of base64 token and rank)."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         self.ids = {base64.b64decode(t): int(r) for t, r in map(bytes.split, rank_file.splitlines())}
-        self.tokens = [b""] * (max(self.ids.values()) + 1)
-        for token, i in self.ids.items():
-            self.tokens[i] = token
+        self.tokens = {i: t for t, i in self.ids.items()}
         self.split = regex.compile(pattern).findall
         self.of_byte = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
         self._hash_pairs()
-        self.matches = WordTable(self._encode_matches)
-        self.inner = WordTable(lambda words: self._encode_words(words, " "))
+        self.matches = WordTable(self._encode_matches, most=200_000)
+        self.inner = WordTable(lambda words: self._encode_words(words, " "), most=200_000)
         self.first = WordTable(lambda words: self._encode_words(words, ""), most=50_000)
 
     def _hash_pairs(self) -> None:
@@ -204,47 +204,55 @@ class BytePairs:
                 line = np.frombuffer(b"".join(self.matches.look_up(self.split(text.as_py()))), "<u4")
             yield line
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
-
 
 @lru_cache(maxsize=2)
 def _coder(rank_file: bytes, pattern: str) -> BytePairs:
     return BytePairs(rank_file, pattern)
 
 
-def _binary(values: Iterable[bytes]) -> pa.Array:
-    return pa.array(values, pa.binary())
-
-
-def encoded(spark: SparkSession, rank_file: str, text: Column, pattern: str = SPLIT_PATTERN) -> Column:
-    """Column with the token ids of ``text`` as little-endian uint32; NULL encodes as the empty text."""
-    ranks = spark.sparkContext.broadcast(Path(rank_file).read_bytes())
+@lru_cache(maxsize=2)
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    return {int(i): base64.b64decode(t) for t, i in map(bytes.split, rank_file.splitlines())}
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        coder = _coder(ranks.value, pattern)
-        return _binary(ids.tobytes() for some in slices(texts) for ids in coder.encode(some))
 
-    return encode(F.coalesce(text, F.lit("")))
+def decode(ids: bytes, rank_file: bytes) -> bytes:
+    """The UTF-8 bytes behind little-endian uint32 token ids."""
+    return b"".join(map(_tokens(rank_file).__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def decoded(spark: SparkSession, rank_file: str, ids: Column, pattern: str = SPLIT_PATTERN) -> Column:
-    """Column with the UTF-8 bytes behind ``ids``; NULL decodes as no ids."""
-    ranks = spark.sparkContext.broadcast(Path(rank_file).read_bytes())
+def _with_binary(rows: DataFrame, source: str, target: str, convert: Callable[[pa.Array], Iterable[bytes]]) -> DataFrame:
+    """``rows`` with a binary column made from another one, in slices that bound a task's memory."""
+    kept = rows.drop(target)
+    at = kept.columns.index(source)
 
-    @F.arrow_udf("binary")
-    def decode(rows: pa.Array) -> pa.Array:
-        return _binary(_coder(ranks.value, pattern).decode(np.frombuffer(r.as_py(), "<u4")) for r in rows)
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for some in slices(batch.column(at)):
+                made = pa.array(convert(some), pa.binary())
+                columns = [c.slice(done, len(some)) for c in batch.columns]
+                done += len(some)
+                yield pa.RecordBatch.from_arrays([*columns, made], [*batch.schema.names, target])
 
-    return decode(F.coalesce(ids, F.lit(b"")))
+    return kept.mapInArrow(extend, T.StructType([*kept.schema.fields, T.StructField(target, T.BinaryType())]))
 
 
-def with_token_ids(docs: DataFrame, rank_file: str) -> DataFrame:
+def with_token_ids(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with ``token_ids`` (little-endian uint32) and ``n_tokens``.
 
     Every row is kept, repeated rows too; NULL and empty texts have no tokens.
     Columns of ``docs`` with those two names are replaced.
     """
-    coded = docs.withColumn("token_ids", encoded(docs.sparkSession, rank_file, docs["text"]))
+    ranks = docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
+
+    def encode(texts: pa.Array) -> Iterable[bytes]:
+        return (ids.tobytes() for ids in _coder(ranks.value, pattern).encode(pc.fill_null(texts, "")))
+
+    coded = _with_binary(docs.drop("n_tokens"), "text", "token_ids", encode)
     return coded.withColumn("n_tokens", F.expr("octet_length(token_ids) div 4"))
+
+
+def with_decoded(rows: DataFrame, rank_file: str) -> DataFrame:
+    """``rows`` with ``decoded``, the UTF-8 bytes behind their ``token_ids``; NULL decodes as no ids."""
+    ranks = rows.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
+    return _with_binary(rows, "token_ids", "decoded", lambda ids: (decode(i.as_py() or b"", ranks.value) for i in ids))

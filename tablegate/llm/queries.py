@@ -69,13 +69,12 @@ def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of each document's byte-level token ids and of the text they decode to."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    coded = byte_pairs.with_token_ids(docs, ranks)
-    text = byte_pairs.decoded(spark, ranks, F.col("token_ids"))
-    return coded.select(
+    coded = byte_pairs.with_token_ids(docs, ranks).select("doc_id", "n_tokens", "token_ids")
+    return byte_pairs.with_decoded(coded, ranks).select(
         "doc_id",
         F.col("n_tokens").cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(text, 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
