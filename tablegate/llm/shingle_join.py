@@ -8,15 +8,13 @@ same in ``ROWS`` independent orders. Two documents at the threshold of 0.8 miss
 each other in every division with a chance below one in a billion; texts that
 only share a passage rarely meet.
 
-Each region is then joined by its pivot, the member that comes first in a fixed
-random order:
-
-1. Every member is compared with the pivot, exactly. Members within the radius
-   form one group with it and need no comparison among themselves.
-2. What is left are members of other groups, and of the pivot's group those in
-   the window that the triangle inequality leaves open (no further from a
-   member outside than the radius allows). They are compared with each other,
-   again only where the inequality, their sizes and their groups leave a link open.
+Each region is then joined by pivots. The pivot, which comes first in a random
+order, is compared exactly with every member that sizes and one-bit samples
+leave open. Members within the radius form one group with it and need no comparison among
+themselves. Regions that still hold several groups take a new pivot, for
+``PIVOTS`` rounds. In what is left then, members of different groups are compared directly
+where the triangle inequality over their distances to the first pivot leaves a
+link open.
 
 Documents with equal shingle sets are one node, however many there are.
 """
@@ -36,6 +34,10 @@ from tablegate.operators.graph import component_labels
 SHINGLE = 5
 PERCENT = 80
 BANDS, ROWS = 40, 4
+#: Rounds in which each open region takes a new pivot.
+PIVOTS = 4
+#: Of 128 one-bit samples, so many may differ; pairs at the threshold stay below but for one in 10^8.
+DIFFERING_BITS = 38
 RADIUS = 1 - PERCENT / 100
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -81,8 +83,8 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield whole[: b - a]
 
 
-def _regions(shingles: np.ndarray) -> np.ndarray:
-    """The region of a shingle set in each of the divisions."""
+def _regions(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The region of a shingle set in each of the divisions, and its one-bit samples in two numbers."""
     low = np.full((BANDS * ROWS, 1), np.iinfo(np.uint32).max, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for k in range(0, len(short), 4096):
@@ -91,21 +93,23 @@ def _regions(shingles: np.ndarray) -> np.ndarray:
     region = np.arange(BANDS, dtype=np.uint64)
     for row in low.reshape(BANDS, ROWS).T:
         region = _mixed(region * PRIME + row)
-    return region.astype(np.int64)
+    return region.astype(np.int64), np.packbits(low[:128, 0] & 1).view(np.int64)
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for texts in slices(batch["text"]):
-            sizes, digests, regions = [], [], []
+            sizes, digests, regions, bits = [], [], [], []
             for s in shingle_sets(texts):
                 sizes.append(len(s))
                 digests.append(int(_mixed(s).sum(dtype=np.uint64).astype(np.int64)))
-                regions.append(_regions(s) if len(s) else np.empty(0, np.int64))
-            columns = [batch["doc_id"].slice(done, len(texts)), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(regions, pa.list_(pa.int64()))]
+                region, sample = _regions(s) if len(s) else (np.empty(0, np.int64), np.zeros(2, np.int64))
+                regions.append(region)
+                bits.append(sample)
+            columns = [batch["doc_id"].slice(done, len(texts)), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in (regions, bits))]
             done += len(texts)
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "regions"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "regions", "bits"])
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -123,16 +127,16 @@ def jaccard(a: Column, b: Column) -> Column:
     return compare(a, b)
 
 
-def _similar_size(a: str, b: str) -> Column:
-    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+def _may_link(a: str, b: str) -> Column:
+    """Whether the sizes and samples of two members (structs) leave a link open."""
+    similar_size = 100 * F.least(f"{a}.size", f"{b}.size") >= PERCENT * F.greatest(f"{a}.size", f"{b}.size")
+    differing = sum(F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in (0, 1))
+    return similar_size & (F.col(f"{a}.group") != F.col(f"{b}.group")) & (differing <= DIFFERING_BITS)
 
 
-def _measured(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """(a, b, distance, linked) of distinct ``pairs`` (a, b) of documents."""
-    pairs = pairs.distinct().checkpoint()
-    needed = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(needed.hint("merge"), "doc_id").checkpoint()
-    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+    both = pairs.distinct().join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     found = both.select("a", "b", jaccard(F.col("x"), F.col("y")).alias("j"))
     linked = 100 * F.col("j.shared") >= PERCENT * F.col("j.together")
     return found.select("a", "b", (1 - F.col("j.shared") / F.col("j.together")).alias("distance"), linked.alias("linked")).checkpoint()
@@ -153,34 +157,42 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     gives an empty result.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    profiles = texts.mapInArrow(_profiles, "doc_id long, n_shingles long, digest long, regions array<long>").checkpoint()
+    profiles = texts.mapInArrow(_profiles, "doc_id long, n_shingles long, digest long, regions array<long>, bits array<long>").checkpoint()
     key = ["digest", "n_shingles"]
     sets = profiles.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy(*key)
-    sets = sets.agg(F.min("doc_id").alias("node"), F.min_by("regions", "doc_id").alias("regions")).checkpoint()
-
-    members = sets.select("node", F.col("n_shingles").alias("size"), F.explode("regions").alias("region"))
-    first = F.min(F.struct(F.xxhash64("node").alias("order"), F.col("node").alias("pivot"), F.col("size").alias("pivot_size")))
-    pivots = members.groupBy("region").agg(first.alias("p"), F.count(F.lit(1)).alias("n")).where("n > 1").select("region", "p.pivot", "p.pivot_size")
-    # Every member but the pivot itself.
-    stars = members.join(pivots, "region").where("node != pivot").checkpoint()
-    to_pivot = _measured(stars.where(_similar_size("size", "pivot_size")).select(F.col("node").alias("a"), F.col("pivot").alias("b")), docs)
-    links = to_pivot.where("linked")
-    groups = _components(links)
-
-    distance = to_pivot.select(F.col("a").alias("node"), F.col("b").alias("pivot"), "distance")
-    placed = stars.join(distance, ["node", "pivot"], "left").join(groups, "node", "left")
-    placed = placed.join(groups.toDF("pivot", "pivot_group"), "pivot", "left")
-    placed = placed.withColumns({"group": F.coalesce("component", "node"), "pivot_group": F.coalesce("pivot_group", "pivot")})
-    # Members of too different a size are further away than their sizes alone tell.
-    least = 1 - F.least("size", "pivot_size") / F.greatest("size", "pivot_size")
-    placed = placed.select("region", "node", "size", "group", F.coalesce("distance", least).alias("near"), F.coalesce("distance", F.lit(1.0)).alias("far"), (F.col("group") != F.col("pivot_group")).alias("outside")).checkpoint()
-    nearest_outside = placed.where("outside").groupBy("region").agg(F.min("near").alias("open"), F.count(F.lit(1)).alias("n"))
-    rest = placed.join(nearest_outside, "region").where(F.col("outside") | (F.col("far") >= F.col("open") - RADIUS))
-    a, b = (rest.select("region", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "group", "near", "far"))) for s in "ab")
-    window = (F.col("near_a") <= F.col("far_b") + RADIUS) & (F.col("near_b") <= F.col("far_a") + RADIUS)
-    open_pairs = a.join(b, "region").where((F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & _similar_size("size_a", "size_b") & window)
-    more = _measured(open_pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), docs)
-
-    components = _components(links.union(more.where("linked")))
+    sets = sets.agg(F.min("doc_id").alias("node"), F.min_by(F.struct("regions", "bits"), "doc_id").alias("s")).checkpoint()
+
+    own = F.struct("node", F.col("n_shingles").alias("size"), "s.bits", F.col("node").alias("group")).alias("m")
+    members = sets.select(F.explode("s.regions").alias("region"), own)
+    shared = members.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("region")
+    members = members.join(shared, "region").checkpoint()
+    # Only texts that share a region are ever compared.
+    needed = members.select(F.col("m.node").alias("doc_id")).distinct()
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(needed.hint("merge"), "doc_id").checkpoint()
+
+    links, nearness = None, None
+    for turn in range(PIVOTS):
+        first = F.min_by("m", F.struct(F.xxhash64("m.node", F.lit(turn)), "m.node")).alias("pivot")
+        # A region whose members are all of one group is done.
+        pivots = members.groupBy("region").agg(first, F.min("m.group").alias("a"), F.max("m.group").alias("b")).where("a != b").drop("a", "b")
+        near = members.join(pivots, "region").where(_may_link("m", "pivot"))
+        measured = _measured(near.select(F.col("m.node").alias("a"), F.col("pivot.node").alias("b")), texts)
+        links = measured if links is None else links.union(measured)
+        components = _components(links.where("linked"))
+        nearness = measured if nearness is None else nearness
+        grouped = members.join(components, F.col("m.node") == F.col("node"), "left")
+        members = grouped.select("region", F.col("m").withField("group", F.coalesce("component", "m.group")).alias("m")).checkpoint()
+
+    # What the triangle inequality over the first pivot leaves open is compared directly.
+    first = F.min_by("m.node", F.struct(F.xxhash64("m.node", F.lit(0)), "m.node")).alias("b")
+    still = members.groupBy("region").agg(first, F.min("m.group").alias("x"), F.max("m.group").alias("y")).where("x != y").select("region", "b")
+    rest = members.join(still, "region").withColumn("a", F.col("m.node")).join(nearness.select("a", "b", "distance"), ["a", "b"], "left")
+    rest = rest.select("region", "m", "distance")
+    window = F.coalesce(F.abs(F.col("d") - F.col("e")) <= RADIUS + 1e-9, F.lit(True))
+    open_pairs = rest.toDF("region", "m", "d").join(rest.toDF("region", "o", "e"), "region").where((F.col("m.node") < F.col("o.node")) & window & _may_link("m", "o"))
+    open_pairs = open_pairs.select(F.col("m.node").alias("a"), F.col("o.node").alias("b"))
+    more = _measured(open_pairs, texts)
+
+    components = _components(links.union(more).where("linked"))
     found = sets.select(*key, "node").join(components, "node", "left").select(*key, F.coalesce("component", "node").alias("component_id"))
     return profiles.join(found, key, "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
