@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # yyyy-M-d, optionally followed by [space or T]H:m:s and a fraction.
-DATETIME_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{1,2}:\d{1,2}(\.\d+)?)?$"
+DATETIME_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{1,2}:\d{1,2}(\.\d+)?)?\z"
 
 # Plain or exponent notation, or NaN / Infinity, with blanks around it.
 NUMBER_TEXT = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$"
 
 # The strict mask of the timestamp rule: yyyy-MM-dd HH:mm:ss, nothing else.
-STRICT_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+STRICT_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 STRICT_TIMESTAMP_MASK = "yyyy-MM-dd HH:mm:ss"
 
 INT_MIN = -(2**31)

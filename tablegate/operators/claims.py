@@ -17,7 +17,7 @@ from tablegate.plans.workspace import ensure_checkpoint_dir
 SECONDS_PER_DAY = 86_400.0
 
 # hh:mm:ss with two digits each, minutes and seconds below 60.
-RING_DURATION_TEXT = r"^\d{2}:[0-5]\d:[0-5]\d$"
+RING_DURATION_TEXT = r"^\d{2}:[0-5]\d:[0-5]\d\z"
 
 
 def _oe() -> Column:

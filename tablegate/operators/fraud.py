@@ -31,14 +31,12 @@ CATEGORICAL = ("oe", "status", "process_method", "currency")
 NUMERIC = (
     "notify_delay_days",
     "open_delay_days",
-    "days_open",
     "reopened",
     "parts",
     "log_settlement",
     "log_indemnity",
     "log_recovery",
     "log_salvage",
-    "log_fraud_savings",
 )
 
 
@@ -47,12 +45,13 @@ def label(c: Column) -> Column:
     return F.when(t.isin(*YES), 1.0).when(t.isin(*NO), 0.0)
 
 
-def _clip(c: Column, lo: float, hi: float) -> Column:
-    return F.least(F.greatest(F.coalesce(c, F.lit(0.0)).cast("double"), F.lit(lo)), F.lit(hi))
+def _number(c: Column) -> Column:
+    return F.coalesce(c, F.lit(0)).cast("double")
 
 
 def _log_amount(c: Column) -> Column:
-    clean = F.when(~F.isnan(c) & (F.abs(c) < 1e12), F.abs(c))
+    """Logarithm of an amount; missing, NaN and infinite amounts count as 0."""
+    clean = F.when(~F.isnan(c) & (F.abs(c) < float("inf")), F.abs(c))
     return F.log1p(F.coalesce(clean, F.lit(0.0)))
 
 
@@ -63,7 +62,11 @@ def _category(c: Column) -> Column:
 
 
 def claim_features(current_claims: DataFrame, claim_totals: DataFrame) -> DataFrame:
-    """One row per current claim: label (NULL when unknown) and model inputs."""
+    """One row per current claim: label (NULL when unknown) and model inputs.
+
+    Inputs are only what is known while a claim is open. Savings, for one, are
+    recorded once fraud is proven and would give the label away.
+    """
     totals = claim_totals.select(
         F.col("bk_claim").alias("bk"), "parts", "settlement_total", "indemnity_total", "recovery_total", "salvage_total"
     )
@@ -75,16 +78,14 @@ def claim_features(current_claims: DataFrame, claim_totals: DataFrame) -> DataFr
         _category(F.col("lc_claim_process_method_cd")).alias("process_method"),
         _category(F.col("lc_currency_cd")).alias("currency"),
         label(F.col("proven_claim_fraud")).alias("label"),
-        _clip(F.datediff("notification_date", "loss_date"), -30, 3650).alias("notify_delay_days"),
-        _clip(F.datediff("claim_open_date", "notification_date"), -30, 3650).alias("open_delay_days"),
-        _clip(F.datediff("claim_close_date", "claim_open_date"), 0, 3650).alias("days_open"),
+        _number(F.datediff("notification_date", "loss_date")).alias("notify_delay_days"),
+        _number(F.datediff("claim_open_date", "notification_date")).alias("open_delay_days"),
         F.col("claim_reopen_date").isNotNull().cast("double").alias("reopened"),
-        _clip(F.col("parts"), 0, 100).alias("parts"),
+        _number(F.col("parts")).alias("parts"),
         _log_amount(F.col("settlement_total")).alias("log_settlement"),
         _log_amount(F.col("indemnity_total")).alias("log_indemnity"),
         _log_amount(F.col("recovery_total")).alias("log_recovery"),
         _log_amount(F.col("salvage_total")).alias("log_salvage"),
-        _log_amount(F.col("fraud_savings_amount")).alias("log_fraud_savings"),
     )
 
 

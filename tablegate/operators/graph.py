@@ -15,6 +15,7 @@ lineage stays short and a lost executor costs at most one round.
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tablegate.plans.workspace import run_folder
 from tablegate.sources.files import fs_path
 
 
-def component_labels(edges: DataFrame, node: str, via: str, max_rounds: int = 1000) -> DataFrame:
+def component_labels(edges: DataFrame, node: str, via: str) -> DataFrame:
     """(node, component) with component = smallest ``node`` reachable via ``via``.
 
     Each round's labels are written as a table in a run folder under the
@@ -38,7 +39,7 @@ def component_labels(edges: DataFrame, node: str, via: str, max_rounds: int = 10
     e = spark.read.parquet(e_path)
     labels = e.select("n").distinct().withColumn("label", F.col("n"))
     previous = None
-    for i in range(max_rounds):
+    for i in count():
         via_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
         hop = e.join(via_label, "v").groupBy("n").agg(F.min("vlabel").alias("label"))
         # Pointer jumping: adopt the label of one's label, which halves the
@@ -59,8 +60,6 @@ def component_labels(edges: DataFrame, node: str, via: str, max_rounds: int = 10
         previous = path
         if obs.get["changed"] == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 

@@ -135,10 +135,11 @@ def approx_distinct_keys(tables: Mapping[str, tuple[DataFrame, str]], lg_k: int
 
     A DataSketches HLL sketch with ``2**lg_k`` buckets (relative standard
     error about 0.4% at the default) merges map-side, so each table costs
-    one scan and a single small buffer per task.
+    one scan and a single small buffer per task. The sketch skips empty text,
+    so every key gets a character in front.
     """
     parts = [
-        df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(_c(key), lg_k)).cast("double").alias("approx_distinct")).select(
+        df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("k"), _c(key)), lg_k)).cast("double").alias("approx_distinct")).select(
             F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "approx_distinct"
         )
         for name, (df, key) in tables.items()

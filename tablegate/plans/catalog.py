@@ -306,7 +306,7 @@ ROUTES: tuple[tuple[str, tuple[str, ...]], ...] = (
 
 
 def _regex(patterns: tuple[str, ...]) -> str:
-    return f"(?i)^(?:{'|'.join(patterns)})$"
+    return rf"(?i)^(?:{'|'.join(patterns)})\z"
 
 
 ROUTE_REGEXES = tuple((canonical, _regex(pats)) for canonical, pats in ROUTES)
@@ -324,8 +324,8 @@ def route_name(name: str) -> str | None:
     """The same routing for a single name held by the caller."""
     import re
 
-    for canonical, regex in ROUTE_REGEXES:
-        if re.match(regex.replace("(?i)", ""), name, flags=re.IGNORECASE | re.ASCII):
+    for canonical, patterns in ROUTES:
+        if re.fullmatch("|".join(patterns), name, flags=re.IGNORECASE | re.ASCII):
             return canonical
     return None
 

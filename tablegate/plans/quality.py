@@ -90,7 +90,7 @@ def rule_failure_rates(typed: Mapping[str, DataFrame], codes: CodeContext | None
         "error_type",
         F.col("row_count").cast("long").alias("row_count"),
         F.col("failing_rows").cast("long").alias("failing_rows"),
-        (F.col("failing_rows") / F.col("row_count")).alias("failure_rate"),
+        F.try_divide("failing_rows", "row_count").alias("failure_rate"),
     )
 
 
@@ -150,7 +150,7 @@ def error_rollup(violations: DataFrame, submissions: DataFrame) -> DataFrame:
         "error_criticality",
         "violation_count",
         "distinct_identifiers",
-        (F.col("violation_count") / F.col("num_rows")).alias("violations_per_row"),
+        F.try_divide("violation_count", "num_rows").alias("violations_per_row"),
     )
 
 

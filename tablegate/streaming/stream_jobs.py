@@ -169,7 +169,7 @@ def claim_part_violations_stream(spark: SparkSession, tables_dir: str, root: str
     src = _source(tables_dir, "clm_part_sat")
     schema = spark.read.parquet(src).schema
     paths = StreamPaths.under(root or run_folder(spark, "stream_violations"))
-    out = violations(read_stream(spark, _stream_source(tables_dir, "clm_part_sat"), schema, max_files=1), "clm_part_sat", _codes(spark, tables_dir))
+    out = violations(read_stream(spark, _stream_source(tables_dir, "clm_part_sat"), schema), "clm_part_sat", _codes(spark, tables_dir))
     run_to_files(out, paths)
     return read_output(spark, paths, out.schema)
 
@@ -179,7 +179,7 @@ def daily_quality_counts_stream(spark: SparkSession, tables_dir: str, root: str
     src = _source(tables_dir, "clm_part_sat")
     schema = spark.read.parquet(src).schema
     paths = StreamPaths.under(root or run_folder(spark, "stream_daily_counts"))
-    counts = daily_counts(read_stream(spark, _stream_source(tables_dir, "clm_part_sat"), schema, max_files=1), "clm_part_sat", _codes(spark, tables_dir))
+    counts = daily_counts(read_stream(spark, _stream_source(tables_dir, "clm_part_sat"), schema), "clm_part_sat", _codes(spark, tables_dir))
     run_snapshots(counts, paths)
     return latest_snapshot(spark, paths, "day date, rows bigint, failing_rows bigint")
 
@@ -189,5 +189,5 @@ def distinct_claim_parts_stream(spark: SparkSession, tables_dir: str, root: str
     src = _source(tables_dir, "clm_part_sat")
     schema = spark.read.parquet(src).schema
     paths = StreamPaths.under(root or run_folder(spark, "stream_dedup"))
-    run_to_files(distinct_rows(read_stream(spark, _stream_source(tables_dir, "clm_part_sat"), schema, max_files=1)), paths)
+    run_to_files(distinct_rows(read_stream(spark, _stream_source(tables_dir, "clm_part_sat"), schema)), paths)
     return read_output(spark, paths, schema)

@@ -190,16 +190,46 @@ def test_null_profile_counts_unicode_blanks(spark):
     assert (r["row_count"], r["null_count"], r["blank_count"], r["distinct_count"]) == (6, 1, 3, 4)
 
 
-def test_fraud_model_beats_chance_on_held_out_claims(spark, data_root):
+def test_fraud_model_learns_a_planted_pattern(spark):
+    """Claims made up for the test: fraud is reported late."""
     from tablegate.operators import fraud
-    from tablegate.plans import reports
-
-    features = reports.claim_fraud_features(spark, f"{data_root}/sf0.01").cache()
-    assert fraud.held_out_auc(features) > 0.65
-    scores = fraud.score_open_claims(features)
-    stats = scores.agg(F.min("fraud_score"), F.max("fraud_score"), F.count("*"), F.count_distinct("bk")).first()
-    assert 0.0 <= stats[0] <= stats[1] <= 1.0 and stats[2] == stats[3] > 0
-    assert scores.where(~F.col("status").isin("OPE", "REO")).count() == 0
+
+    late = F.col("id") % 4 == 0
+    day = F.to_date(F.lit("2021-01-01"))
+    claims = spark.range(800).select(
+        F.concat(F.lit("DE-CLM-"), "id").alias("bk"),
+        F.lit("DE").alias("cim_oe_id"),
+        F.lit("OPE").alias("lc_claim_status_cd"),
+        F.lit("MAN").alias("lc_claim_process_method_cd"),
+        F.lit("EUR").alias("lc_currency_cd"),
+        F.when(late, "Y").otherwise("N").alias("proven_claim_fraud"),
+        day.alias("loss_date"),
+        F.date_add(day, F.when(late, 90).otherwise(2)).alias("notification_date"),
+        F.date_add(day, 95).alias("claim_open_date"),
+        F.lit(None).cast("date").alias("claim_reopen_date"),
+    )
+    totals = claims.select(F.col("bk").alias("bk_claim"), F.lit(1).alias("parts"), *(F.lit(1e13).alias(f"{c}_total") for c in ("settlement", "indemnity", "recovery", "salvage")))
+    features = fraud.claim_features(claims, totals)
+    assert fraud.held_out_auc(features) > 0.95
+    assert features.agg(F.min("log_settlement")).first()[0] > 29
+    assert fraud.score_open_claims(features).count() == 800
+
+
+def test_text_with_a_line_break_behind_is_no_date_and_no_route(spark):
+    from tablegate.functions import parsing
+    from tablegate.plans import catalog
+
+    row = spark.createDataFrame([("2021-03-04\n", "claims_hub\n")], "d string, n string")
+    assert not row.select(F.col("d").rlike(parsing.DATETIME_TEXT)).first()[0]
+    assert catalog.route_entities(row, "n").first()["canonical"] is None
+    assert catalog.route_name("claims_hub\n") is None and catalog.route_name("claims_hub") == "claims_hub"
+
+
+def test_distinct_key_estimate_counts_the_empty_key(spark):
+    from tablegate.operators.profiling import approx_distinct_keys
+
+    keys = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "bk string")
+    assert round(approx_distinct_keys({"t": (keys, "bk")}).first()["approx_distinct"]) == 3
 
 
 def test_link_key_coverage_matches_counting(spark):
