@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tablegate.llm.vectors import cosine, distinct_vectors, matrix, usable
 
 DEGREE = 28
-BEAM = 64
+BEAM = 96
 BLOCK = 512
 #: Nodes that a node hears of in each group that it joins.
 HEARD = 12
