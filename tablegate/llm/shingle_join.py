@@ -118,10 +118,12 @@ def jaccard(a: Column, b: Column) -> Column:
     @F.arrow_udf("struct<shared: long, together: long>")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         shared, together = [], []
-        for k in range(0, len(left), 256):
-            for x, y in zip(shingle_sets(left[k : k + 256]), shingle_sets(right[k : k + 256]), strict=True):
-                shared.append(len(np.intersect1d(x, y, assume_unique=True)))
-                together.append(len(x) + len(y) - shared[-1])
+        for some in slices(left, 1_000_000):
+            for others in slices(right.slice(len(shared), len(some)), 1_000_000):
+                same_rows = left.slice(len(shared), len(others))
+                for x, y in zip(shingle_sets(same_rows), shingle_sets(others), strict=True):
+                    shared.append(len(np.intersect1d(x, y, assume_unique=True)))
+                    together.append(len(x) + len(y) - shared[-1])
         return pa.StructArray.from_arrays([pa.array(shared, pa.int64()), pa.array(together, pa.int64())], ["shared", "together"])
 
     return compare(a, b)
