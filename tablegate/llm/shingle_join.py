@@ -8,10 +8,13 @@ same in ``ROWS`` independent orders. Two documents at the threshold of 0.8 miss
 each other in every division with a chance below one in a billion; texts that
 only share a passage rarely meet.
 
-Each region is then joined by pivots. The pivot, which comes first in a random
-order, is compared exactly with every member that sizes and one-bit samples
-leave open. Members within the radius form one group with it and need no comparison among
-themselves. Regions that still hold several groups take a new pivot, for
+Each region is then joined by pivots. The first pivot is the most central member:
+the one whose regions are the most crowded over all divisions. Edited copies of a text are
+often nearer to the original than to each other, and the original shares a
+region with most of them in every division. A pivot is compared exactly with
+every member that sizes and one-bit samples leave open. Members within the
+radius form one group with it and need no comparison among
+themselves. Regions that still hold several groups take a new pivot from a random group, for
 ``PIVOTS`` rounds. In what is left then, members of different groups are compared directly
 where the triangle inequality over their distances to the first pivot leaves a
 link open.
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.llm.words import slices
@@ -136,6 +139,12 @@ def _may_link(a: str, b: str) -> Column:
     return similar_size & (F.col(f"{a}.group") != F.col(f"{b}.group")) & (differing <= DIFFERING_BITS)
 
 
+def _pivot(turn: int) -> Column:
+    """The member that a region is measured from in this turn: its most central one, later that of a random group."""
+    group = F.lit(0) if turn == 0 else F.xxhash64("m.group", F.lit(turn))
+    return F.min_by("m", F.struct(group.alias("group"), (-F.col("m.crowd")).alias("crowd"), F.col("m.node").alias("node")))
+
+
 def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """(a, b, distance, linked) of distinct ``pairs`` (a, b) of documents."""
     both = pairs.distinct().join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
@@ -166,17 +175,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     own = F.struct("node", F.col("n_shingles").alias("size"), "s.bits", F.col("node").alias("group")).alias("m")
     members = sets.select(F.explode("s.regions").alias("region"), own)
-    shared = members.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("region")
-    members = members.join(shared, "region").checkpoint()
+    shared = members.groupBy("region").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowd = F.sum("n").over(Window.partitionBy("m.node"))
+    members = members.join(shared, "region").select("region", F.col("m").withField("crowd", crowd).alias("m")).checkpoint()
     # Only texts that share a region are ever compared.
     needed = members.select(F.col("m.node").alias("doc_id")).distinct()
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(needed.hint("merge"), "doc_id").checkpoint()
 
     links, nearness = None, None
     for turn in range(PIVOTS):
-        first = F.min_by("m", F.struct(F.xxhash64("m.node", F.lit(turn)), "m.node")).alias("pivot")
         # A region whose members are all of one group is done.
-        pivots = members.groupBy("region").agg(first, F.min("m.group").alias("a"), F.max("m.group").alias("b")).where("a != b").drop("a", "b")
+        pivots = members.groupBy("region").agg(_pivot(turn).alias("pivot"), F.min("m.group").alias("a"), F.max("m.group").alias("b")).where("a != b").drop("a", "b")
         near = members.join(pivots, "region").where(_may_link("m", "pivot"))
         measured = _measured(near.select(F.col("m.node").alias("a"), F.col("pivot.node").alias("b")), texts)
         links = measured if links is None else links.union(measured)
@@ -186,8 +195,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         members = grouped.select("region", F.col("m").withField("group", F.coalesce("component", "m.group")).alias("m")).checkpoint()
 
     # What the triangle inequality over the first pivot leaves open is compared directly.
-    first = F.min_by("m.node", F.struct(F.xxhash64("m.node", F.lit(0)), "m.node")).alias("b")
-    still = members.groupBy("region").agg(first, F.min("m.group").alias("x"), F.max("m.group").alias("y")).where("x != y").select("region", "b")
+    still = members.groupBy("region").agg(_pivot(0)["node"].alias("b"), F.min("m.group").alias("x"), F.max("m.group").alias("y")).where("x != y").select("region", "b")
     rest = members.join(still, "region").withColumn("a", F.col("m.node")).join(nearness.select("a", "b", "distance"), ["a", "b"], "left")
     rest = rest.select("region", "m", "distance")
     window = F.coalesce(F.abs(F.col("d") - F.col("e")) <= RADIUS + 1e-9, F.lit(True))
