@@ -83,6 +83,8 @@ def claim_components(links: DataFrame, claim: str = "bk_claim", policy: str = "b
         .groupBy("component")
         .agg(F.count(F.lit(1)).alias("component_policies"))
     )
-    return labels.join(claims_per, "component").join(policies_per, "component").select(
+    # The counts meet first, so the claims are joined once and a giant component can be split.
+    sizes = claims_per.join(policies_per, "component")
+    return labels.join(sizes, "component").select(
         claim, "component", "component_claims", "component_policies"
     )

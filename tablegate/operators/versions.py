@@ -12,11 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from tablegate.plans.workspace import ensure_checkpoint_dir
 from tablegate.sources import files
@@ -87,53 +84,6 @@ class CurrentStateTable:
         return self.current()
 
 
-def _runs_in_partition(batches):
-    """Number sorted rows inside one partition and find each row's successor.
-
-    Rows arrive sorted by key and version order. For every row this yields
-    its position in the partition (``__lpos``), the position where its key's
-    run starts in the partition (``__lrun``), the start time of the next
-    version of the same key (``__next``) when that version is in the same
-    partition, and whether it is the partition's last row (``__last``). The
-    last row of each batch is held back until the next batch shows its
-    successor, so a partition streams through in batches.
-    """
-    held = None
-    base, prev_key, carry_run = 0, None, 0
-    for b in batches:
-        n = len(b)
-        if n == 0:
-            continue
-        keys, froms = b["__key"], b["__from"]
-        lpos = np.arange(base, base + n, dtype="int64")
-        same_prev = (keys == keys.shift(1)).to_numpy()
-        same_prev[0] = prev_key is not None and keys.iloc[0] == prev_key
-        run = pd.Series(np.where(same_prev, np.nan, lpos)).ffill().fillna(carry_run).astype("int64")
-        nxt = froms.shift(-1).where(keys.shift(-1) == keys)
-        if held is not None:
-            if keys.iloc[0] == held["__key"].iloc[0]:
-                held["__next"] = froms.iloc[0]
-            yield held
-        out = pd.DataFrame(
-            {
-                "__pid": b["__pid"],
-                "__lpos": lpos,
-                "__lrun": run.to_numpy(),
-                "__key": keys,
-                "__from": froms,
-                "__next": nxt,
-                "__last": False,
-            }
-        )
-        held = out.iloc[-1:].copy()
-        if n > 1:
-            yield out.iloc[:-1]
-        base, prev_key, carry_run = base + n, keys.iloc[-1], int(run.iloc[-1])
-    if held is not None:
-        held["__last"] = True
-        yield held
-
-
 def validity_intervals(
     df: DataFrame,
     key: str = "bk",
@@ -147,16 +97,15 @@ def validity_intervals(
     then ``tie_breaker`` (NULL lowest), then all columns as text.
 
     A key's versions are never gathered in one task, however many there are:
-    the versions are range-partitioned and sorted globally by (key, order),
-    so a hot key spans several partitions. Each partition numbers its rows
-    and finds successors in one streaming pass. A summary with one row per
-    partition (row count, first and last key, where the last key's run
-    starts) then gives every partition its global offset, the start of a key
-    run that began in an earlier partition, and the first version of the next
-    partition, which ends the interval of a partition's last row. The
-    summary's size is bounded by the partition count, so it is broadcast.
+    the versions are range-partitioned and sorted by (key, order), so a hot
+    key spans several partitions. Windows over (partition, key) number the rows
+    and find successors. Only the keys at the borders of partitions can go on
+    in another one. For those, two rows per partition at most, the rows
+    in earlier partitions and the first version in the next one are added from
+    a broadcast table.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     cols = df.columns
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     d = df.where(_c(key).isNotNull() & _c(valid_from).isNotNull()).distinct()
@@ -165,66 +114,31 @@ def validity_intervals(
         _c(tie_breaker).alias("b"),
         *[_c(c).cast("string").alias(f"t{i}") for i, c in enumerate(cols)],
     )
-    d = d.select(_c(key).alias("__key"), _c(valid_from).alias("__from"), order.alias("__order"))
-    schema = StructType(
-        [
-            StructField("__pid", IntegerType(), False),
-            StructField("__lpos", LongType(), False),
-            StructField("__lrun", LongType(), False),
-            StructField("__key", d.schema["__key"].dataType),
-            StructField("__from", d.schema["__from"].dataType),
-            StructField("__next", d.schema["__from"].dataType),
-            StructField("__last", BooleanType(), False),
-        ]
-    )
-    # The numbered rows are read twice (summary and final join); a checkpoint
-    # in the shared folder keeps the partition numbering identical for both.
-    ensure_checkpoint_dir(spark)
-    pos = (
-        d.repartitionByRange(n_parts, "__key", "__order")
+    # The checkpoint keeps partition numbers and places identical for every later use.
+    placed = (
+        d.select(_c(key).alias("__key"), _c(valid_from).alias("__from"), order.alias("__order"))
+        .repartitionByRange(n_parts, "__key", "__order")
         .sortWithinPartitions("__key", "__order")
-        .select(F.spark_partition_id().alias("__pid"), "__key", "__from")
-        .mapInPandas(_runs_in_partition, schema)
-        .checkpoint(eager=True)
-    )
-    # Only each partition's first and last rows feed the summary.
-    parts = (
-        pos.where((F.col("__lpos") == 0) | F.col("__last"))
-        .groupBy("__pid")
-        .agg(
-            (F.max("__lpos") + 1).alias("__n"),
-            F.min_by("__key", "__lpos").alias("__fk"),
-            F.min_by("__from", "__lpos").alias("__ff"),
-            F.max_by("__key", "__lpos").alias("__lk"),
-            F.max("__lrun").alias("__last_run"),
-        )
-    )
-    # One row per non-empty partition, so ordering it without a partition key
-    # moves at most n_parts rows into one task.
-    by_pid = Window.orderBy("__pid")
-    parts = parts.select(
-        "*",
-        (F.sum("__n").over(by_pid) - F.col("__n")).alias("__offset"),
-        F.lead("__fk").over(by_pid).alias("__next_fk"),
-        F.lead("__ff").over(by_pid).alias("__next_ff"),
-    ).checkpoint(eager=True)
-    # A key that opens a partition started at the earliest boundary position
-    # where it appears: as the last run of an earlier partition or here.
-    boundary = (
-        parts.select(F.col("__lk").alias("__k"), (F.col("__offset") + F.col("__last_run")).alias("__s"))
-        .unionByName(parts.select(F.col("__fk").alias("__k"), F.col("__offset").alias("__s")))
-        .groupBy("__k")
-        .agg(F.min("__s").alias("__carry"))
+        .select(F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__at"), "__key", "__from")
+        .checkpoint()
     )
-    parts = parts.join(boundary, parts["__fk"] == boundary["__k"]).drop("__k")
-    out = pos.join(F.broadcast(parts), "__pid")
-    start = F.when(F.col("__lrun") == 0, F.col("__carry")).otherwise(F.col("__offset") + F.col("__lrun"))
-    valid_to = F.coalesce(
-        F.col("__next"), F.when(F.col("__last") & (F.col("__next_fk") == F.col("__key")), F.col("__next_ff"))
+    borders = placed.groupBy("__pid").agg(F.min("__key").alias("first"), F.max("__key").alias("last"))
+    borders = borders.select(F.explode(F.array("first", "last")).alias("__key")).distinct()
+    runs = placed.join(F.broadcast(borders), "__key").groupBy("__key", "__pid")
+    runs = runs.agg(F.count(F.lit(1)).alias("__n"), F.min_by("__from", "__at").alias("__start"))
+    across = Window.partitionBy("__key").orderBy("__pid")
+    runs = runs.select(
+        "__key",
+        "__pid",
+        (F.sum("__n").over(across) - F.col("__n")).alias("__before"),
+        F.lead("__start").over(across).alias("__after"),
     )
-    return out.select(
+    within = Window.partitionBy("__pid", "__key").orderBy("__at")
+    numbered = placed.withColumns({"__no": F.row_number().over(within), "__next": F.lead("__from").over(within)})
+    valid_to = F.coalesce("__next", "__after")
+    return numbered.join(F.broadcast(runs), ["__key", "__pid"], "left").select(
         F.col("__key").alias(key),
-        (F.col("__offset") + F.col("__lpos") - start + 1).cast("int").alias("version_no"),
+        (F.col("__no") + F.coalesce("__before", F.lit(0))).cast("int").alias("version_no"),
         F.col("__from").alias("valid_from"),
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),

@@ -51,6 +51,10 @@ SKIP_ROW = "skip_row"
 MODES = (REJECT_DATASET, REPORT_ONLY, SKIP_ROW)
 
 
+class UnsafeTimeZone(ValueError):
+    """The session's time zone would shift some delivered timestamps."""
+
+
 class UnroutableTable(ValueError):
     """A delivered table name matches no entity route."""
 
@@ -240,7 +244,14 @@ class DeliveryJob:
 
     # -- steps -----------------------------------------------------------------------
     def route_and_type(self) -> None:
-        """Route every name and type every table; no write happens before this."""
+        """Route every name and type every table; no write happens before this.
+
+        The session's time zone must have no clock changes: delivered
+        timestamps carry no zone, and an hour that a zone skips would be shifted.
+        """
+        zone = self.spark.conf.get("spark.sql.session.timeZone")
+        if not self.spark.sparkContext._jvm.java.time.ZoneId.of(zone).getRules().isFixedOffset():
+            raise UnsafeTimeZone(f"the session's time zone {zone} has clock changes; set spark.sql.session.timeZone to UTC")
         unroutable = [n for n in self.tables if catalog.route_name(n) is None]
         if unroutable:
             raise UnroutableTable(f"no entity accepts the table names {unroutable}")

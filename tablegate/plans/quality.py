@@ -99,8 +99,9 @@ def distinct_failures(violations: DataFrame) -> DataFrame:
 
 
 def _failing(df: DataFrame, canonical: str, codes: CodeContext | None) -> tuple[DataFrame, Column]:
+    """The rows to count and whether each fails; all do when a rule can't run on the table."""
     plan = _plan(df, canonical, codes)
-    return plan.prepared, any_bad(plan)
+    return plan.prepared, F.lit(True) if plan.unusable else any_bad(plan)
 
 
 def scorecard_by_oe(typed: Mapping[str, DataFrame], codes: CodeContext | None) -> DataFrame:

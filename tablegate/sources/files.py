@@ -72,8 +72,10 @@ def load_json(spark, path, options=None, **kw) -> DataFrame:
     return load_table(spark, path, "json", {**JSON_OPTIONS, **(options or {})}, **kw)
 
 
-def load_csv(spark, path, options=None, **kw) -> DataFrame:
-    return load_table(spark, path, "csv", {**CSV_OPTIONS, **(options or {})}, **kw)
+def load_csv(spark, path, options=None, *, one_line_rows: bool = False, **kw) -> DataFrame:
+    """Read CSV. Set ``one_line_rows`` if no value holds a line break: large files are then read in parts."""
+    lines = {"multiLine": "false"} if one_line_rows else {}
+    return load_table(spark, path, "csv", {**CSV_OPTIONS, **lines, **(options or {})}, **kw)
 
 
 def fs_path(spark: SparkSession, path: str):

@@ -217,3 +217,38 @@ def test_distinct_rows_stream_on_rocksdb_state_survives_restarts(spark, root, da
     assert out.count() == out.distinct().count() == src.distinct().count()
     state_files = [f for _, _, names in os.walk(dedup.checkpoint + "/state") for f in names]
     assert any(f.endswith(".zip") for f in state_files)
+
+
+def test_rerun_after_a_stop_while_publishing_writes_only_what_is_incomplete(spark, root):
+    make_job(spark, root, {"H_CLAIM": good_hub(spark)}).run()
+    done, stopped = (delivery.publication_path(root + "lake/", z, "de", "claims_hub", "20250115093000", "H_CLAIM") for z in delivery.ZONES)
+    os.remove(stopped + "_SUCCESS")
+    before = [set(os.listdir(p)) for p in (done, stopped)]
+    outcome = make_job(spark, root, {"H_CLAIM": good_hub(spark)}, publish_mode=files.OVERWRITE_IF_INCOMPLETE).run()
+    assert outcome.status == "succeeded"
+    assert set(os.listdir(done)) == before[0]
+    assert files.target_state(spark, stopped) == "complete" and not any(f.endswith(".parquet") for f in before[1] & set(os.listdir(stopped)))
+    assert spark.read.parquet(stopped).count() == 2
+
+
+def test_session_zone_with_clock_changes_is_refused_before_any_write(spark, root):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        with pytest.raises(delivery.UnsafeTimeZone):
+            make_job(spark, root, {"H_CLAIM": good_hub(spark)}).run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert os.listdir(root) == []
+
+
+def test_large_csv_splits_when_rows_are_single_lines(spark, root):
+    spark.range(50_000).select(F.concat(F.lit("key-"), "id").alias("bk")).coalesce(1).write.option("header", True).csv(root + "csv")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100000")
+    try:
+        parts = [files.load_csv(spark, root + "csv", one_line_rows=one) for one in (False, True)]
+        assert parts[0].rdd.getNumPartitions() == 1 < parts[1].rdd.getNumPartitions()
+        assert parts[1].distinct().count() == 50_000
+    finally:
+        spark.conf.set(key, before)

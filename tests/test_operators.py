@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tablegate.operators import graph, integrity, profiling, versions
-from tablegate.operators.ranks import exact_medians
+from tablegate.operators.ranks import exact_medians, placed_values
 
 
 def test_exact_medians_with_a_hot_group(spark):
@@ -127,16 +127,23 @@ def test_validity_intervals_split_a_hot_key_across_partitions(spark):
     got = sorted(tuple(r) for r in versions.validity_intervals(df, partitions=8).collect())
     assert got == want
     assert sum(1 for r in got if r[0] == "HOT" and r[4]) == 1
-    # Small Arrow batches make runs and successors cross batch boundaries too.
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    for size in (1, 2, 7):
-        spark.conf.set(key, str(size))
-        try:
-            got = sorted(tuple(r) for r in versions.validity_intervals(df, partitions=8).collect())
-        finally:
-            spark.conf.set(key, before)
-        assert got == want, size
+
+
+def test_validity_intervals_of_dates_far_away(spark):
+    days = [dt.datetime(1600, 1, 1), dt.datetime(2300, 1, 1), dt.datetime(9999, 12, 31)]
+    df = spark.createDataFrame([("K", d, None) for d in days], "bk string, biz_eff_from_ts timestamp, cim_load_from_ts timestamp")
+    found = versions.validity_intervals(df)
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.orderBy("version_no").collect()] == [
+        ("K", 1, days[0], days[1], False), ("K", 2, days[1], days[2], False), ("K", 3, days[2], None, True)
+    ]
+
+
+def test_an_amount_that_most_rows_share_is_one_row_of_the_median(spark):
+    df = spark.range(10_000).select(F.lit("g").alias("g"), F.when(F.col("id") % 10 < 6, 5.0).otherwise(F.col("id") * 1.0).alias("v"))
+    sizes = [r["count"] for r in placed_values(df, ["g"], "v", partitions=8).groupBy("__pid").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2000
+    assert exact_medians(df, ["g"], "v", partitions=8).first()["median"] == 5.0
 
 
 def test_latest_version_with_hot_key(spark):

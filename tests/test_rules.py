@@ -23,7 +23,7 @@ def check(spark, data, schema, rules, identifier="bk", codes=None):
     return rows(run_checks(spark.createDataFrame(data, schema), rules, identifier, codes))
 
 
-# --- suites on the reference's example rows -------------------------------------------------
+# --- suites on example rows -------------------------------------------------
 
 LOSS_EVENT_SCHEMA = (
     "bk string, cim_load_from_ts string, biz_eff_from_ts string, cim_last_modification_ts string, "
@@ -103,27 +103,26 @@ def test_policy_identifier_required(spark, identifier, expected):
 
 
 def test_claim_part_row_with_known_codes_passes(spark):
-    amounts = ", ".join(f"{c} decimal(18,2)" for c in (
-        "settlement_amount indemnity_amount paid_alae_amount recovery_amount salvage_amount paid_repair "
-        "paid_total_loss paid_cash_settl paid_other paid_legal reserves outstanding_recovery paid_labor "
-        "paid_spare_parts paid_paint paid_subrogation paid_medical_expenses received_subrogation paid_hire "
-        "paid_subrogation_ICA received_subrogation_ICA").split())
-    schema = (
-        "bk string, cim_load_from_ts timestamp, biz_eff_from_ts timestamp, cim_last_modification_ts timestamp, "
-        "cim_invalid_ts timestamp, cim_src_sys_id int, cim_oe_id int, claim_part_identifier string, "
-        "total_loss_flag string, lc_settlement_type_cd string, lc_loss_type_cd string, lc_business_area_cd string, "
-        "lc_line_of_business_cd string, lc_product_line_cd string, lc_customer_segment_cd string, "
-        f"lc_damage_specification_cd string, lc_claim_assessment_method_cd string, lc_currency_cd string, {amounts}, "
-        "claim_incident_flag string"
+    """A made-up glass damage; every code is on the list of its entity."""
+    listed = {
+        "loss_type": "GLASS", "settlement_type": "REPAIR", "line_of_business": "MOTOR",
+        "business_area": "RETAIL", "product_line": "CAR", "customer_segment": "PRIVATE",
+    }
+    part = spark.range(1).select(
+        F.lit("part-1").alias("bk"),
+        F.lit("part-1").alias("claim_part_identifier"),
+        F.lit(7).alias("cim_oe_id"),
+        F.lit(3).alias("cim_src_sys_id"),
+        *[F.lit(TSV).alias(c) for c in ("biz_eff_from_ts", "cim_load_from_ts")],
+        *[F.lit(None).cast("timestamp").alias(c) for c in ("cim_invalid_ts", "cim_last_modification_ts")],
+        *[F.lit(code).alias(f"lc_{domain}_cd") for domain, code in listed.items()],
+        *[F.lit("any").alias(f"lc_{domain}_cd") for domain in ("damage_specification", "claim_assessment_method")],
+        F.lit("EUR").alias("lc_currency_cd"),
+        *[F.lit(None).cast("string").alias(c) for c in ("total_loss_flag", "claim_incident_flag")],
+        *[F.lit(12.5).cast("decimal(18,2)").alias(c) for c in ("indemnity_amount", "paid_alae_amount", "recovery_amount", "reserves", "salvage_amount", "settlement_amount")],
     )
-    from decimal import Decimal
-
-    row = ("123", TSV, TSV, None, None, 1, 1, "a claim identifier", None, "CAS", "MAD", "PC", "MOT", "MOD", "RET",
-           "damage", None, "EUR") + (Decimal("0.10"),) * 5 + (None,) * 16 + (None,)
-    codes = ref_codes(spark, [(d, c, "1") for d, c in [
-        ("settlement_type", "CAS"), ("loss_type", "MAD"), ("business_area", "PC"),
-        ("line_of_business", "MOT"), ("product_line", "MOD"), ("customer_segment", "RET")]])
-    assert check(spark, [row], schema, catalog.SUITES["claim_part_sat"], codes=codes) == []
+    codes = ref_codes(spark, [(domain, code, "7") for domain, code in listed.items()])
+    assert rows(run_checks(part, catalog.SUITES["claim_part_sat"], "bk", codes)) == []
 
 
 def test_claim_status_literal_list_keeps_caller_order(spark):
