@@ -16,8 +16,10 @@ every member that sizes and one-bit samples leave open. Members within the
 radius form one group with it and need no comparison among
 themselves. Regions that still hold several groups take a new pivot from a random group, for
 ``PIVOTS`` rounds. In what is left then, members of different groups are compared directly
-where the triangle inequality over their distances to the first pivot leaves a
-link open.
+where the triangle inequality over their distances to the first pivot and the
+parities of their shingles leave a link open. Parities never rule out a link:
+each of ``PARITIES`` bits tells whether an odd number of shingles falls on it, so
+two texts differ in at least as many shingles as bits.
 
 Documents with equal shingle sets are one node, however many there are.
 """
@@ -42,6 +44,7 @@ PIVOTS = 4
 #: Of 128 one-bit samples, so many may differ; pairs at the threshold stay below but for one in 10^8.
 DIFFERING_BITS = 38
 RADIUS = 1 - PERCENT / 100
+PARITIES = 1024
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 _random = np.random.default_rng(20)
@@ -99,20 +102,27 @@ def _regions(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return region.astype(np.int64), np.packbits(low[:128, 0] & 1).view(np.int64)
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITIES`` bits, whether an odd number of shingles falls on it."""
+    odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % PARITIES, minlength=PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for texts in slices(batch["text"]):
-            sizes, digests, regions, bits = [], [], [], []
+            sizes, digests, regions, bits, parities = [], [], [], [], []
             for s in shingle_sets(texts):
                 sizes.append(len(s))
                 digests.append(int(_mixed(s).sum(dtype=np.uint64).astype(np.int64)))
                 region, sample = _regions(s) if len(s) else (np.empty(0, np.int64), np.zeros(2, np.int64))
                 regions.append(region)
                 bits.append(sample)
-            columns = [batch["doc_id"].slice(done, len(texts)), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in (regions, bits))]
+                parities.append(_parities(s))
+            columns = [batch["doc_id"].slice(done, len(texts)), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in (regions, bits, parities))]
             done += len(texts)
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "regions", "bits"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "regions", "bits", "parities"])
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -139,6 +149,12 @@ def _may_link(a: str, b: str) -> Column:
     return similar_size & (F.col(f"{a}.group") != F.col(f"{b}.group")) & (differing <= DIFFERING_BITS)
 
 
+def _may_differ_little(a: str, b: str) -> Column:
+    """Whether the parities of two members (structs) leave a link open; false only where there is none."""
+    differing = sum(F.bit_count(F.col(f"{a}.parities")[k].bitwiseXOR(F.col(f"{b}.parities")[k])) for k in range(PARITIES // 64))
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
 def _pivot(turn: int) -> Column:
     """The member that a region is measured from in this turn: its most central one, later that of a random group."""
     group = F.lit(0) if turn == 0 else F.xxhash64("m.group", F.lit(turn))
@@ -168,10 +184,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     gives an empty result.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    profiles = texts.mapInArrow(_profiles, "doc_id long, n_shingles long, digest long, regions array<long>, bits array<long>").checkpoint()
+    profiles = texts.mapInArrow(_profiles, "doc_id long, n_shingles long, digest long, regions array<long>, bits array<long>, parities array<long>").checkpoint()
     key = ["digest", "n_shingles"]
     sets = profiles.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy(*key)
-    sets = sets.agg(F.min("doc_id").alias("node"), F.min_by(F.struct("regions", "bits"), "doc_id").alias("s")).checkpoint()
+    sets = sets.agg(F.min("doc_id").alias("node"), F.min_by(F.struct("regions", "bits", "parities"), "doc_id").alias("s")).checkpoint()
 
     own = F.struct("node", F.col("n_shingles").alias("size"), "s.bits", F.col("node").alias("group")).alias("m")
     members = sets.select(F.explode("s.regions").alias("region"), own)
@@ -197,9 +213,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # What the triangle inequality over the first pivot leaves open is compared directly.
     still = members.groupBy("region").agg(_pivot(0)["node"].alias("b"), F.min("m.group").alias("x"), F.max("m.group").alias("y")).where("x != y").select("region", "b")
     rest = members.join(still, "region").withColumn("a", F.col("m.node")).join(nearness.select("a", "b", "distance"), ["a", "b"], "left")
-    rest = rest.select("region", "m", "distance")
+    rest = rest.join(sets.select(F.col("node").alias("a"), "s.parities"), "a")
+    rest = rest.select("region", F.col("m").withField("parities", F.col("parities")).alias("m"), "distance")
     window = F.coalesce(F.abs(F.col("d") - F.col("e")) <= RADIUS + 1e-9, F.lit(True))
-    open_pairs = rest.toDF("region", "m", "d").join(rest.toDF("region", "o", "e"), "region").where((F.col("m.node") < F.col("o.node")) & window & _may_link("m", "o"))
+    open_pairs = rest.toDF("region", "m", "d").join(rest.toDF("region", "o", "e"), "region").where((F.col("m.node") < F.col("o.node")) & window & _may_link("m", "o") & _may_differ_little("m", "o"))
     open_pairs = open_pairs.select(F.col("m.node").alias("a"), F.col("o.node").alias("b"))
     more = _measured(open_pairs, texts)
 
