@@ -40,7 +40,7 @@ SHINGLE = 5
 PERCENT = 80
 BANDS, ROWS = 40, 4
 #: Rounds in which each open region takes a new pivot.
-PIVOTS = 4
+PIVOTS = 2
 #: Of 128 one-bit samples, so many may differ; pairs at the threshold stay below but for one in 10^8.
 DIFFERING_BITS = 38
 RADIUS = 1 - PERCENT / 100
