@@ -50,6 +50,15 @@ def test_shingle_groups_equal_all_pairs(spark):
     assert [r["component_id"] for r in found.orderBy("doc_id").collect()] == component
 
 
+def test_parities_never_overstate_a_difference():
+    chance = np.random.default_rng(6)
+    for size in (0, 1, 50, 5000):
+        a = np.unique(chance.integers(0, 1 << 63, size, np.uint64))
+        b = np.unique(np.concatenate([a[size // 10 :], chance.integers(0, 1 << 63, size // 10, np.uint64)]))
+        bits = np.bitwise_count(shingle_join._parities(a) ^ shingle_join._parities(b)).sum()
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_near_vectors_link_and_odd_ones_do_not(spark):
     ensure_checkpoint_dir(spark)
     x = np.random.default_rng(2).normal(size=(60, 16))
