@@ -221,12 +221,10 @@ class CodeContext:
             ).drop(f"{hit}_oe", f"{hit}_code")
             tname = self._text_name(rule.domain)
             if tname not in df.columns:
-                # One row per OE of the domain: a small table, broadcast after a count check.
+                # One row per OE of the domain; Spark plans the join by its size.
                 side_t = texts.where(F.col("domain") == rule.domain).select(
                     F.col("oe").alias(f"{tname}_oe"), F.col("codes_text").alias(tname)
                 )
-                if side_t.count() <= self.inline_limit:
-                    side_t = F.broadcast(side_t)
                 df = df.join(side_t, oe == F.col(f"{tname}_oe"), "left").drop(f"{tname}_oe")
         return df
 
