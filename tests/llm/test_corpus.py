@@ -72,3 +72,14 @@ def test_near_vectors_link_and_odd_ones_do_not(spark):
     assert (found[1]["n_links"], found[2]["n_links"], found[60]["n_links"]) == (2, 1, 0)
     answers = neighbour_graph.nearest(table, lambda v: v == 1, k=2, steps=2).orderBy("rank").collect()
     assert [r["vec_id"] for r in answers] == [64, 31]
+
+
+def test_no_pair_just_above_the_threshold_is_missed(spark):
+    ensure_checkpoint_dir(spark)
+    x, away = np.random.default_rng(8).normal(size=(2, 10_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    y = 0.9801 * x + np.sqrt(1 - 0.9801**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    vectors = pa.array(np.concatenate([x, y]).astype(np.float32).tolist(), pa.list_(pa.float32()))
+    nodes = spark.createDataFrame(pa.table({"node": np.arange(20_000), "label": np.ones(20_000, np.int32), "embedding": vectors}))
+    assert cap_filters.near_pairs(nodes, 0.98).where("b = a + 10000").count() == 10_000
