@@ -13,8 +13,9 @@ neither grows with the length of the text by itself. A logistic curve
 turns both into a probability; it is fitted on labelled documents that the
 counts have not seen.
 
-Counting is a distributed job over all labelled texts. What the executors
-receive is a table of ``2 ** SLOT_BITS`` weights, however large the corpus.
+Counting is a distributed job over all labelled texts. The executors receive
+the evidence of every distinct sequence under its 64-bit hash, 12 bytes each, so
+what they know grows with the spellings that the corpus holds.
 """
 
 from __future__ import annotations
@@ -33,8 +34,7 @@ from tablegate.llm.words import CutTexts, cut, slices
 
 ORDER = 5
 DISCOUNT = 0.9
-SLOT_BITS = 22
-GRAMS = "gram string, slot int, context_slot int, toxic long, ordinary long"
+GRAMS = "gram string, code long, context_code long, toxic long, ordinary long"
 #: Width of the cells in which document features are counted for the curve.
 STEPS = (0.5, 0.05)
 
@@ -70,10 +70,6 @@ def _mixed(hashed: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return hashed ^ (hashed >> np.uint64(29))
 
 
-def _slot(hashed: np.ndarray) -> np.ndarray:
-    return ((hashed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-
-
 def _words(texts: pa.Array) -> CutTexts:
     return cut(pc.replace_substring(pc.utf8_lower(texts), "\n", " "))
 
@@ -88,8 +84,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, first, same = np.unique(s.gram, return_index=True, return_inverse=True)
         counts = [np.bincount(same, n[s.word]).astype(np.int64) for n in of_word]
         grams = [s.text[a:b] for a, b in zip(s.start[first].tolist(), s.end[first].tolist(), strict=True)]
-        columns = [grams, _slot(s.gram[first]), _slot(s.context[first]), *counts]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "slot", "context_slot", "toxic", "ordinary"])
+        columns = [grams, s.gram[first].view(np.int64), s.context[first].view(np.int64), *counts]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "code", "context_code", "toxic", "ordinary"])
 
 
 def kneser_ney(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +93,7 @@ def kneser_ney(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
     context = F.expr("left(gram, length(gram) - 1)")
     grams = grams.withColumns({"context": context, "shorter": F.expr("substring(gram, 2)")})
     grams = grams.withColumn("short_context", F.expr("left(shorter, length(shorter) - 1)"))
-    contexts = grams.groupBy("context", "context_slot").agg(
+    contexts = grams.groupBy("context", "context_code").agg(
         *(F.sum(c).alias(f"all_{c}") for c in ("toxic", "ordinary")),
         *(F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in ("toxic", "ordinary")),
     )
@@ -106,35 +102,46 @@ def kneser_ney(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
     completed = grams.groupBy("shorter", "short_context").agg(F.count(F.lit(1)).alias("n"))
     total = completed.groupBy("short_context").agg(F.sum("n").alias("of"))
     shared = completed.join(total, "short_context").select("shorter", (F.col("n") / F.col("of")).alias("shared"))
-    known = grams.join(contexts.drop("context_slot"), "context").join(shared, "shorter")
+    known = grams.join(contexts.drop("context_code"), "context").join(shared, "shorter")
 
     def likelihood(c: str) -> Column:
         own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.greatest(f"all_{c}", F.lit(1))
         return own + F.col(f"left_{c}") * F.col("shared")
 
-    seen = known.select("slot", (F.col("toxic") + F.col("ordinary")).alias("n"), F.ln(likelihood("toxic") / likelihood("ordinary")).alias("evidence"))
-    new = contexts.select(
-        F.col("context_slot").alias("slot"),
-        (F.col("all_toxic") + F.col("all_ordinary")).alias("n"),
-        F.ln(F.col("left_toxic") / F.col("left_ordinary")).alias("evidence"),
-    )
+    seen = known.select("code", F.ln(likelihood("toxic") / likelihood("ordinary")).alias("evidence"))
+    new = contexts.select(F.col("context_code").alias("code"), F.ln(F.col("left_toxic") / F.col("left_ordinary")).alias("evidence"))
     return seen, new
 
 
-def _weights(evidence: DataFrame) -> np.ndarray:
-    """Evidence by slot; the most frequent sequence speaks for a slot, NaN marks empty ones."""
-    best = evidence.groupBy("slot").agg(F.max_by("evidence", F.struct("n", "evidence")).alias("evidence")).toArrow()
-    out = np.full(1 << SLOT_BITS, np.nan, np.float32)
-    out[best["slot"].to_numpy()] = best["evidence"].to_numpy()
-    return out
+class Evidence(NamedTuple):
+    """Evidence by the hash of a sequence, in the order of the hashes."""
+
+    codes: np.ndarray
+    values: np.ndarray
+
+    def of(self, hashed: np.ndarray) -> np.ndarray:
+        """Evidence of each hash, NaN for those never counted."""
+        if not len(self.codes):
+            return np.full(len(hashed), np.nan, np.float32)
+        codes = hashed.view(np.int64)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, self.values[at], np.float32(np.nan))
+
+
+def _gathered(evidence: DataFrame) -> Evidence:
+    found = evidence.select("code", F.col("evidence").cast("float")).toArrow()
+    codes = found["code"].to_numpy()
+    order = np.argsort(codes)
+    return Evidence(codes[order], found["evidence"].to_numpy()[order])
 
 
-def _text_evidence(texts: pa.Array, seen: np.ndarray, new: np.ndarray) -> list[np.ndarray]:
+def _text_evidence(texts: pa.Array, seen: Evidence, new: Evidence) -> list[np.ndarray]:
     """Strongest word of each text and mean over its words."""
     words = _words(texts)
     s = spelling(words.distinct)
-    evidence = seen[_slot(s.gram)]
-    evidence = np.where(np.isnan(evidence), np.nan_to_num(new[_slot(s.context)]), evidence)
+    evidence = seen.of(s.gram)
+    unseen = np.isnan(evidence)
+    evidence[unseen] = np.nan_to_num(new.of(s.context[unseen]))
     of_word = np.bincount(s.word, evidence, len(words.distinct))[words.index]
     starts = words.borders[:-1]
     return [np.maximum.reduceat(of_word, starts), np.add.reduceat(of_word, starts) / np.diff(words.borders)]
@@ -155,10 +162,10 @@ class ToxicityModel:
         counted = known.where(fold(F.col("doc_id"), folds) != curve_fold)
         # Labels grow with the corpus, so they are not broadcast at any size.
         texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(counted.hint("merge"), "doc_id").select("text", "label")
-        grams = texts.mapInArrow(_count_grams, GRAMS).groupBy("gram", "slot", "context_slot")
+        grams = texts.mapInArrow(_count_grams, GRAMS).groupBy("gram", "code", "context_code")
         grams = grams.agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).checkpoint()
         seen, new = kneser_ney(grams)
-        self.weights = self.spark.sparkContext.broadcast((_weights(seen), _weights(new)))
+        self.weights = self.spark.sparkContext.broadcast((_gathered(seen), _gathered(new)))
         self._fit_curve(docs, known.where(fold(F.col("doc_id"), folds) == curve_fold))
 
     def evidence(self, text: Column) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tablegate.llm import cap_filters, mixing, neighbour_graph, ring, shingle_join
+from tablegate.llm import cap_filters, mixing, neighbour_graph, ring, shingle_join, toxicity
 from tablegate.plans.workspace import ensure_checkpoint_dir
 
 
@@ -83,3 +83,15 @@ def test_no_pair_just_above_the_threshold_is_missed(spark):
     vectors = pa.array(np.concatenate([x, y]).astype(np.float32).tolist(), pa.list_(pa.float32()))
     nodes = spark.createDataFrame(pa.table({"node": np.arange(20_000), "label": np.ones(20_000, np.int32), "embedding": vectors}))
     assert cap_filters.near_pairs(nodes, 0.98).where("b = a + 10000").count() == 10_000
+
+
+def test_unseen_spellings_never_borrow_evidence(spark):
+    ensure_checkpoint_dir(spark)
+    # Random letters made up for the test; the labels mean nothing.
+    chance = random.Random(9)
+    texts = [" ".join("".join(chance.choices("abcdefghijklm", k=8)) for _ in range(400)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    model = toxicity.ToxicityModel(docs, labels, folds=4, held_out=2)
+    unseen = spark.createDataFrame([("".join(chance.choices("nopqrstuvwxyz", k=8)),) for _ in range(2000)], "text string")
+    assert unseen.select(model.evidence(F.col("text")).alias("e")).distinct().count() == 1
