@@ -1,110 +1,114 @@
-"""Approximate nearest neighbours: NN-descent and greedy graph search.
+"""Nearest neighbours by exact comparison of every query with every vector.
 
-Every distinct vector is a node with its ``DEGREE`` nearest known nodes. The
-first neighbours come from blocks of nodes that are closest to the same random
-direction. Then each round joins neighbours of neighbours: around each
-node meet the nodes it points to and the closest that point to it, and every
-two of them learn of each other. Only the best are kept.
+Queries are taken in parts of bounded size. Each part goes to all executors,
+which hold it against their vectors a tile at a time, as products of matrices,
+and keep the nearest of each query. The nearest of all tasks then meet in one
+window for each query. No neighbour is missed, however large the table grows.
 
-A query starts at its own node and moves greedily: it looks at the neighbours
-of the ``BEAM`` best nodes found so far that it has not looked at yet.
-
-Nodes meet in groups of 2 * DEGREE at most, so no task holds a hub's
-neighbours. Copies of a vector share a node, however many there are.
+The work is the number of queries times the number of vectors. Copies of a
+vector are compared once, however many there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.llm.vectors import cosine, distinct_vectors, matrix, usable
 
-DEGREE = 28
-BEAM = 96
-BLOCK = 512
-#: Nodes that a node hears of in each group that it joins.
-HEARD = 12
-LINKS = "array<struct<node: long, other: long, score: float>>"
-
-
-def _best(edges: DataFrame, of: str, degree: int) -> DataFrame:
-    order = Window.partitionBy(of).orderBy(F.desc("score"), "node", "other")
-    return edges.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= degree).drop("_rank")
-
-
-def _introduced(groups: DataFrame, most: int) -> DataFrame:
-    """Edges from each member of a group to its ``most`` nearest other members; groups hold (ids, vectors)."""
-
-    @F.arrow_udf(LINKS)
-    def introduce(ids: pa.Array, vectors: pa.Array) -> pa.Array:
-        columns: list[list[np.ndarray]] = [[], [], []]
-        ends = [0]
-        for some, held in zip(ids, vectors, strict=True):
-            node = some.values.to_numpy()
-            x = np.frombuffer(b"".join(held.values.to_pylist()), np.float16).reshape(len(node), -1).astype(np.float32)
-            near = x @ x.T
-            np.fill_diagonal(near, -2)
-            k = min(most, len(node) - 1)
-            to = np.argpartition(-near, k - 1, axis=1)[:, :k] if k > 0 else np.empty((len(node), 0), int)
-            for c, v in zip(columns, (np.repeat(node, to.shape[1]), node[to].ravel(), np.take_along_axis(near, to, 1).ravel()), strict=True):
-                c.append(v)
-            ends.append(ends[-1] + to.size)
-        kinds = (pa.int64(), pa.int64(), pa.float32())
-        flat = [pa.array(np.concatenate(c) if c else [], t) for c, t in zip(columns, kinds, strict=True)]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(flat, ["node", "other", "score"]))
-
-    return groups.select(F.inline(introduce("ids", "vectors")))
-
-
-def _merged(edges: DataFrame) -> DataFrame:
-    """The best distinct edges of each node."""
-    return _best(edges.groupBy("node", "other").agg(F.max("score").alias("score")), "node", DEGREE)
-
-
-def _cells(packed: Column, dimensions: int, cells: int, passes: int) -> Column:
-    """For each pass the random direction, out of ``cells``, that a packed vector is closest to."""
-
-    @F.arrow_udf("array<int>")
-    def closest(rows: pa.Array) -> pa.Array:
-        x = np.frombuffer(b"".join(rows.to_pylist()), np.float16).reshape(len(rows), dimensions).astype(np.float32)
-        random = np.random.default_rng(0)
-        found = [(x @ random.normal(size=(dimensions, cells)).astype(np.float32)).argmax(axis=1) for _ in range(passes)]
-        return pa.array(list(np.column_stack(found).astype(np.int32)), pa.list_(pa.int32()))
-
-    return closest(packed)
-
-
-def _first_edges(nodes: DataFrame, dimensions: int, passes: int) -> DataFrame:
-    """Neighbours within blocks of nodes that are closest to the same random direction."""
-    cells = max(1, nodes.count() // BLOCK)
-    at = nodes.select("node", "packed", F.posexplode(_cells(F.col("packed"), dimensions, cells, passes)).alias("pass", "cell"))
-    # A crowded cell is dealt out at random to blocks of bounded size.
-    order = Window.partitionBy("pass", "cell").orderBy(F.xxhash64("node"))
-    blocks = at.withColumn("part", F.floor((F.row_number().over(order) - 1) / (2 * BLOCK)))
-    return _merged(_introduced(blocks.groupBy("pass", "cell", "part").agg(*_members("node")), HEARD))
-
-
-def _members(node: str) -> list:
-    held = F.collect_list(F.struct(F.col(node).alias("node"), "packed"))
-    return [F.transform(held, lambda m: m["node"]).alias("ids"), F.transform(held, lambda m: m["packed"]).alias("vectors")]
-
-
-def build_graph(nodes: DataFrame, dimensions: int, passes: int = 12, rounds: int = 4) -> DataFrame:
-    """Edges (node, other, score) of the neighbour graph over ``nodes`` (node, packed)."""
-    edges = _first_edges(nodes, dimensions, passes).checkpoint()
-    for _ in range(rounds):
-        back = _best(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "score"), "node", DEGREE)
-        around = edges.union(back).select(F.col("node").alias("centre"), F.col("other").alias("node")).distinct()
-        groups = around.join(nodes, "node").groupBy("centre").agg(*_members("node"))
-        edges = _merged(edges.union(_introduced(groups, HEARD))).checkpoint()
-    return edges
-
-
-def nearest(vectors: DataFrame, is_query, k: int = 5, steps: int = 3) -> DataFrame:
-    """(query_id, rank, vec_id, score): the ``k`` nearest other rows found for each row where ``is_query`` holds.
+#: Components of the queries that are sent to the executors at a time.
+PART = 4_000_000
+TILE = 2048
+#: Scores closer than this are ties, which go to the smaller node.
+TIE = 1e-12
+#: Vectors for each task, fewer if that would leave cores idle.
+TASK = 100_000
+
+
+def _unit(vectors: pa.Array) -> np.ndarray:
+    x = matrix(vectors)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _by_length(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, nodes, unit vectors) for each length of the vectors in ``rows`` (node, embedding)."""
+    lengths = rows["embedding"].value_lengths().to_numpy(zero_copy_only=False)
+    for n in np.unique(lengths).tolist():
+        some = rows.take(pa.array(np.flatnonzero(lengths == n)))
+        yield n, some["node"].to_numpy(), _unit(some["embedding"])
+
+
+class Nearest:
+    """The ``most`` nearest nodes seen so far of each query; queries are unit vectors of one length."""
+
+    def __init__(self, queries: np.ndarray, most: int):
+        self.queries, self.most = queries, most
+        self.score = np.full((len(queries), most), -np.inf)
+        self.node = np.full((len(queries), most), -1, np.int64)
+
+    def see(self, nodes: np.ndarray, vectors: np.ndarray) -> None:
+        for first in range(0, len(self.queries), TILE):
+            here = slice(first, first + TILE)
+            scores = self.queries[here] @ vectors.T
+            least = self.score[here, -1]
+            if len(nodes) > self.most:
+                # Only the best of this tile can be among the best of all.
+                new = np.isinf(least)
+                if new.any():
+                    least = least.copy()
+                    least[new] = np.partition(scores[new], len(nodes) - self.most, axis=1)[:, len(nodes) - self.most]
+            query, at = np.nonzero(scores >= least[:, None] - TIE)
+            if len(query):
+                self._keep(first + query, nodes[at], scores[query, at])
+
+    def _keep(self, query: np.ndarray, node: np.ndarray, score: np.ndarray) -> None:
+        changed = np.unique(query)
+        query = np.concatenate([query, np.repeat(changed, self.most)])
+        node = np.concatenate([node, self.node[changed].ravel()])
+        score = np.concatenate([score, self.score[changed].ravel()])
+        order = np.lexsort((node, -np.round(score / TIE), query))
+        query, node, score = query[order], node[order], score[order]
+        starts = np.searchsorted(query, changed)
+        best = starts[:, None] + np.arange(self.most)
+        self.node[changed], self.score[changed] = node[best], score[best]
+
+
+def _nearest_nodes(nodes: DataFrame, asked: DataFrame, most: int) -> DataFrame:
+    """(query, node): the ``most`` nearest of all ``nodes`` (node, embedding) for each of ``asked``, itself included."""
+    context = nodes.sparkSession.sparkContext
+    components = asked.agg(F.sum(F.size("embedding"))).first()[0] or 0
+    parts = components // PART + 1
+    spread = nodes.repartition(max(context.defaultParallelism, nodes.count() // TASK))
+    found = None
+    for part in range(parts):
+        some = asked.where(F.pmod(F.xxhash64("node"), F.lit(parts)) == part).toArrow().combine_chunks()
+        queries = context.broadcast({n: (ids, x) for batch in some.to_batches() for n, ids, x in _by_length(batch)})
+
+        def search(batches: Iterator[pa.RecordBatch], queries=queries) -> Iterator[pa.RecordBatch]:
+            best = {n: Nearest(x, most) for n, (_, x) in queries.value.items()}
+            for batch in (b.slice(k, TILE) for b in batches for k in range(0, b.num_rows, TILE)):
+                for n, ids, x in _by_length(batch):
+                    if n in best:
+                        best[n].see(ids, x)
+            for n, b in best.items():
+                held = b.score > -np.inf
+                columns = [np.repeat(queries.value[n][0], held.sum(axis=1)), b.node[held], b.score[held]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query", "node", "score"])
+
+        seen = spread.mapInArrow(search, "query long, node long, score double")
+        order = Window.partitionBy("query").orderBy(F.desc(F.round(F.col("score") / TIE)), "node")
+        best = seen.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most).select("query", "node").checkpoint()
+        queries.destroy()
+        found = best if found is None else found.union(best)
+    return found
+
+
+def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
+    """(query_id, rank, vec_id, score): the ``k`` nearest other rows for each row where ``is_query`` holds.
 
     Nearness is the cosine of the original vectors in double precision, ties go
     to the smaller vec_id. Unusable vectors (NULL, zero, NULL or non-finite
@@ -113,42 +117,18 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, steps: int = 3) -> DataFra
     """
     able = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding")
     usual = able.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dimensions = usual["n"] if usual else 1
-    able = able.where(F.size("embedding") == dimensions)
-
-    @F.arrow_udf("binary")
-    def pack(x: pa.Array) -> pa.Array:
-        rows = matrix(x) if len(x) else np.empty((0, 1))
-        unit = (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float16)
-        return pa.array([r.tobytes() for r in unit], pa.binary())
-
-    nodes = distinct_vectors(able, []).withColumn("packed", pack("embedding")).checkpoint()
-    edges = build_graph(nodes.select("node", "packed"), dimensions)
-    ways = edges.select("node", "other").union(edges.select(F.col("other"), F.col("node"))).distinct()
+    able = able.where(F.size("embedding") == (usual["n"] if usual else 1))
 
-    rows = able.join(nodes.select("embedding", "node"), "embedding").select("vec_id", "node").checkpoint()
+    nodes = distinct_vectors(able, []).select("node", "embedding").checkpoint()
+    rows = able.join(nodes, "embedding").select("vec_id", "node").checkpoint()
     queries = rows.where(is_query(F.col("vec_id")))
-    originals = nodes.select("node", "embedding")
-    asked = queries.select(F.col("node").alias("query")).distinct().join(originals.toDF("query", "x"), "query").checkpoint()
-
-    found = asked.select("query", F.col("query").alias("node"), F.lit(2.0).alias("score"), F.lit(False).alias("seen"))
-    for _ in range(steps):
-        order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-        ranked = found.withColumn("_rank", F.row_number().over(order))
-        look = ranked.where((F.col("_rank") <= BEAM + 1) & ~F.col("seen"))
-        new = look.join(ways, "node").select("query", F.col("other").alias("node")).distinct()
-        new = new.join(found.select("query", "node"), ["query", "node"], "left_anti")
-        scored = new.join(originals.toDF("node", "y"), "node").join(asked, "query")
-        scored = scored.select("query", "node", cosine(F.col("x"), F.col("y")).alias("score"), F.lit(False).alias("seen"))
-        known = ranked.select("query", "node", "score", (F.col("seen") | (F.col("_rank") <= BEAM + 1)).alias("seen"))
-        found = known.union(scored).checkpoint()
+    asked = nodes.join(queries.select("node").distinct(), "node").checkpoint()
 
     # The query's own node comes first; its copies are answers too.
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    best = found.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k + 1).select("query", "node")
+    best = _nearest_nodes(nodes, asked, k + 1)
     members = Window.partitionBy("node").orderBy("vec_id")
     first = rows.withColumn("_n", F.row_number().over(members)).where(F.col("_n") <= k + 1).drop("_n")
-    answers = best.join(first, "node").join(originals.toDF("node", "y"), "node").join(asked, "query")
+    answers = best.join(first, "node").join(nodes.toDF("node", "y"), "node").join(asked.toDF("query", "x"), "query")
     answers = answers.select("query", "vec_id", cosine(F.col("x"), F.col("y")).alias("score"))
     own = queries.select(F.col("vec_id").alias("query_id"), F.col("node").alias("query"))
     pairs = own.join(answers, "query").where(F.col("query_id") != F.col("vec_id"))

@@ -70,7 +70,7 @@ def test_near_vectors_link_and_odd_ones_do_not(spark):
     assert len(found) == 65
     assert [found[i]["component_id"] for i in (30, 59, 64, 63, 61)] == [0, 29, 1, 63, 61]
     assert (found[1]["n_links"], found[2]["n_links"], found[60]["n_links"]) == (2, 1, 0)
-    answers = neighbour_graph.nearest(table, lambda v: v == 1, k=2, steps=2).orderBy("rank").collect()
+    answers = neighbour_graph.nearest(table, lambda v: v == 1, k=2).orderBy("rank").collect()
     assert [r["vec_id"] for r in answers] == [64, 31]
 
 
@@ -95,3 +95,14 @@ def test_unseen_spellings_never_borrow_evidence(spark):
     model = toxicity.ToxicityModel(docs, labels, folds=4, held_out=2)
     unseen = spark.createDataFrame([("".join(chance.choices("nopqrstuvwxyz", k=8)),) for _ in range(2000)], "text string")
     assert unseen.select(model.evidence(F.col("text")).alias("e")).distinct().count() == 1
+
+
+def test_nearest_neighbours_equal_brute_force(spark):
+    ensure_checkpoint_dir(spark)
+    x = np.random.default_rng(10).normal(size=(8000, 64)).astype(np.float32)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(8000), "embedding": pa.array(x.tolist(), pa.list_(pa.float32()))}))
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    scores = unit[::10] @ unit.T
+    scores[np.arange(800), np.arange(0, 8000, 10)] = -2
+    found = neighbour_graph.nearest(table, lambda v: v % 10 == 0, k=5).orderBy("query_id", "rank").toArrow()
+    assert np.array_equal(found["vec_id"].to_numpy().reshape(800, 5), np.argsort(-scores, axis=1)[:, :5])
