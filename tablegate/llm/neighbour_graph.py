@@ -112,13 +112,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
 
     Nearness is the cosine of the original vectors in double precision, ties go
     to the smaller vec_id. Unusable vectors (NULL, zero, NULL or non-finite
-    components) neither ask nor answer, nor do vectors shorter or longer than
-    most. Equal vectors are separate answers. Fewer than ``k`` other rows are all returned.
+    components) neither ask nor answer. Vectors are near only to those of their
+    own length. Equal vectors are separate answers. Fewer than ``k`` other rows are all returned.
     """
     able = vectors.where(usable(F.col("embedding"))).select("vec_id", "embedding")
-    usual = able.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    able = able.where(F.size("embedding") == (usual["n"] if usual else 1))
-
     nodes = distinct_vectors(able, []).select("node", "embedding").checkpoint()
     rows = able.join(nodes, "embedding").select("vec_id", "node").checkpoint()
     queries = rows.where(is_query(F.col("vec_id")))

@@ -20,14 +20,17 @@ def usable(vector: Column) -> Column:
 
 
 def cosine(a: Column, b: Column) -> Column:
-    """Cosine of two vectors of equal length, in double precision."""
+    """Cosine of two vectors of equal length, in double precision; rows may differ in length."""
 
     @F.arrow_udf("double")
     def measure(left: pa.Array, right: pa.Array) -> pa.Array:
-        if not len(left):
-            return pa.array([], pa.float64())
-        x, y = matrix(left), matrix(right)
-        return pa.array((x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1)))
+        lengths = left.value_lengths().to_numpy(zero_copy_only=False)
+        out = np.empty(len(left))
+        for n in np.unique(lengths):
+            here = np.flatnonzero(lengths == n)
+            x, y = matrix(left.take(pa.array(here))), matrix(right.take(pa.array(here)))
+            out[here] = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+        return pa.array(out)
 
     return measure(a, b)
 

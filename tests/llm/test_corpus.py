@@ -106,3 +106,14 @@ def test_nearest_neighbours_equal_brute_force(spark):
     scores[np.arange(800), np.arange(0, 8000, 10)] = -2
     found = neighbour_graph.nearest(table, lambda v: v % 10 == 0, k=5).orderBy("query_id", "rank").toArrow()
     assert np.array_equal(found["vec_id"].to_numpy().reshape(800, 5), np.argsort(-scores, axis=1)[:, :5])
+
+
+def test_vectors_of_every_length_find_their_own_kind(spark):
+    ensure_checkpoint_dir(spark)
+    chance = np.random.default_rng(11)
+    rows = [(i, chance.normal(size=3 + i % 3).tolist(), 1) for i in range(70)]
+    rows += [(i + 70, [2.0 * c for c in v], 1) for i, v, _ in rows]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = neighbour_graph.nearest(table, lambda v: v < 70, k=1).collect()
+    assert {r["query_id"]: r["vec_id"] for r in found} == {i: i + 70 for i in range(70)}
+    assert cap_filters.near_duplicates(table).where("vec_id >= 70 AND component_id = vec_id").count() == 0
