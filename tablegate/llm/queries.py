@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm import byte_pairs, cap_filters, mixing, neighbour_graph, passages, piece_counts, ring, shingle_join, token_records, toxicity
+from tablegate.llm import byte_pairs, cap_filters, licences, mixing, neighbour_graph, passages, piece_counts, ring, shingle_join, token_records, toxicity
 from tablegate.llm.labelled import fold
 from tablegate.plans.workspace import ensure_checkpoint_dir, run_folder
 
@@ -107,3 +107,20 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return shingle_join.similar_documents(_table(spark, tables_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names by a phrase or quotes by half of a notice or more."""
+    found = licences.licences(_table(spark, tables_dir, "documents")).select("doc_id", "found.*")
+    labels = F.array_sort(F.array_union("named", "notices.label"))
+    covered = F.coalesce(F.array_max("notices.covered"), F.lit(0.0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_named").alias("n_base"),
+        F.col("first_named").alias("first_word"),
+        F.col("last_named").alias("last_word"),
+        F.array_join("named", ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"),
+        F.when(F.col("n_named") > 0, 1.0).otherwise(covered).alias("score"),
+    )

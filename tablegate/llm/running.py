@@ -1,0 +1,60 @@
+"""Running totals over sorted groups of any size.
+
+A window over a group puts the whole group into one task. Here the rows are
+range-partitioned and sorted by (group, order), so a large group covers
+several partitions. Windows add up inside each partition, and what earlier
+partitions hold of a group comes from a broadcast table with at most two rows
+per partition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tablegate.plans.workspace import ensure_checkpoint_dir
+
+
+def running_totals(
+    rows: DataFrame,
+    group: list[str],
+    order: list[str],
+    sums: dict[str, Column],
+    xors: dict[str, Column] | None = None,
+) -> DataFrame:
+    """``rows`` with running sums and running XORs of whole numbers, each row's own included.
+
+    ``group`` may be empty: then the totals run over all rows. NULLs in it are
+    equal. Rows that tie in ``order`` come in an arbitrary order, which stays
+    the same for all uses of the result.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    added = {**sums, **(xors or {})}
+
+    def total(name: str) -> Column:
+        return F.bit_xor(name) if xors and name in xors else F.sum(name)
+
+    def combined(name: str, a: Column, b: Column) -> Column:
+        return a.bitwiseXOR(b) if xors and name in xors else a + b
+
+    placed = rows.withColumns({n: c.cast("long") for n, c in added.items()})
+    placed = placed.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    # The checkpoint keeps every row's partition and place for all later uses.
+    placed = placed.withColumns({
+        "_group": F.struct(F.lit(0).alias("_"), *group),
+        "_part": F.spark_partition_id(),
+        "_at": F.monotonically_increasing_id(),
+    }).checkpoint()
+
+    # Only the first and the last group of a partition can lie in others as well.
+    borders = placed.groupBy("_part").agg(F.min_by("_group", "_at").alias("a"), F.max_by("_group", "_at").alias("b"))
+    borders = borders.select(F.explode(F.array("a", "b")).alias("_group")).distinct()
+    held = placed.join(F.broadcast(borders), "_group").groupBy("_group", "_part").agg(*[total(n).alias(n) for n in added])
+    earlier = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = held.select("_group", "_part", *[total(n).over(earlier).alias(f"_{n}") for n in added])
+
+    within = Window.partitionBy("_part", "_group").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    own = placed.withColumns({n: total(n).over(within) for n in added})
+    joined = own.join(F.broadcast(carried), ["_part", "_group"], "left")
+    whole = {n: combined(n, F.col(n), F.coalesce(F.col(f"_{n}"), F.lit(0))) for n in added}
+    return joined.withColumns(whole).select(*rows.columns, *added)

@@ -10,6 +10,7 @@ which costs time but never changes a result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import filterfalse
 from typing import NamedTuple
@@ -48,6 +49,22 @@ def slices(texts: pa.Array, most_bytes: int = 4_000_000) -> Iterator[pa.Array]:
         first = end
 
 
+def lower_ascii(text: str) -> str:
+    """``text`` with A-Z in lower case and all other letters as they are."""
+    return text.encode().lower().decode()
+
+
+def pieces(text: str, word: re.Pattern, length: int = 2_000_000) -> Iterator[str]:
+    """``text`` in parts of about ``length`` characters, never cut inside a ``word``."""
+    start = 0
+    while start < len(text):
+        end = start + length
+        going_on = word.match(text, end) if end < len(text) else None
+        end = going_on.end() if going_on else end
+        yield text[start:end]
+        start = end
+
+
 class CutTexts(NamedTuple):
     """Texts cut at spaces: text i has the words ``distinct[index[borders[i]:borders[i + 1]]]``."""
 
