@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.operators import claims, fraud, graph, integrity, profiling
+from tablegate.operators import claims, development, fraud, graph, integrity, profiling, submissions
 from tablegate.operators import rules as R
 from tablegate.operators.codes import CodeContext, load_reference_codes, normalized_codes
 from tablegate.operators.normalize import (
@@ -465,6 +465,43 @@ def head_counts_by_month(spark, tables_dir):
     return claims.fte_monthly(typed(spark, tables_dir, "fte_sat"))
 
 
+def loss_triangle(spark, tables_dir, last_year=2024):
+    """Incurred cost per OE and loss year at each year-end."""
+    return development.loss_triangle(
+        latest_versions(typed(spark, tables_dir, "claims_sat")),
+        raw(spark, tables_dir, "clm_part_lnk"),
+        typed(spark, tables_dir, "clm_part_sat"),
+        last_year,
+    )
+
+
+def duplicate_claim_candidates(spark, tables_dir):
+    """Claims on one policy with nearly the same loss date."""
+    return development.duplicate_claims(
+        latest_versions(typed(spark, tables_dir, "claims_sat")), raw(spark, tables_dir, "policy_lnk")
+    )
+
+
+# --- deliveries over time ---------------------------------------------------------------------
+
+
+def submission_history(spark, tables_dir):
+    """Stored submissions, their logged errors and whether the table passed later."""
+    stored = (raw(spark, tables_dir, n) for n in ("dq_submission_info", "dq_error", "published_folders"))
+    return submissions.submission_history(*stored)
+
+
+def violation_carryover(spark, tables_dir):
+    """What became of each table's violations from one submission to the next."""
+    return submissions.violation_carryover(raw(spark, tables_dir, "dq_submission_info"), raw(spark, tables_dir, "dq_error"))
+
+
+def missing_monthly_deliveries(spark, tables_dir):
+    """Months in which an OE did not deliver an entity table it had delivered before."""
+    manifest = raw(spark, tables_dir, "delivery_files")
+    return submissions.missing_months(catalog.route_entities(delivery.resolve_oe(manifest)))
+
+
 # --- gates and sinks ------------------------------------------------------------------------
 
 

@@ -5,6 +5,7 @@ import pytest
 from compare import diff
 from tablegate.plans import reports as Q
 from tablegate.plans import sql_equivalents as S
+from tablegate.plans import sql_histories as H
 from tablegate.streaming import stream_jobs as SJ
 
 PAIRS = {
@@ -74,6 +75,11 @@ PAIRS = {
     "survey_ratings_by_month": (Q.survey_ratings_by_month, S.SURVEY_RATINGS_BY_MONTH),
     "head_counts_by_month": (Q.head_counts_by_month, S.HEAD_COUNTS_BY_MONTH),
     "publish_checked_delivery": (Q.publish_checked_delivery, S.PUBLISHED_FOLDERS),
+    "loss_triangle": (Q.loss_triangle, H.LOSS_TRIANGLE),
+    "duplicate_claim_candidates": (Q.duplicate_claim_candidates, H.DUPLICATE_CLAIMS),
+    "submission_history": (Q.submission_history, H.SUBMISSION_HISTORY),
+    "violation_carryover": (Q.violation_carryover, H.VIOLATION_CARRYOVER),
+    "missing_monthly_deliveries": (Q.missing_monthly_deliveries, H.MISSING_MONTHS),
     "stream_violations": (SJ.claim_part_violations_stream, S.SUITE_VIOLATIONS["clm_part_sat"]),
     "stream_daily_counts": (SJ.daily_quality_counts_stream, S.DAILY_QUALITY_COUNTS),
     "stream_distinct_rows": (SJ.distinct_claim_parts_stream, S.DISTINCT_CLAIM_PARTS),
