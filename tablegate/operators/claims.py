@@ -65,6 +65,32 @@ def claim_financials(links: DataFrame, current_parts: DataFrame) -> DataFrame:
     )
 
 
+def claims_mart(current_claims: DataFrame, totals: DataFrame, policy_links: DataFrame, current_policies: DataFrame) -> DataFrame:
+    """One wide row per current claim: state, dates, costs, policies and sales channel.
+
+    ``totals`` comes from :func:`claim_financials`. Claims without linked parts
+    have totals of 0, claims without policies count 0. The sales channel is
+    NULL unless all policies that have one agree.
+    """
+    pairs = policy_links.where("bk_claim IS NOT NULL AND bk_policy IS NOT NULL").select("bk_claim", "bk_policy").distinct()
+    channels = current_policies.select(F.col("bk").alias("bk_policy"), F.col("lc_sales_channel_cd").alias("channel"))
+    policies = pairs.join(channels, "bk_policy", "left").groupBy("bk_claim").agg(
+        F.count(F.lit(1)).alias("policies"),
+        F.when(F.min("channel") == F.max("channel"), F.min("channel")).alias("sales_channel"),
+    )
+    wide = current_claims.withColumnRenamed("bk", "bk_claim").join(totals, "bk_claim", "left").join(policies, "bk_claim", "left")
+    return wide.select(
+        F.col("bk_claim").alias("bk"),
+        _oe(),
+        "lc_claim_status_cd",
+        "loss_date",
+        "claim_open_date",
+        "claim_close_date",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("parts", "settlement_total", "net_incurred", "policies")],
+        "sales_channel",
+    )
+
+
 def amount_outliers(current_parts: DataFrame, k: float = 5.0) -> DataFrame:
     """Claim parts far from their (OE, loss type) peers by the median absolute deviation."""
     base = current_parts.where(

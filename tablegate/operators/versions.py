@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegate.operators.sorted_groups import with_previous
 from tablegate.plans.workspace import ensure_checkpoint_dir
 from tablegate.sources import files
 
@@ -143,3 +144,27 @@ def validity_intervals(
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
     )
+
+
+def change_log(df: DataFrame, compared: Sequence[str], key: str = "bk", effective: str = "biz_eff_from_ts") -> DataFrame:
+    """Each value that differs from the key's version just before, one row per version and column.
+
+    Exact repeated rows count once, rows without a key are left out. Versions
+    come in the order that makes the last one the current one. NULL equals
+    NULL and NaN equals NaN; old and new values are given as text. A key's
+    versions may span any number of partitions.
+    """
+    versions = df.where(_c(key).isNotNull()).distinct()
+    rank = version_rank(versions)
+    values = F.struct(*[_c(c).cast("string").alias(c) for c in compared]).alias("now")
+    placed = with_previous(versions.select(key, effective, rank.alias("rank"), values), [key], ["rank"], ["now"])
+    changes = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"previous.now.`{c}`").alias("old_value"), F.col(f"now.`{c}`").alias("new_value"))
+        for c in compared
+    ])
+    rows = placed.where("position > 1").select(
+        key, F.col("position").cast("int").alias("version_no"), F.col(effective).alias("effective_from"), F.inline(changes)
+    )
+    return rows.where(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(
+        key, "version_no", "column_name", "effective_from", "old_value", "new_value"
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.operators import claims, development, fraud, graph, integrity, profiling, submissions
+from tablegate.operators import claims, development, fraud, graph, integrity, profiling, repair, submissions
 from tablegate.operators import rules as R
 from tablegate.operators.codes import CodeContext, load_reference_codes, normalized_codes
 from tablegate.operators.normalize import (
@@ -24,7 +24,7 @@ from tablegate.operators.normalize import (
     normalize_timestamps,
 )
 from tablegate.operators.validate import run_checks, unusable_rules
-from tablegate.operators.versions import CurrentStateTable, latest_versions, validity_intervals
+from tablegate.operators.versions import CurrentStateTable, change_log, latest_versions, validity_intervals
 from tablegate.plans import catalog, delivery, quality
 from tablegate.plans.workspace import run_folder
 from tablegate.sources import files, ledger
@@ -55,6 +55,22 @@ CLAIM_PART_CODED = {
     "lc_customer_segment_cd": "customer_segment",
 }
 
+# Claim columns whose changes are logged.
+LOGGED_CLAIM_COLUMNS = (
+    "claim_identifier",
+    "claim_open_date",
+    "claim_reopen_date",
+    "claim_close_date",
+    "date_of_final_settlement",
+    "loss_date",
+    "lc_claim_status_cd",
+    "lc_claim_process_method_cd",
+    "lc_currency_cd",
+    "notification_date",
+    "proven_claim_fraud",
+    "fraud_savings_amount",
+)
+
 DELIVERY_OE = "de"
 RUN_DATE = "2025-01-15"
 
@@ -482,6 +498,36 @@ def duplicate_claim_candidates(spark, tables_dir):
     )
 
 
+def claim_change_log(spark, tables_dir):
+    """Which column of a claim changed from one version to the next, and how."""
+    return change_log(typed(spark, tables_dir, "claims_sat"), LOGGED_CLAIM_COLUMNS)
+
+
+def claims_mart(spark, tables_dir):
+    """The reporting table of claims, written as a table of its own."""
+    mart = claims.claims_mart(
+        latest_versions(typed(spark, tables_dir, "claims_sat")),
+        claim_totals(spark, tables_dir),
+        raw(spark, tables_dir, "policy_lnk"),
+        latest_versions(typed(spark, tables_dir, "policy_sat")),
+    )
+    path = run_folder(spark, "claims_mart") + "claims_mart"
+    files.save_parquet(mart, path)
+    return spark.read.parquet(path)
+
+
+def repaired_claim_parts(spark, tables_dir):
+    """Claim parts with mistyped codes repaired; the changes and what still fails are written beside them."""
+    rows = typed(spark, tables_dir, "clm_part_sat")
+    root = run_folder(spark, "repaired_claim_parts")
+    repair.with_repairs(rows, claim_part_code_suggestions(spark, tables_dir), CLAIM_PART_CODED).write.parquet(root + "rows")
+    repaired = spark.read.parquet(root + "rows")
+    repair.repair_log(repaired).write.parquet(root + "repairs")
+    repaired = repaired.drop("repairs")
+    entity_violations(repaired, "clm_part_sat", code_context(spark, tables_dir)).write.parquet(root + "violations")
+    return repaired
+
+
 # --- deliveries over time ---------------------------------------------------------------------
 
 

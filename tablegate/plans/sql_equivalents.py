@@ -533,6 +533,7 @@ def _latest_sql(table: str) -> str:
 
 CURRENT_CLAIM_PARTS = _latest_sql("clm_part_sat")
 CURRENT_CLAIMS = _latest_sql("claims_sat")
+CURRENT_POLICIES = _latest_sql("policy_sat")
 
 CLAIM_PART_INTERVALS = (
     f"WITH {_typed_ctes(['clm_part_sat'])}, d AS (SELECT DISTINCT * FROM typed_clm_part_sat WHERE bk IS NOT NULL "

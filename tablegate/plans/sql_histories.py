@@ -6,7 +6,17 @@ the delivered tables, in a form independent of the Spark plan.
 
 from __future__ import annotations
 
-from tablegate.plans.sql_equivalents import CURRENT_CLAIMS, MANIFEST_OES, MANIFEST_ROUTES, TABLE_COLUMNS, typed_select
+from tablegate.plans.sql_equivalents import (
+    CLAIM_PART_CODE_SUGGESTIONS,
+    CLAIM_TOTALS,
+    CURRENT_CLAIMS,
+    CURRENT_POLICIES,
+    ENTITY_TABLES,
+    MANIFEST_OES,
+    MANIFEST_ROUTES,
+    TABLE_COLUMNS,
+    typed_select,
+)
 
 LOSS_TRIANGLE = f"""
 WITH claims AS (
@@ -74,3 +84,43 @@ WITH files AS (
 SELECT f.oe, f.canonical, m.missing_month, max(f.delivered_at) AS last_delivered_at FROM files f JOIN months m ON f.month < m.missing_month
 WHERE NOT EXISTS (FROM files g WHERE g.oe = f.oe AND g.canonical = f.canonical AND g.month = m.missing_month) GROUP BY ALL
 """
+
+_CLAIM_COLUMNS = TABLE_COLUMNS["claims_sat"].split()
+_LOGGED = _CLAIM_COLUMNS[_CLAIM_COLUMNS.index("claim_identifier") :]
+CLAIM_CHANGES = f"""
+WITH v AS (
+    SELECT *, row_number() OVER w AS no FROM (SELECT DISTINCT * FROM ({typed_select("claims_sat")}) WHERE bk IS NOT NULL)
+    WINDOW w AS (PARTITION BY bk ORDER BY biz_eff_from_ts NULLS FIRST, cim_load_from_ts NULLS FIRST, cim_last_modification_ts NULLS FIRST,
+        {", ".join(f"CAST({c} AS VARCHAR) NULLS FIRST" for c in _CLAIM_COLUMNS)})
+)
+""" + " UNION ALL ".join(
+    f"SELECT b.bk, CAST(b.no AS INTEGER) AS version_no, '{c}' AS column_name, b.biz_eff_from_ts AS effective_from, CAST(a.{c} AS VARCHAR) AS old_value, "
+    f"CAST(b.{c} AS VARCHAR) AS new_value FROM v a JOIN v b ON a.bk = b.bk AND b.no = a.no + 1 WHERE a.{c} IS DISTINCT FROM b.{c}"
+    for c in _LOGGED
+)
+
+CLAIMS_MART = f"""
+WITH policies AS (
+    SELECT bk_claim, count(*) AS policies, CASE WHEN count(DISTINCT lc_sales_channel_cd) = 1 THEN max(lc_sales_channel_cd) END AS sales_channel
+    FROM (SELECT DISTINCT bk_claim, bk_policy FROM policy_lnk WHERE bk_policy IS NOT NULL) l LEFT JOIN ({CURRENT_POLICIES}) p ON p.bk = l.bk_policy GROUP BY ALL
+)
+SELECT c.bk, upper(trim(c.cim_oe_id)) AS oe, c.lc_claim_status_cd, c.loss_date, c.claim_open_date, c.claim_close_date, coalesce(t.parts, 0) AS parts,
+    coalesce(t.settlement_total, 0) AS settlement_total, coalesce(t.net_incurred, 0) AS net_incurred, coalesce(p.policies, 0) AS policies, p.sales_channel
+FROM ({CURRENT_CLAIMS}) c LEFT JOIN ({CLAIM_TOTALS}) t ON t.bk_claim = c.bk LEFT JOIN policies p ON p.bk_claim = c.bk
+"""
+
+_CODED = ("lc_settlement_type_cd", "lc_loss_type_cd", "lc_business_area_cd", "lc_line_of_business_cd", "lc_product_line_cd", "lc_customer_segment_cd")
+REPAIRED_CLAIM_PARTS = (
+    f"WITH s AS MATERIALIZED ({CLAIM_PART_CODE_SUGGESTIONS})\nSELECT r.* REPLACE ("
+    + ", ".join(f"coalesce(s{i}.suggestion, r.{c}) AS {c}" for i, c in enumerate(_CODED))
+    + f") FROM ({typed_select('clm_part_sat')}) r "
+    + " ".join(
+        f"LEFT JOIN s s{i} ON s{i}.column_name = '{c}' AND s{i}.oe = upper(trim(r.cim_oe_id)) AND s{i}.value = r.{c}" for i, c in enumerate(_CODED)
+    )
+)
+
+ROWS_BY_LOAD_MONTH = " UNION ALL ".join(
+    f"SELECT '{t}' AS canonical, CAST(year(cim_load_from_ts) AS INTEGER) AS load_year, CAST(month(cim_load_from_ts) AS INTEGER) AS load_month, "
+    f"count(*) AS row_count FROM ({typed_select(t)}) GROUP BY ALL"
+    for t in ENTITY_TABLES
+)

@@ -80,6 +80,9 @@ PAIRS = {
     "submission_history": (Q.submission_history, H.SUBMISSION_HISTORY),
     "violation_carryover": (Q.violation_carryover, H.VIOLATION_CARRYOVER),
     "missing_monthly_deliveries": (Q.missing_monthly_deliveries, H.MISSING_MONTHS),
+    "claim_change_log": (Q.claim_change_log, H.CLAIM_CHANGES),
+    "claims_mart": (Q.claims_mart, H.CLAIMS_MART),
+    "repaired_claim_parts": (Q.repaired_claim_parts, H.REPAIRED_CLAIM_PARTS),
     "stream_violations": (SJ.claim_part_violations_stream, S.SUITE_VIOLATIONS["clm_part_sat"]),
     "stream_daily_counts": (SJ.daily_quality_counts_stream, S.DAILY_QUALITY_COUNTS),
     "stream_distinct_rows": (SJ.distinct_claim_parts_stream, S.DISTINCT_CLAIM_PARTS),
