@@ -6,24 +6,23 @@ OE names are trimmed and upper-cased, and the long forms GER, FRA, ITA, AUT
 and ESP count as DE, FR, IT, AT and ES. NULL codes and repeated rows are
 ignored; codes keep their exact text.
 
-Code lists are a dimension: small next to the checked tables. When their
-size, counted first, stays under ``inline_limit`` they are collected once and
-inlined into the single-pass validation as a hash set of ``OE\\0code`` keys,
-so checking needs no join at all. Beyond that limit each code rule becomes a
-left join on (OE, code) that Spark plans by size, with adaptive skew handling.
+Code lists are a dimension: each code rule looks its values up by a left join
+on (domain, OE, code), which Spark plans by size. All rules share one table of
+keys, so it is broadcast once. The text that lists an OE's codes is joined to
+failing rows only.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablegate.functions.parsing import ident, sql_string
-from tablegate.operators.rules import UnusableRule
+from tablegate.operators.rules import ReferenceCodeRule, Rule, UnusableRule
 
 # Long OE names in code lists and the short codes they stand for.
 LONG_OE_NAMES = {"GER": "DE", "FRA": "FR", "ITA": "IT", "AUT": "AT", "ESP": "ES"}
@@ -43,10 +42,8 @@ CHECKED_DOMAINS = (
     "sales_channel",
 )
 
-# Above this many codes, inlining would ship a very large literal set with
-# every task; the code rules then join the code table instead.
-DEFAULT_INLINE_LIMIT = 10_000
 _SEP = "\u0000"
+_HIT = "__code_hit_"
 
 
 def row_oe(c: Column) -> Column:
@@ -96,137 +93,56 @@ def load_reference_codes(
     )
 
 
-def codes_text_table(codes: DataFrame) -> DataFrame:
-    """One row per (domain, oe): its codes sorted ascending, comma-joined."""
-    return codes.groupBy("domain", "oe").agg(
-        F.array_join(F.array_sort(F.collect_set("code")), ",").alias("codes_text")
-    )
+def _listed(codes: DataFrame, *keys: str) -> DataFrame:
+    """One row per list: its key and its codes sorted ascending, comma-joined."""
+    text = F.array_join(F.array_sort(F.collect_set("code")), ",")
+    return codes.groupBy(F.concat_ws(_SEP, *keys).alias("__list")).agg(text.alias("__listed"))
 
 
-@dataclass
+@dataclass(frozen=True)
 class CodeContext:
-    """Code lists bound for validation, inlined or joined.
+    """Code lists bound for validation.
 
-    ``oe_column`` names the data column holding each row's OE.
+    ``codes`` holds distinct (domain, oe, code) rows; ``oe_column`` names the
+    data column with each row's OE.
     """
 
     codes: DataFrame
     oe_column: str = "cim_oe_id"
-    inline_limit: int = DEFAULT_INLINE_LIMIT
-    _inline: dict | None = field(default=None, init=False)
-    _inline_checked: bool = field(default=False, init=False)
-    _joined: dict = field(default_factory=dict, init=False)
 
     @classmethod
     def from_table(cls, ref_codes: DataFrame, **kw) -> CodeContext:
         return cls(normalized_codes(ref_codes), **kw)
 
-    # -- representation -----------------------------------------------------
-    def inlined(self) -> dict | None:
-        """``{domain: (keys, {oe: text}, all_text)}`` when small enough, else None."""
-        if not self._inline_checked:
-            self._inline_checked = True
-            # One bounded job: at most inline_limit + 1 rows ever reach the driver.
-            rows = self.codes.limit(self.inline_limit + 1).collect()
-            if len(rows) <= self.inline_limit:
-                by_domain: dict[str, dict[str, list[str]]] = {}
-                for r in rows:
-                    by_domain.setdefault(r["domain"], {}).setdefault(r["oe"], []).append(r["code"])
-                inline = {}
-                for domain, per_oe in by_domain.items():
-                    keys = sorted(f"{oe}{_SEP}{code}" for oe, cs in per_oe.items() for code in cs)
-                    texts = {oe: ",".join(sorted(cs)) for oe, cs in per_oe.items()}
-                    every = ",".join(sorted({c for cs in per_oe.values() for c in cs}))
-                    inline[domain] = (keys, texts, every)
-                self._inline = inline
-        return self._inline
-
-    def oe_sql(self) -> str:
-        return f"upper(trim({ident(self.oe_column)}))"
-
-    def oe(self) -> Column:
-        return F.expr(self.oe_sql())
+    def list_sql(self, domain: str) -> str:
+        """Key of the row's code list: domain and OE, NULL without an OE."""
+        return f"concat({sql_string(domain + _SEP)}, upper(trim({ident(self.oe_column)})))"
 
     def require_oe(self, schema: T.StructType) -> None:
         if self.oe_column not in schema.fieldNames():
             raise UnusableRule(f"column {self.oe_column!r} with the row's OE is missing")
 
-    # -- expressions used by rules ------------------------------------------
-    def contains_sql(self, domain: str, value_sql: str) -> str:
-        """Whether the value is a code of the row's OE (NULL when unknown)."""
-        inline = self.inlined()
-        if inline is not None:
-            keys = inline.get(domain, ([], {}, ""))[0]
-            if not keys:
-                return "false"
-            listed = ", ".join(sql_string(k) for k in keys)
-            return f"(concat({self.oe_sql()}, {sql_string(_SEP)}, {value_sql}) IN ({listed}))"
-        return f"({ident(self._join_names(domain, value_sql)[0])} IS NOT NULL)"
-
-    def codes_text_sql(self, domain: str) -> str:
-        """The row's OE's codes of ``domain``, sorted and comma-joined."""
-        inline = self.inlined()
-        if inline is not None:
-            texts = inline.get(domain, ([], {}, ""))[1]
-            if not texts:
-                return "''"
-            pairs = ", ".join(f"{sql_string(oe)}, {sql_string(t)}" for oe, t in sorted(texts.items()))
-            return f"try_element_at(map({pairs}), {self.oe_sql()})"
-        return ident(self._text_name(domain))
-
-    def all_codes_text(self, domain: str) -> str:
-        inline = self.inlined()
-        if inline is not None:
-            return inline.get(domain, ([], {}, ""))[2]
-        row = (
-            self.codes.where(F.col("domain") == domain)
-            .agg(F.array_join(F.array_sort(F.collect_set("code")), ",").alias("t"))
-            .first()
-        )
-        return (row["t"] if row else None) or ""
-
-    # -- join form for large code lists -------------------------------------
-    def _join_names(self, domain: str, value_sql: str) -> tuple[str, str]:
-        key = (domain, value_sql)
-        if key not in self._joined:
-            tag = uuid.uuid4().hex[:8]
-            self._joined[key] = (f"__code_hit_{tag}", value_sql)
-        return self._joined[key][0], domain
-
-    def _text_name(self, domain: str) -> str:
-        return f"__codes_text_{domain}"
-
-    def prepare(self, df: DataFrame, rules) -> DataFrame:
-        """Attach join columns for the code rules when lists are not inlined."""
-        if self.inlined() is not None:
-            return df
-        from tablegate.operators.rules import ReferenceCodeRule
-
-        code_rules = [r for r in rules if isinstance(r, ReferenceCodeRule)]
-        if not code_rules or self.oe_column not in df.columns:
-            return df
-        oe = self.oe()
-        texts = codes_text_table(self.codes)
-        for rule in code_rules:
-            if rule.column not in df.columns:
-                continue
-            value_sql = f"CAST({ident(rule.column)} AS STRING)"
-            value = F.expr(value_sql)
-            hit, _ = self._join_names(rule.domain, value_sql)
-            side = self.codes.where(F.col("domain") == rule.domain).select(
-                F.col("oe").alias(f"{hit}_oe"), F.col("code").alias(f"{hit}_code"), F.lit(True).alias(hit)
-            )
-            df = df.join(
-                side, (oe == F.col(f"{hit}_oe")) & (value == F.col(f"{hit}_code")), "left"
-            ).drop(f"{hit}_oe", f"{hit}_code")
-            tname = self._text_name(rule.domain)
-            if tname not in df.columns:
-                # One row per OE of the domain; Spark plans the join by its size.
-                side_t = texts.where(F.col("domain") == rule.domain).select(
-                    F.col("oe").alias(f"{tname}_oe"), F.col("codes_text").alias(tname)
-                )
-                df = df.join(side_t, oe == F.col(f"{tname}_oe"), "left").drop(f"{tname}_oe")
+    @staticmethod
+    def found_sql(domain: str, column: str) -> str:
+        """Whether the value is a code of the row's OE, on rows from :meth:`looked_up`."""
+        return f"({ident(f'{_HIT}{domain}_{column}')} IS NOT NULL)"
+
+    def looked_up(self, df: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+        """``df`` with one helper column per code rule: the key of the code found, or NULL."""
+        keys = self.codes.select(F.concat_ws(_SEP, "domain", "oe", "code").alias("key"))
+        wanted = {(r.domain, r.column) for r in rules if isinstance(r, ReferenceCodeRule) and {r.column, self.oe_column} <= set(df.columns)}
+        for domain, column in sorted(wanted):
+            hit = f"{_HIT}{domain}_{column}"
+            value = F.expr(f"concat({self.list_sql(domain)}, {sql_string(_SEP)}, CAST({ident(column)} AS STRING))")
+            df = df.join(keys.select(F.col("key").alias(hit)), value == F.col(f"`{hit}`"), "left")
         return df
 
-    def helper_columns(self, df: DataFrame) -> list[str]:
-        return [c for c in df.columns if c.startswith("__code_hit_") or c.startswith("__codes_text_")]
+    @staticmethod
+    def without_lookups(df: DataFrame) -> DataFrame:
+        return df.drop(*[c for c in df.columns if c.startswith(_HIT)])
+
+    def with_listed_codes(self, violations: DataFrame, *keys: str) -> DataFrame:
+        """Append to ``error_text`` the codes of the list that ``__list`` names by ``keys``, and drop that column."""
+        listed = violations.join(_listed(self.codes, *keys), "__list", "left")
+        text = F.concat("error_text", F.coalesce("__listed", F.lit("")))
+        return listed.withColumn("error_text", text).select(*[c for c in violations.columns if c != "__list"])

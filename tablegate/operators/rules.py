@@ -66,13 +66,10 @@ class Rule:
     def _required_text(self) -> str:
         raise NotImplementedError
 
-    def static_text(self, codes: CodeContext | None = None) -> str:
+    def static_text(self) -> str:
         body = self._nullable_text() if self.nullable else self._required_text()
         return f"The {self.column} column should {body}"
 
-    def text_sql(self, codes: CodeContext | None) -> str:
-        return sql_string(self.static_text(codes))
-
     # -- predicate --------------------------------------------------------
     def dtype(self, schema: T.StructType) -> T.DataType:
         """The column's type; raises :class:`UnusableRule` when absent.
@@ -238,14 +235,9 @@ class ReferenceCodeRule(Rule):
         body = "be in " if self.nullable else "not be null and in "
         return f"The {self.column} column should {body}"
 
-    def static_text(self, codes=None) -> str:
-        listed = codes.all_codes_text(self.domain) if codes is not None else ""
-        return self._prefix() + listed
-
-    def text_sql(self, codes):
-        if codes is None:
-            return sql_string(self._prefix())
-        return f"concat({sql_string(self._prefix())}, coalesce({codes.codes_text_sql(self.domain)}, ''))"
+    def static_text(self) -> str:
+        """The text up to the list of codes, which follows from the row's OE."""
+        return self._prefix()
 
     def failure_sql(self, schema, codes):
         dtype = self.dtype(schema)
@@ -254,8 +246,7 @@ class ReferenceCodeRule(Rule):
         if codes is None:
             raise UnusableRule(f"{self.column}: no code lists were given")
         codes.require_oe(schema)
-        member = codes.contains_sql(self.domain, f"CAST({self.ref()} AS STRING)")
-        return f"(NOT coalesce({member}, false))"
+        return f"(NOT {codes.found_sql(self.domain, self.column)})"
 
 
 @dataclass(frozen=True)
@@ -269,7 +260,7 @@ class PredicateRule(Rule):
     message: str = ""
     nullable: bool = True
 
-    def static_text(self, codes=None) -> str:
+    def static_text(self) -> str:
         return self.message
 
     def failure_sql(self, schema, codes):

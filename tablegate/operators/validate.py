@@ -1,7 +1,7 @@
 """Single-pass validation of a table against a rule suite.
 
-The violations of every rule come out of one scan of the input and no
-shuffle: the plan explodes an array holding one struct per broken rule (NULL
+The violations of every rule come out of one scan of the input, which is not
+shuffled: the plan explodes an array holding one struct per broken rule (NULL
 for a rule the row keeps) and drops the NULLs, all inside one
 whole-stage-codegen span. A row failing k rules yields k violation rows;
 repeated input rows repeat.
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from tablegate.functions.parsing import ident, sql_string
 from tablegate.operators.codes import CodeContext
-from tablegate.operators.rules import Rule, UnusableRule
+from tablegate.operators.rules import ReferenceCodeRule, Rule, UnusableRule
 
 VIOLATION_COLUMNS = (
     "identifier",
@@ -39,12 +39,11 @@ WRONG_COLUMN_TYPE = "wrong column type"
 
 @dataclass(frozen=True)
 class CompiledRule:
-    """A rule's SQL against one table: failure flag, reported value and text."""
+    """A rule's SQL against one table: failure flag and reported value."""
 
     rule: Rule
     bad: str
     value: str
-    text: str
 
 
 @dataclass(frozen=True)
@@ -55,6 +54,7 @@ class Plan:
     identifier: str
     usable: tuple[CompiledRule, ...]
     unusable: tuple[Rule, ...]
+    codes: CodeContext | None = None
 
 
 def compile_rules(
@@ -64,7 +64,7 @@ def compile_rules(
     codes: CodeContext | None = None,
 ) -> Plan:
     """Analyse every rule against ``df``; nothing runs on executors."""
-    prepared = codes.prepare(df, rules) if codes is not None else df
+    prepared = codes.looked_up(df, rules) if codes is not None else df
     schema = prepared.schema
     if identifier not in schema.fieldNames():
         return Plan(prepared, "CAST(NULL AS STRING)", (), tuple(rules))
@@ -72,9 +72,7 @@ def compile_rules(
     candidates, unusable = [], []
     for rule in rules:
         try:
-            candidates.append(
-                CompiledRule(rule, rule.bad_sql(schema, codes), rule.value_sql(schema), rule.text_sql(codes))
-            )
+            candidates.append(CompiledRule(rule, rule.bad_sql(schema, codes), rule.value_sql(schema)))
         except UnusableRule:
             unusable.append(rule)
     if _resolves(prepared, candidates):
@@ -88,14 +86,14 @@ def compile_rules(
                 unusable.append(c.rule)
     order = {id(r): i for i, r in enumerate(rules)}
     unusable.sort(key=lambda r: order[id(r)])
-    return Plan(prepared, ident_sql, tuple(usable), tuple(unusable))
+    return Plan(prepared, ident_sql, tuple(usable), tuple(unusable), codes)
 
 
 def _resolves(df: DataFrame, compiled: Sequence[CompiledRule]) -> bool:
     """Whether the rules' expressions analyse on ``df`` (no job runs)."""
     if not compiled:
         return True
-    exprs = [f"{e} AS `_{i}`" for i, e in enumerate(x for c in compiled for x in (c.bad, c.value, c.text))]
+    exprs = [f"{e} AS `_{i}`" for i, e in enumerate(x for c in compiled for x in (c.bad, c.value))]
     try:
         df.selectExpr(*exprs).schema
     except AnalysisException:
@@ -116,19 +114,20 @@ def any_bad(plan: Plan) -> Column:
 
 def violation_struct_sql(plan: Plan, c: CompiledRule) -> str:
     rule = c.rule
+    listed = plan.codes.list_sql(rule.domain) if isinstance(rule, ReferenceCodeRule) else "CAST(NULL AS STRING)"
     return (
         f"CASE WHEN {c.bad} THEN named_struct("
         f"'identifier', {plan.identifier}, "
         f"'field_name', {sql_string(rule.field_name)}, "
         f"'field_value', {c.value}, "
         f"'error_type', {sql_string(rule.error_type)}, "
-        f"'error_text', {c.text}, "
-        f"'error_criticality', {sql_string(rule.error_criticality)}) END"
+        f"'error_text', {sql_string(rule.static_text())}, "
+        f"'error_criticality', {sql_string(rule.error_criticality)}, '__list', {listed}) END"
     )
 
 
 def usable_violations(plan: Plan) -> DataFrame:
-    """Violations of the usable rules: one scan, no exchange."""
+    """Violations of the usable rules: one scan, no exchange of its rows while code lists fit a broadcast."""
     if not plan.usable:
         spark = plan.prepared.sparkSession
         return spark.createDataFrame([], VIOLATION_SCHEMA)
@@ -137,11 +136,10 @@ def usable_violations(plan: Plan) -> DataFrame:
     # projection, its large OR makes the optimizer's constraint inference
     # grow with every typed alias it mentions. Exploding first and dropping
     # the NULL structs keeps one scan, no exchange and one codegen stage.
-    return (
-        plan.prepared.selectExpr(f"explode(array({structs})) AS v")
-        .where("v IS NOT NULL")
-        .selectExpr(*[f"v.{c} AS {c}" for c in VIOLATION_COLUMNS])
-    )
+    found = plan.prepared.selectExpr(f"explode(array({structs})) AS v").where("v IS NOT NULL").select("v.*")
+    if any(isinstance(c.rule, ReferenceCodeRule) for c in plan.usable):
+        return plan.codes.with_listed_codes(found, "domain", "oe")
+    return found.drop("__list")
 
 
 def unusable_rows(
@@ -154,12 +152,16 @@ def unusable_rows(
             r.field_name,
             WRONG_COLUMN_TYPE,
             r.error_type,
-            r.static_text(codes),
+            r.static_text(),
             r.error_criticality,
+            getattr(r, "domain", None),
         )
         for r in rules
     ]
-    return spark.createDataFrame(rows, VIOLATION_SCHEMA)
+    found = spark.createDataFrame(rows, T.StructType([*VIOLATION_SCHEMA, T.StructField("__list", T.StringType())]))
+    if codes is not None and any(isinstance(r, ReferenceCodeRule) for r in rules):
+        return codes.with_listed_codes(found, "domain")
+    return found.drop("__list")
 
 
 def run_checks(
@@ -202,8 +204,4 @@ def flag_rows(
     plan = compile_rules(df, rules, identifier, codes)
     passes = "false" if plan.unusable else f"NOT {any_bad_sql(plan)}"
     out = plan.prepared.selectExpr("*", f"{passes} AS {ident(flag)}")
-    if codes is not None:
-        helpers = codes.helper_columns(out)
-        if helpers:
-            out = out.drop(*helpers)
-    return out, plan
+    return (codes.without_lookups(out) if codes is not None else out), plan

@@ -1,6 +1,7 @@
 """Rules and suites on small tables built in the tests, odd rows included."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -247,15 +248,15 @@ def test_reference_codes_per_oe(spark):
                    "7": prefix, "8": prefix, "9": prefix + "FIR,MAD"}
 
 
-def test_join_form_of_code_lists_agrees_with_inline(spark):
-    table = spark.createDataFrame([("loss_type", "MAD", "DE"), ("loss_type", "FIR", "FR")],
-                                  "global_ref_data_name string, loc_code string, oe_name_short string")
-    data = [("1", "DE", "MAD"), ("2", "DE", "FIR"), ("3", None, "MAD"), ("4", "FR", None), ("5", "ES", "MAD")]
-    df = spark.createDataFrame(data, "bk string, cim_oe_id string, lc_loss_type_cd string")
-    rule = [R.codes("lc_loss_type_cd", "loss_type", required=True)]
-    inline = rows(run_checks(df, rule, "bk", CodeContext.from_table(table)))
-    joined = rows(run_checks(df, rule, "bk", CodeContext.from_table(table, inline_limit=0)))
-    assert sorted(inline, key=str) == sorted(joined, key=str)
+def test_code_lists_of_any_size_share_one_plan(spark):
+    def plan(n: int) -> str:
+        table = spark.range(n).selectExpr("'loss_type' AS global_ref_data_name", "concat('C', id) AS loc_code", "'DE' AS oe_name_short")
+        df = spark.createDataFrame([("1", "DE", "C7"), ("2", "DE", "C-1")], "bk string, cim_oe_id string, lc_loss_type_cd string")
+        out = run_checks(df, [R.codes("lc_loss_type_cd", "loss_type", required=True)], "bk", CodeContext.from_table(table))
+        assert [r["identifier"] for r in out.collect()] == ["2"]
+        return re.sub(r"#\d+L?|Range \(.*", "", out._jdf.queryExecution().sparkPlan().toString())
+
+    assert plan(10) == plan(100_000)
 
 
 # --- structure -------------------------------------------------------------------------------------
@@ -306,13 +307,15 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     assert one == many
 
 
-def test_validation_plan_is_one_scan_without_exchange_or_python(spark, data_root):
+def test_validation_plan_is_one_scan_without_shuffle_or_python(spark, data_root):
     df = normalize(spark.read.parquet(f"{data_root}/odd/clm_part_sat.parquet"))
     codes = CodeContext.from_table(spark.read.parquet(f"{data_root}/odd/ref_codes.parquet"))
     out = run_checks(df, catalog.SUITES["claim_part_sat"], "bk", codes)
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan") == 1
-    assert "Exchange" not in plan
+    # Code lists are scanned too, and broadcast; the checked rows are never sorted or exchanged.
+    assert plan.count("lc_damage_specification_cd") and len(re.findall(r"FileScan.*lc_damage_specification_cd", plan)) == 1
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert not re.search(r"Exchange hashpartitioning\(.*(bk|identifier|__code_hit)", plan)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert list(out.columns) == list(VIOLATION_COLUMNS)
 
@@ -390,15 +393,9 @@ def test_expressions_stay_builtin(spark):
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("table", ["clm_part_sat", "claims_sat", "policy_sat"])
-def test_joined_code_lists_match_inlined_ones_on_whole_suites(spark, data_root, table):
-    from collections import Counter
-
+def test_flagged_rows_keep_the_columns_of_the_table(spark, data_root):
     ref = spark.read.parquet(f"{data_root}/odd/ref_codes.parquet")
-    df = normalize(spark.read.parquet(f"{data_root}/odd/{table}.parquet"))
-    entity = catalog.ENTITIES[table]
-    inline = run_checks(df, entity.rules, entity.identifier, CodeContext.from_table(ref))
-    joined = run_checks(df, entity.rules, entity.identifier, CodeContext.from_table(ref, inline_limit=0))
-    assert Counter(map(tuple, inline.collect())) == Counter(map(tuple, joined.collect()))
-    flagged, _ = flag_rows(df, entity.rules, entity.identifier, CodeContext.from_table(ref, inline_limit=0))
-    assert flagged.columns == [*df.columns, "__passes"]
+    df = normalize(spark.read.parquet(f"{data_root}/odd/claims_sat.parquet"))
+    entity = catalog.ENTITIES["claims_sat"]
+    flagged, _ = flag_rows(df, entity.rules, entity.identifier, CodeContext.from_table(ref))
+    assert flagged.columns == [*df.columns, "__passes"] and flagged.count() == df.count()
