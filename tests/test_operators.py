@@ -136,7 +136,7 @@ def test_validity_intervals_of_dates_far_away(spark):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in found.orderBy("version_no").collect()] == [
         ("K", 1, days[0], days[1], False), ("K", 2, days[1], days[2], False), ("K", 3, days[2], None, True)
-    ]
+    ]
 
 
 def test_an_amount_that_most_rows_share_is_one_row_of_the_median(spark):

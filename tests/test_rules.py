@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablegate.operators import rules as R
-from tablegate.operators.codes import CodeContext
+from tablegate.operators.codes import CHECKED_DOMAINS, CodeContext
 from tablegate.operators.normalize import normalize
 from tablegate.operators.validate import VIOLATION_COLUMNS, flag_rows, run_checks, unusable_rules
 from tablegate.plans import catalog
 
-TS = "2012-07-22 22:59:59"
-TSV = dt.datetime(2012, 7, 22, 22, 59, 59)
+TS = "2022-11-05 16:20:00"
+TSV = dt.datetime(2022, 11, 5, 16, 20)
 
 
 def rows(df):
@@ -24,106 +24,69 @@ def check(spark, data, schema, rules, identifier="bk", codes=None):
     return rows(run_checks(spark.createDataFrame(data, schema), rules, identifier, codes))
 
 
-# --- suites on example rows -------------------------------------------------
+# --- suites on made-up rows -------------------------------------------------
 
-LOSS_EVENT_SCHEMA = (
-    "bk string, cim_load_from_ts string, biz_eff_from_ts string, cim_last_modification_ts string, "
-    "cim_invalid_ts string, cim_src_sys_id int, cim_oe_id int, loss_event_identifier string, "
-    "catastrophe_flag string, lc_loss_event_status_cd string, loss_event_date_from string, "
-    "loss_event_date_to string, loss_event_name string, lc_loss_event_cause_cd string"
-)
 
+def ref_codes(spark, rows_):
+    return CodeContext.from_table(
+        spark.createDataFrame(rows_, "global_ref_data_name string, loc_code string, oe_name_short string")
+    )
 
-def loss_event(bk, load, eff):
-    return (bk, load, eff, None, None, 1, 1, "loss_event_identifier", "catastrophe_flag",
-            "lc_loss_event_status_cd", TS, TS, "loss_event_name", "lc_loss_event_cause_cd")
 
+def sound(entity: str, **changes) -> dict:
+    """A row of text that keeps every rule of an entity's suite, but for ``changes``."""
+    row = {}
+    for rule in catalog.ENTITIES[entity].rules:
+        timed = isinstance(rule, (R.TimestampRule, R.DateRangeRule))
+        row[rule.column] = "2023-04-01 07:30:00" if timed else "9" if isinstance(rule, R.DecimalRule) else "Q"
+    return row | changes
 
-def test_loss_event_valid_row_has_no_violation(spark):
-    df = normalize(spark.createDataFrame([loss_event("123", TS, TS)], LOSS_EVENT_SCHEMA))
-    assert rows(run_checks(df, catalog.SUITES["loss_event_sat"], "bk")) == []
 
+def broken(spark, entity: str, *made: dict) -> list[tuple]:
+    """(identifier, field) of all violations after typing; "Q" is the one code of every list of OE Q."""
+    suite = catalog.ENTITIES[entity]
+    columns = list(made[0])
+    df = normalize(spark.createDataFrame([tuple(m[c] for c in columns) for m in made], ", ".join(f"{c} string" for c in columns)))
+    codes = ref_codes(spark, [(domain, "Q", "q") for domain in CHECKED_DOMAINS])
+    return sorted((r["identifier"] or "", r["field_name"]) for r in run_checks(df, suite.rules, suite.identifier, codes).collect())
 
-def test_loss_event_invalid_business_date(spark):
-    df = normalize(spark.createDataFrame([loss_event("invalid biz date", "2099-12-31 00:00:00", "9999-12-31 00:00:00")], LOSS_EVENT_SCHEMA))
-    out = rows(run_checks(df, catalog.SUITES["loss_event_sat"], "bk"))
-    assert [(r[0], r[1]) for r in out] == [("invalid biz date", "biz_eff_from_ts")]
 
+def test_sound_rows_of_every_entity_pass(spark):
+    for entity in ("loss_event_sat", "telephony_sat", "policy_sat", "clm_part_sat", "claims_hub", "clm_part_lnk", "policy_lnk"):
+        assert broken(spark, entity, sound(entity)) == []
 
-def test_loss_event_four_violations_and_null_key_row(spark):
-    data = [
-        loss_event("invalid timestamp format", "56.55", TS),
-        loss_event(None, TS, TS),
-        loss_event("null cim_load_from_ts", None, TS),
-        loss_event("null biz_eff_from_ts", TS, None),
+
+def test_storms_with_unusable_times(spark):
+    storms = [
+        sound("loss_event_sat", bk="hail in May", biz_eff_from_ts="9999-12-30 00:00:01"),
+        sound("loss_event_sat", bk="river flood", cim_load_from_ts="last Tuesday"),
+        sound("loss_event_sat", bk="gale", cim_load_from_ts=None, biz_eff_from_ts=None),
+        sound("loss_event_sat", bk=None),
     ]
-    df = normalize(spark.createDataFrame(data, LOSS_EVENT_SCHEMA))
-    out = rows(run_checks(df, catalog.SUITES["loss_event_sat"], "bk"))
-    assert sorted((r[0] or "", r[1]) for r in out) == [
-        ("", "bk"),
-        ("invalid timestamp format", "cim_load_from_ts"),
-        ("null biz_eff_from_ts", "biz_eff_from_ts"),
-        ("null cim_load_from_ts", "cim_load_from_ts"),
+    assert broken(spark, "loss_event_sat", *storms) == [
+        ("", "bk"), ("gale", "biz_eff_from_ts"), ("gale", "cim_load_from_ts"),
+        ("hail in May", "biz_eff_from_ts"), ("river flood", "cim_load_from_ts"),
     ]
-    null_key = [r for r in out if r[0] is None]
-    assert null_key == [(None, "bk", None, "Structure & Completeness",
-                         "The bk column should not be null and have a max length of 255 characters", "critical")]
-
-
-TELEPHONY_SCHEMA = (
-    "bk string, cim_load_from_ts timestamp, biz_eff_from_ts timestamp, cim_last_modification_ts timestamp, "
-    "cim_invalid_ts timestamp, cim_oe_id int, cim_src_sys_id int, call_identifier string, call_date timestamp, "
-    "call_incoming_calls string, call_answered_flag string, call_ring_duration string, call_purpose string, "
-    "service_number string"
-)
 
 
-@pytest.mark.parametrize("duration, expected", [("01:59:59", 0), ("00:59:5999", 1)])
-def test_telephony_ring_duration(spark, duration, expected):
-    row = ("123", TSV, TSV, None, None, 1, 1, "call_identifier", TSV, "A", "Y", duration, "call_purpose", None)
-    assert len(check(spark, [row], TELEPHONY_SCHEMA, catalog.SUITES["telephony_sat"])) == expected
+def test_a_missing_key_is_told_in_words(spark):
+    out = check(spark, [(None,)], "bk string", [R.string("bk", 30, required=True)])
+    text = "The bk column should not be null and have a max length of 30 characters"
+    assert out == [(None, "bk", None, "Structure & Completeness", text, "critical")]
 
 
-POLICY_SCHEMA = (
-    "bk string, cim_load_from_ts timestamp, biz_eff_from_ts timestamp, cim_last_modification_ts timestamp, "
-    "cim_invalid_ts timestamp, cim_oe_id int, cim_src_sys_id int, policy_identifier string, lc_sales_channel_cd string"
-)
+def test_ring_durations_longer_than_a_clock_time_fail(spark):
+    calls = [sound("telephony_sat", bk=d, call_ring_duration=d) for d in ("00:00:07", "00:00:07.5")]
+    assert broken(spark, "telephony_sat", *calls) == [("00:00:07.5", "call_ring_duration")]
 
 
-def ref_codes(spark, rows_):
-    return CodeContext.from_table(
-        spark.createDataFrame(rows_, "global_ref_data_name string, loc_code string, oe_name_short string")
-    )
-
-
-@pytest.mark.parametrize("identifier, expected", [("policy_identifier", 0), (None, 1)])
-def test_policy_identifier_required(spark, identifier, expected):
-    codes = ref_codes(spark, [("sales_channel", "AGT", "1")])
-    row = ("123", TSV, TSV, None, None, 1, 1, identifier, None)
-    assert len(check(spark, [row], POLICY_SCHEMA, catalog.SUITES["policy_sat"], codes=codes)) == expected
-
-
-def test_claim_part_row_with_known_codes_passes(spark):
-    """A made-up glass damage; every code is on the list of its entity."""
-    listed = {
-        "loss_type": "GLASS", "settlement_type": "REPAIR", "line_of_business": "MOTOR",
-        "business_area": "RETAIL", "product_line": "CAR", "customer_segment": "PRIVATE",
-    }
-    part = spark.range(1).select(
-        F.lit("part-1").alias("bk"),
-        F.lit("part-1").alias("claim_part_identifier"),
-        F.lit(7).alias("cim_oe_id"),
-        F.lit(3).alias("cim_src_sys_id"),
-        *[F.lit(TSV).alias(c) for c in ("biz_eff_from_ts", "cim_load_from_ts")],
-        *[F.lit(None).cast("timestamp").alias(c) for c in ("cim_invalid_ts", "cim_last_modification_ts")],
-        *[F.lit(code).alias(f"lc_{domain}_cd") for domain, code in listed.items()],
-        *[F.lit("any").alias(f"lc_{domain}_cd") for domain in ("damage_specification", "claim_assessment_method")],
-        F.lit("EUR").alias("lc_currency_cd"),
-        *[F.lit(None).cast("string").alias(c) for c in ("total_loss_flag", "claim_incident_flag")],
-        *[F.lit(12.5).cast("decimal(18,2)").alias(c) for c in ("indemnity_amount", "paid_alae_amount", "recovery_amount", "reserves", "salvage_amount", "settlement_amount")],
-    )
-    codes = ref_codes(spark, [(domain, code, "7") for domain, code in listed.items()])
-    assert rows(run_checks(part, catalog.SUITES["claim_part_sat"], "bk", codes)) == []
+def test_policies_need_an_identifier_but_no_sales_channel(spark):
+    policies = [
+        sound("policy_sat", bk="no channel", lc_sales_channel_cd=None),
+        sound("policy_sat", bk="no identifier", policy_identifier=None),
+        sound("policy_sat", bk="other OE", cim_oe_id="R"),
+    ]
+    assert broken(spark, "policy_sat", *policies) == [("no identifier", "policy_identifier"), ("other OE", "lc_sales_channel_cd")]
 
 
 def test_claim_status_literal_list_keeps_caller_order(spark):
@@ -133,23 +96,16 @@ def test_claim_status_literal_list_keeps_caller_order(spark):
     assert out[0][3] == "Business checks"
 
 
-def test_hub_with_integer_ids_passes(spark):
-    schema = "bk string, cim_load_from_ts string, cim_invalid_ts string, cim_oe_id int, cim_src_sys_id int"
-    df = normalize(spark.createDataFrame([("123", TS, None, 1, 1)], schema))
-    for name in ("claim_hub", "H_CLAIM_PART_AT"):
-        entity = catalog.ENTITIES[catalog.route_name(name)]
-        assert rows(run_checks(df, entity.rules, entity.identifier)) == []
+def test_numeric_ids_count_as_text(spark):
+    hub = spark.createDataFrame([("k", TS, None, 12345, 77)], "bk string, cim_load_from_ts string, cim_invalid_ts string, cim_oe_id int, cim_src_sys_id int")
+    entity = catalog.ENTITIES[catalog.route_name("policy_hub_at")]
+    assert [r[1] for r in rows(run_checks(normalize(hub), entity.rules, entity.identifier))] == ["cim_oe_id"]
 
 
-@pytest.mark.parametrize("table, key", [
-    ("l_claim_claim_part", "bk_claim_part"), ("l_claim_loss_event", "bk_loss_event"), ("l_claim_policy", "bk_policy")])
-def test_link_with_only_a_claim_key(spark, table, key):
-    schema = f"bk_claim string, {key} string, cim_load_from_ts string, cim_invalid_ts string, cim_oe_id string, cim_src_sys_id string"
-    df = normalize(spark.createDataFrame([("123", None, None, None, None, None)], schema))
-    entity = catalog.ENTITIES[catalog.route_name(table)]
-    out = rows(run_checks(df, entity.rules, entity.identifier))
-    assert sorted(r[1] for r in out) == sorted([key, "cim_load_from_ts", "cim_oe_id", "cim_src_sys_id"])
-    assert {r[0] for r in out} == {"123"}
+@pytest.mark.parametrize("entity, key", [("clm_part_lnk", "bk_claim_part"), ("loss_event_lnk", "bk_loss_event"), ("policy_lnk", "bk_policy")])
+def test_links_need_both_keys(spark, entity, key):
+    links = [sound(entity, bk_claim="half", **{key: None}), sound(entity, bk_claim=None)]
+    assert broken(spark, entity, *links) == [("", "bk_claim"), ("half", key)]
 
 
 # --- name routing ------------------------------------------------------------------------------
