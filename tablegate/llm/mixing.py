@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 
 #: Parts of a source that are ordered on their own.
 CELLS = 1024
+#: Words of an output shard in a large mix, and the number of shards of a small one.
+SHARD_WORDS = 100_000_000
+LEAST_SHARDS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -72,12 +75,13 @@ def split_quotas(blocks: Sequence[int], shards: int, seed: int) -> np.ndarray:
 
 
 def draw(
-    docs: DataFrame, weights: Sequence[float], shards: int = 64, most_repeats: float = 3.0, block_words: int = 10_000, seed: int = 1
+    docs: DataFrame, weights: Sequence[float], shards: int | None = None, most_repeats: float = 3.0, block_words: int = 10_000, seed: int = 1
 ) -> DataFrame:
     """``docs`` with size, source_size, target and ``shards``: the output shard of each time a document is taken.
 
     ``weights`` go to the sources in code-point order, repeating; rows without
-    a source form a source of their own, the last. A NULL or empty text has no
+    a source form a source of their own, the last. Without ``shards`` their
+    number follows from the words drawn. A NULL or empty text has no
     words and is never taken. Repeated rows count one by one. An empty table
     stays empty. Columns with the four names are replaced, all others kept.
     """
@@ -92,6 +96,7 @@ def draw(
     sizes = [totals[s] for s in names]
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(names))], most_repeats)
     blocks = [int(-(-t // block_words)) for t in targets]
+    shards = shards or max(LEAST_SHARDS, round(sum(targets) / SHARD_WORDS))
     ends = np.cumsum(split_quotas(blocks, shards, seed), axis=0).T.tolist()
     rows = list(zip(names, sizes, targets, ends, strict=True))
     shape = "_source string, source_size long, target double, _ends array<long>"
@@ -118,9 +123,11 @@ def draw(
     return placed.select(*kept, "size", "source_size", "target", F.transform(passes, shard).alias("shards"))
 
 
-def mixed(docs: DataFrame, weights: Sequence[float], shards: int = 64, seed: int = 1, **options) -> DataFrame:
+def mixed(docs: DataFrame, weights: Sequence[float], shards: int | None = None, seed: int = 1, **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, a row for each time a document is taken, in shuffled shards."""
-    taken = draw(docs, weights, shards, seed=seed, **options)
-    rows = taken.select(*docs.columns, F.posexplode("shards").alias("_pass", "_shard"))
+    # What ``draw`` adds must not replace columns that the documents bring along.
+    names = {c: f"_own_{c}" for c in docs.columns if c not in ("doc_id", "source", "text")}
+    taken = draw(docs.withColumnsRenamed(names), weights, shards, seed=seed, **options)
+    rows = taken.select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns], F.posexplode("shards").alias("_pass", "_shard"))
     order = F.xxhash64(F.lit(seed), "_pass", "doc_id", "text")
     return rows.repartition("_shard").sortWithinPartitions("_shard", order).drop("_pass", "_shard")

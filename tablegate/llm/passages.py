@@ -52,7 +52,7 @@ def measured(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     signs = kinds[:, 3:7].sum(axis=1)
     per_word = np.column_stack([
         kinds, sizes, (kinds[:, 0] > 1) & (kinds[:, 1] == 0), signs > 0, signs > 1, kinds[:, :2].sum(axis=1) == 0
-    ]).astype(np.float32)
+    ]).astype(np.float32)
 
     count = np.diff(words.borders)
     passages = np.maximum(1, (count + PASSAGE // 2) // PASSAGE)

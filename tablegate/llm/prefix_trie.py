@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.llm.running import running_totals
+from tablegate.operators.sorted_groups import running_totals
 
 #: Arcs that one task follows by itself, about 1 MB of numbers.
 BLOCK = 1 << 15

@@ -67,14 +67,16 @@ def assign_shards(rows: DataFrame, key: list[str], shards: int, replicas: int =
     """
     spark = rows.sparkSession
     place = F.xxhash64(*key)
-    placed = rows.drop("shard", "slot").withColumns({"_place": place, "_cell": F.pmod(place, F.lit(CELLS)).cast("int")})
+    kept = F.struct(*[c for c in rows.columns if c not in ("shard", "slot")]).alias("row")
+    # The row stays in one column, so that no name in it can clash with another.
+    placed = rows.select(kept, F.struct(*key).alias("key"), place.alias("_place"), F.pmod(place, F.lit(CELLS)).cast("int").alias("_cell"))
     counts = {r["_cell"]: r["n"] for r in placed.groupBy("_cell").agg(F.count(F.lit(1)).alias("n")).collect()}
     spans = json.dumps(place_cells(counts, shards, replicas, slack))
     shape = "array<struct<cell:int,first:long,end:long,shard:int,base:long>>"
     plan = spark.range(1).select(F.inline(F.from_json(F.lit(spans), shape)))
-    order = Window.partitionBy("_cell").orderBy("_place", *key)
+    order = Window.partitionBy("_cell").orderBy("_place", "key")
     ranked = placed.withColumn("_rank", F.row_number().over(order).cast("long") - 1)
     # At most a few rows a cell.
     here = (F.col("_cell") == F.col("cell")) & (F.col("_rank") >= F.col("first")) & (F.col("_rank") < F.col("end"))
     slot = (F.col("base") + F.col("_rank")).alias("slot")
-    return ranked.join(F.broadcast(plan), here).select(*(placed[c] for c in placed.columns if c[0] != "_"), "shard", slot)
+    return ranked.join(F.broadcast(plan), here).select("row.*", "shard", slot)

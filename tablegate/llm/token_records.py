@@ -20,6 +20,7 @@ leaves no wrong record behind.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 import uuid
@@ -47,10 +48,11 @@ PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([.,!?;:$%&*#|]*)")
 
 
 class WordEncoder:
-    """Ids of texts for a tokenizer that drops white space and never joins words across it.
+    """Ids of texts.
 
-    A distinct plain word goes straight to the tokenizer's BPE model; any
-    other word passes the whole tokenizer.
+    If the tokenizer ignores case and white space, each distinct word is
+    encoded once. Plain words go straight to the tokenizer's BPE model, any
+    other word passes the whole tokenizer. All other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer_json: bytes):
@@ -63,6 +65,18 @@ class WordEncoder:
         self.visible = str.maketrans({c: alphabet.pre_tokenize_str(c)[0][0] for c in letters})
         self.parts = WordTable(lambda parts: [self._model_ids(p) for p in parts])
         self.words = WordTable(self._encode_words)
+        self.by_words = self._ignores_case_and_space(json.loads(tokenizer_json))
+
+    @staticmethod
+    def _ignores_case_and_space(settings: dict) -> bool:
+        def steps(part: str, inner: str) -> list[dict]:
+            step = settings.get(part) or {}
+            return step.get(inner) or [step]
+
+        lowers = any(s.get("type") == "Lowercase" for s in steps("normalizer", "normalizers"))
+        splits = steps("pre_tokenizer", "pretokenizers")[0]
+        # An inverted pattern names what is kept; white space must not be in it.
+        return lowers and splits.get("type") == "Split" and splits.get("behavior") == "Removed" and splits.get("invert") is True
 
     def packed(self, ids: list[int]) -> bytes:
         return array(self.code, ids).tobytes()
@@ -79,6 +93,10 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for some in slices(texts):
+            if not self.by_words:
+                for found in self.tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False):
+                    yield np.array(found.ids, f"<u{self.width}")
+                continue
             words = cut(pc.replace_substring(some, "\n", " "))
             yield from gathered(words, self.words.look_up(words.distinct), f"<u{self.width}")
 
@@ -146,7 +164,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
 INDEX_ARROW = pa.schema([
     ("part", pa.int32()), ("file", pa.string()), ("doc_id", pa.int64()), ("offset", pa.int64()),
     ("n_bytes", pa.int32()), ("id_width", pa.int32()), ("first", pa.int64()), ("n_tokens", pa.int64()),
-])
+])
 
 
 def read_token_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,10 +17,48 @@ def test_ring_balances_rows_and_moves_few(spark):
     assert len(counts) == 8 and max(counts) - min(counts) <= 1
     assert before.groupBy("shard").agg((F.max("slot") + 1 == F.count_distinct("slot")).alias("ok")).where("not ok").count() == 0
     after = ring.assign_shards(rows, ["doc_id"], 9).select("doc_id", F.col("shard").alias("new"))
-    assert before.join(after, "doc_id").where("shard != new").count() < 5003 / 2
+    moved = before.join(after, "doc_id").where("shard != new")
+    # A ninth shard must take at least a ninth of the rows; few others may move.
+    assert 5003 / 9 - 1 < moved.count() < 5003 / 5
     assert ring.assign_shards(rows.limit(0), ["doc_id"], 8).count() == 0
 
 
+def test_sharding_keeps_all_columns(spark):
+    rows = spark.range(40).selectExpr("id AS doc_id", "id * 2 AS _place", "'x' AS row", "id AS slot", "NULL AS _cell")
+    found = ring.assign_shards(rows, ["doc_id"], 3)
+    assert found.columns == ["doc_id", "_place", "row", "_cell", "shard", "slot"]
+    assert found.where("_place = doc_id * 2 AND row = 'x' AND _cell IS NULL").count() == 40
+
+
+def test_mix_equals_a_plain_draw_and_keeps_all_columns(spark):
+    ensure_checkpoint_dir(spark)
+    chance = random.Random(3)
+    docs = [(i, chance.choice(["a", "a", "a", "b", None]), " w" * chance.randrange(40), i * 3, "kept") for i in range(900)] + [(None, "b", None, 0, "kept")]
+    table = spark.createDataFrame(docs, "doc_id long, source string, text string, size long, shards string")
+    drawn = mixing.draw(table, [1, 2, 3], block_words=50).collect()
+    sizes = {s: sum(d[2].count("w") for d in docs if d[1] == s and d[2]) for s in ("a", "b", None)}
+    targets = dict(zip(sizes, mixing.capped_targets([*sizes.values()], [1, 2, 3], 3.0), strict=True))
+    for source, size in sizes.items():
+        rows = [r for r in drawn if r["source"] == source]
+        taken = sum(r["size"] * len(r["shards"]) for r in rows)
+        assert {(r["source_size"], r["target"]) for r in rows} == {(size, targets[source])} and abs(taken - targets[source]) <= 40
+        assert max(len(r["shards"]) for r in rows) <= 3
+        # Passes follow one another: nothing comes twice before all have come once.
+        times = {len(r["shards"]) for r in rows if r["size"]}
+        assert max(times) - min(times) <= 1
+    out = mixing.mixed(table, [1, 2, 3], block_words=50)
+    assert out.columns == table.columns and out.where("size != doc_id * 3 OR shards != 'kept'").count() == 0
+    assert out.count() == sum(len(r["shards"]) for r in drawn)
+    assert mixing.mixed(table.limit(0), [1]).count() == 0
+
+
+def test_large_mixes_have_more_shards(spark, monkeypatch):
+    ensure_checkpoint_dir(spark)
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 100)
+    table = spark.createDataFrame([(i, "a", "w " * 20) for i in range(2000)], "doc_id long, source string, text string")
+    assert mixing.draw(table, [1], block_words=20).selectExpr("max(shards[0])").first()[0] == 399
+
+
 def test_quotas_add_up_and_targets_respect_their_caps():
     quotas = mixing.split_quotas([5, 0, 1000, 77], 7, seed=3)
     assert quotas.sum(axis=0).tolist() == [5, 0, 1000, 77]

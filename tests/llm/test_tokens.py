@@ -15,7 +15,7 @@ from tablegate.plans.workspace import run_folder
 TEXTS = [
     "", " ", "a", "  a", "a  b", "a \n b", "don't 'such 's", "x" * 300 + " " + "ab" * 400, "=-" * 600,
     "日本語 テキスト 123 ４５", "▁a b", "tail ", "\n\n\n", "É" * 500, "a\x1cb \x85 c", "<|endoftext|> a</s>", "It's ﬁne, K.", "a",
-]
+]
 
 
 def model(name):
@@ -58,3 +58,10 @@ def test_token_columns_of_empty_and_clashing_tables(spark):
     docs = spark.createDataFrame([(None, None, "old")], "doc_id long, text string, n_tokens string")
     assert byte_pairs.with_token_ids(docs, path).first()["n_tokens"] == 0
     assert byte_pairs.with_token_ids(docs.limit(0), path).count() == 0
+
+
+def test_ids_of_a_tokenizer_that_keeps_case_and_space():
+    raw = model("byte_bpe_50k.json")
+    library, texts = Tokenizer.from_buffer(raw), ["Hello world, a test", "HELLO  hello", ""]
+    found = token_records.WordEncoder(raw).encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]

@@ -10,15 +10,16 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tablegate.llm import licences, prefix_trie, running, spellings
+from tablegate.llm import licences, prefix_trie, spellings
 from tablegate.llm.words import pieces
+from tablegate.operators.sorted_groups import running_totals
 
 
 def test_running_totals_carry_over_partitions(spark):
     chance = random.Random(1)
     rows = [(chance.choice(["hot", "hot", "hot", "a", None]), i, chance.randrange(1 << 40)) for i in range(900)]
     df = spark.createDataFrame(rows, "g string, i long, v long")
-    found = running.running_totals(df, ["g"], ["i"], {"total": F.col("v")}, {"mixed": F.col("v")}).collect()
+    found = running_totals(df, ["g"], ["i"], {"total": F.col("v")}, {"mixed": F.col("v")}).collect()
     sums, xors, want = defaultdict(int), defaultdict(int), set()
     for g, i, v in rows:
         sums[g] += v
