@@ -1,8 +1,8 @@
 """Toxicity by class-conditional Kneser-Ney models of the spelling of words.
 
 Two character models are estimated from labelled documents, one from toxic and
-one from ordinary texts. Both discount their own counts of nine-character
-sequences, the blank before a word included, and give what is left to one shared backoff distribution, counted
+one from ordinary texts. Both discount their own counts of five-character
+sequences and give what is left to one shared backoff distribution, counted
 over both classes by the number of contexts that a sequence completes. A rare
 sequence thus says little for either class, while an insult that was seen with
 many endings is still known with a new one.
@@ -14,9 +14,8 @@ turns both into a probability; it is fitted on labelled documents that the
 counts have not seen.
 
 Counting is a distributed job over all labelled texts. The executors receive
-the evidence of every sequence that says more than its context does, under its
-64-bit hash, 12 bytes each, so what they know grows with the spellings that the
-corpus holds.
+the evidence of every distinct sequence under its 64-bit hash, 12 bytes each, so
+what they know grows with the spellings that the corpus holds.
 """
 
 from __future__ import annotations
@@ -33,9 +32,8 @@ from pyspark.sql import functions as F
 from tablegate.llm.labelled import fold, labels_of, logistic
 from tablegate.llm.words import CutTexts, cut, slices
 
-ORDER = 9
-#: A whole count: a sequence seen once says no more than its context does, and need not be kept.
-DISCOUNT = 1.0
+ORDER = 5
+DISCOUNT = 0.9
 GRAMS = "gram string, code long, context_code long, toxic long, ordinary long"
 #: Width of the cells in which document features are counted for the curve.
 STEPS = (0.5, 0.05)
@@ -110,10 +108,9 @@ def kneser_ney(grams: DataFrame) -> tuple[DataFrame, DataFrame]:
         own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / F.greatest(f"all_{c}", F.lit(1))
         return own + F.col(f"left_{c}") * F.col("shared")
 
-    repeated = known.where("toxic > 1 OR ordinary > 1")
-    seen = repeated.select("code", F.ln(likelihood("toxic") / likelihood("ordinary")).alias("evidence"))
+    seen = known.select("code", F.ln(likelihood("toxic") / likelihood("ordinary")).alias("evidence"))
     new = contexts.select(F.col("context_code").alias("code"), F.ln(F.col("left_toxic") / F.col("left_ordinary")).alias("evidence"))
-    return seen, new.where("evidence != 0")
+    return seen, new
 
 
 class Evidence(NamedTuple):
