@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.labelled import fold, labels_of
-from tablegate.llm.words import cut, slices
+from tablegate.llm.words import SHORT_SLICE, cut, slices
 
 PASSAGE = 64
 SAMPLE = 6000
@@ -150,7 +150,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folds: int, held_out: int, s
 
     @F.arrow_udf("array<array<float>>")
     def measure(texts: pa.Array) -> pa.Array:
-        parts = [measured(some) for some in slices(texts)] or [(np.empty((0, FEATURES), np.float32), np.empty(0, int))]
+        parts = [measured(some) for some in slices(texts, SHORT_SLICE)] or [(np.empty((0, FEATURES), np.float32), np.empty(0, int))]
         x, passages = (np.concatenate(p) for p in zip(*parts, strict=True))
         rows = pa.ListArray.from_arrays(np.arange(0, x.size + 1, FEATURES, dtype=np.int32), pa.array(x.ravel()))
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(passages)).astype(np.int32), rows)
@@ -173,6 +173,6 @@ def quality_score(net: AttentionNet, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.empty(0), *(net.score(*measured(some)) for some in slices(texts))]))
+        return pa.array(np.concatenate([np.empty(0), *(net.score(*measured(some)) for some in slices(texts, SHORT_SLICE))]))
 
     return score(F.coalesce(text, F.lit("")))

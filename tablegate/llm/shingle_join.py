@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablegate.llm.words import slices
+from tablegate.llm.words import SHORT_SLICE, slices
 from tablegate.operators.graph import component_labels
 
 SHINGLE = 5
@@ -111,7 +111,7 @@ def _parities(shingles: np.ndarray) -> np.ndarray:
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
-        for texts in slices(batch["text"]):
+        for texts in slices(batch["text"], SHORT_SLICE):
             sizes, digests, regions, bits, parities = [], [], [], [], []
             for s in shingle_sets(texts):
                 sizes.append(len(s))
@@ -131,8 +131,8 @@ def jaccard(a: Column, b: Column) -> Column:
     @F.arrow_udf("struct<shared: long, together: long>")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
         shared, together = [], []
-        for some in slices(left, 1_000_000):
-            for others in slices(right.slice(len(shared), len(some)), 1_000_000):
+        for some in slices(left, SHORT_SLICE):
+            for others in slices(right.slice(len(shared), len(some)), SHORT_SLICE):
                 same_rows = left.slice(len(shared), len(others))
                 for x, y in zip(shingle_sets(same_rows), shingle_sets(others), strict=True):
                     shared.append(len(np.intersect1d(x, y, assume_unique=True)))

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.labelled import fold, labels_of, logistic
-from tablegate.llm.words import CutTexts, cut, slices
+from tablegate.llm.words import SHORT_SLICE, CutTexts, cut, slices
 
 ORDER = 5
 DISCOUNT = 0.9
@@ -173,7 +173,7 @@ class ToxicityModel:
 
         @F.arrow_udf("struct<strongest: double, mean: double>")
         def measure(texts: pa.Array) -> pa.Array:
-            parts = [_text_evidence(some, *weights.value) for some in slices(texts)]
+            parts = [_text_evidence(some, *weights.value) for some in slices(texts, SHORT_SLICE)]
             columns = [pa.array(np.concatenate([np.empty(0), *(p[k] for p in parts)])) for k in (0, 1)]
             return pa.StructArray.from_arrays(columns, ["strongest", "mean"])
 

@@ -20,6 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+#: Bytes of text in a slice for work that needs many numbers per character.
+SHORT_SLICE = 1_000_000
+
+
 class WordTable(dict):
     """word -> result, with ``solve([word, ...])`` for new words, many at a time."""
 
