@@ -4,7 +4,8 @@
 documents that the step before it kept, and returns a DataFrame. All but the
 last return the columns of ``docs``. ``run`` writes every result as Parquet
 under the session's shared checkpoint folder and reads it back for the next
-step, so a lost executor costs one step's work at most.
+step, so a lost executor costs one step's work at most. Once a step's result is
+written, the one before it is removed; the last one stays.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tablegate.llm import byte_pairs, mixing, passages, shingle_join, toxicity
 from tablegate.llm.queries import ACCEPT, tokenizer_file
 from tablegate.plans.workspace import ensure_checkpoint_dir, run_folder
+from tablegate.sources.files import fs_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -63,8 +65,13 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``tables_dir``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     folder = run_folder(spark, "corpus")
+    written = None
     for k, (name, stage) in enumerate(STAGES):
         path = f"{folder}{k}-{name.replace(' ', '-')}"
         stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if written:
+            fs, done = fs_path(spark, written)
+            fs.delete(done, True)
+        written = path
     return docs
