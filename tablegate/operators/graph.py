@@ -1,23 +1,25 @@
 """Connected components of claims linked through shared policies.
 
-Claims and policies form a bipartite graph, one edge per link row. Every
-claim starts labelled with itself; each round a policy takes the smallest
-label of its claims, a claim the smallest label of its policies, and then the
-label of its label (pointer jumping, so long chains collapse in a logarithmic
-number of rounds). Labels only decrease and always name a claim of the same
-component, so when a round changes none, each claim carries the smallest
-claim of its component. Claims are never paired with each other. Rounds are joins and grouped minimums, which Spark
-combines map-side, so a fleet policy with many claims never sits whole in
-one task; every round's labels are written into the shared folder so
-lineage stays short and a lost executor costs at most one round.
+Claims and policies form a bipartite graph, one edge per link row. Most claims
+name a single policy, so each claim first moves to one of its policies, and only
+claims with several leave links between policies. These links are then followed
+in rounds: every policy joins a neighbour, policies that joined the same one
+become one, and links inside such a group vanish. Neighbours are chosen by a
+hash that changes every round, which at least halves the linked policies on
+average, also along chains; the rounds together thus handle little more than the
+first one. At the end the groups are looked up backwards, from the last round to
+the first, and each claim once. Claims are never paired with each other.
+
+What a round finds is written into the shared folder, so lineage stays short and
+a lost executor costs at most one step. Joins read written tables on their large
+side, so Spark can split a fleet policy with many claims over several tasks.
 """
 
 from __future__ import annotations
 
-import uuid
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.plans.workspace import run_folder
@@ -25,66 +27,79 @@ from tablegate.sources.files import fs_path
 
 
 def component_labels(edges: DataFrame, node: str, via: str) -> DataFrame:
-    """(node, component) with component = smallest ``node`` reachable via ``via``.
+    """(node, component) with component = smallest ``node`` reachable via ``via``."""
+    return _components(edges, node, via).select(node, "component")
+
 
-    Each round's labels are written as a table in a run folder under the
-    shared checkpoint folder, with the number of changed labels observed in
-    the same write; the next round reads that table, and the round before it
-    (written by this run) is removed.
+def _components(edges: DataFrame, node: str, via: str) -> DataFrame:
+    """Per node: its component and the component's numbers of nodes and of vias; edges with a NULL end are left out.
+
+    The result reads tables in a run folder under the shared checkpoint folder;
+    tables of this run that it doesn't need are removed.
     """
-    spark = edges.sparkSession
-    root = run_folder(spark, "components")
-    e_path = root + "edges"
-    edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().write.parquet(e_path)
-    e = spark.read.parquet(e_path)
-    labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    previous = None
+    root = run_folder(edges.sparkSession, "components")
+    e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).where("n IS NOT NULL AND v IS NOT NULL")
+    e = _written(e, root + "edges")
+    homes = e.groupBy("n").agg(F.max("v").alias("home"), (F.min("v") < F.max("v")).alias("several"))
+    homes = _written(homes, root + "homes")
+    links = e.join(homes.where("several"), "n").where("home != v").select(F.col("home").alias("a"), F.col("v").alias("b"))
+    groups = _groups(links.distinct(), root)
+
+    # Every via is the home of a node or has a link.
+    vias = homes.groupBy("home").agg(F.min("n").alias("first"), F.count(F.lit(1)).alias("nodes"))
+    vias = vias.join(groups.withColumnRenamed("a", "home"), "home", "full")
+    vias = _written(vias.select("home", F.coalesce("group", "home").alias("group"), "first", "nodes"), root + "vias")
+    sizes = vias.groupBy("group").agg(
+        F.min("first").alias("component"), F.sum("nodes").alias("nodes"), F.count(F.lit(1)).alias("vias")
+    )
+    sizes = _written(sizes, root + "sizes")
+    for done in ("edges", "rounds"):
+        _remove(edges.sparkSession, root + done)
+    found = vias.select("home", "group").join(sizes, "group")
+    return homes.join(found, "home").select(F.col("n").alias(node), "component", "nodes", "vias")
+
+
+def _groups(links: DataFrame, root: str) -> DataFrame:
+    """(a, group) of both ends of all ``links`` (a, b): equal groups where links lead from one to the other."""
+    rounds = []
     for i in count():
-        via_label = e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
-        hop = e.join(via_label, "v").groupBy("n").agg(F.min("vlabel").alias("label"))
-        # Pointer jumping: adopt the label of one's label, which halves the
-        # remaining distance each round instead of shrinking it by one hop.
-        jump = hop.select(F.col("n").alias("label"), F.col("label").alias("jumped"))
-        new = hop.join(jump, "label", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("jumped"), F.col("label"))).alias("label")
-        )
-        compared = new.join(labels.withColumnRenamed("label", "old"), "n", "left")
-        obs = Observation(f"changed_{uuid.uuid4().hex}")
-        path = f"{root}round={i:05d}"
-        compared.observe(obs, F.count_if(~F.col("label").eqNullSafe(F.col("old"))).alias("changed")).select(
-            "n", "label"
-        ).write.parquet(path)
-        labels = spark.read.parquet(path)
-        if previous is not None:
-            _remove(spark, previous)
-        previous = path
-        if obs.get["changed"] == 0:
+        path = f"{root}rounds/{i:05d}/"
+        links = _written(links, path + "links")
+        if links.isEmpty():
             break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+        ways = links.union(links.select("b", "a"))
+        near = _written(ways.groupBy("a").agg(F.min_by("b", _order("b", i)).alias("b")), path + "near")
+        # The neighbour's own choice may come earlier still: so all ends around a hub meet at once.
+        further = near.join(near.toDF("b", "c"), "b")
+        earlier = F.when(_order("b", i) < _order("c", i), F.col("b")).otherwise(F.col("c"))
+        joined = _written(further.select("a", earlier.alias("group")), path + "joined")
+        rounds.append(joined)
+        ends = links.join(joined.toDF("a", "x"), "a").join(joined.toDF("b", "y"), "b").where("x != y")
+        links = ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    groups = links.toDF("a", "group")
+    for joined in reversed(rounds):
+        later = groups.toDF("group", "last")
+        groups = joined.join(later, "group", "left").select("a", F.coalesce("last", "group").alias("group"))
+    return groups
+
+
+def _order(end: str, i: int) -> Column:
+    """Where an end stands in the shuffled order of round ``i``."""
+    return F.xxhash64(F.lit(i), end)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read from there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _remove(spark, path: str) -> None:
-    """Delete a round table this run wrote and no longer reads."""
+    """Delete tables this run wrote and no longer reads."""
     fs, p = fs_path(spark, path)
     fs.delete(p, True)
 
 
 def claim_components(links: DataFrame, claim: str = "bk_claim", policy: str = "bk_policy") -> DataFrame:
     """Per claim: its component and the component's claim and policy counts."""
-    edges = links.where(F.col(claim).isNotNull() & F.col(policy).isNotNull())
-    labels = component_labels(edges, claim, policy)
-    claims_per = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_claims"))
-    policies_per = (
-        edges.select(claim, policy)
-        .distinct()
-        .join(labels, claim)
-        .select("component", policy)
-        .distinct()
-        .groupBy("component")
-        .agg(F.count(F.lit(1)).alias("component_policies"))
-    )
-    # The counts meet first, so the claims are joined once and a giant component can be split.
-    sizes = claims_per.join(policies_per, "component")
-    return labels.join(sizes, "component").select(
-        claim, "component", "component_claims", "component_policies"
-    )
+    return _components(links, claim, policy).toDF(claim, "component", "component_claims", "component_policies")

@@ -5,6 +5,7 @@ import random
 import statistics
 
 import numpy as np
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablegate.operators import graph, integrity, profiling, versions
@@ -80,6 +81,23 @@ def test_claim_components_match_union_find(spark):
     assert got == _components(edges)
 
 
+def test_component_rounds_leave_out_claims_with_one_policy(spark, monkeypatch):
+    """A long chain takes many rounds; the many claims beside it must not go through each of them."""
+    edges = [(f"C{i:05d}", f"P{i % 300}") for i in range(3000)]
+    edges += [(f"C{i + d:05d}", f"P{i}") for i in range(5000, 5060) for d in (0, 1)]
+    df = spark.createDataFrame(edges, "bk_claim string, bk_policy string")
+    write, rows = DataFrameWriter.parquet, []
+
+    def counted(writer, path, *args, **options):
+        write(writer, path, *args, **options)
+        rows.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    got = {r[0]: tuple(r[1:]) for r in graph.claim_components(df).collect()}
+    assert got == _components(edges)
+    assert sum(rows) < 4 * len(edges)
+
+
 def test_components_on_delivered_links(spark, data_root):
     df = spark.read.parquet(f"{data_root}/odd/policy_lnk.parquet")
     edges = [(r[0], r[1]) for r in df.select("bk_claim", "bk_policy").collect() if r[0] is not None and r[1] is not None]
