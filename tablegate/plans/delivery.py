@@ -275,10 +275,6 @@ class DeliveryJob:
             return
         with ThreadPoolExecutor(max_workers=self.parallel_tables) as pool:
             list(pool.map(self._check_rows, self._results))
-        counts = self._staged_violations().groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
-        found = {r["table_name"]: int(r["n"]) for r in counts}
-        for res in self._results:
-            res.violation_count = found.get(res.table_name, 0)
 
     def _violations_path(self) -> str:
         return f"{self.work_root}violations"
@@ -332,20 +328,25 @@ class DeliveryJob:
             res.violation_count = int(outputs[res.table_name].get["n"])
 
     def _check_rows(self, res: TableResult) -> None:
+        """Stage a table's rows by whether they pass, then their violations; both are counted while they are written."""
         canonical, typed = self._typed[res.table_name]
         entity = catalog.ENTITIES[canonical]
         obs = Observation(f"rows_{uuid.uuid4().hex}")
         observed = typed.observe(obs, F.count(F.lit(1)).alias("rows"))
         flagged, _ = flag_rows(observed, entity.rules, entity.identifier, self.codes, "__passes")
+        accepted = Observation(f"accepted_{uuid.uuid4().hex}")
+        counted = flagged.observe(accepted, F.count_if(F.col("__passes")).alias("n"))
         rows_path = self._stage("rows", res.table_name)
-        flagged.write.mode("overwrite").partitionBy("__passes").parquet(rows_path)
+        counted.write.mode("overwrite").partitionBy("__passes").parquet(rows_path)
         res.row_count = int(obs.get["rows"])
+        res.accepted_rows = int(accepted.get["n"])
         self._row_schemas[res.table_name] = flagged.schema
         staged = self.spark.read.schema(flagged.schema).parquet(rows_path)
-        res.accepted_rows = staged.where(F.col("__passes")).count()
         rejected = staged.where(~F.col("__passes")).drop("__passes")
-        violations = run_checks(rejected, entity.rules, entity.identifier, self.codes)
+        found = Observation(f"violations_{uuid.uuid4().hex}")
+        violations = run_checks(rejected, entity.rules, entity.identifier, self.codes).observe(found, F.count(F.lit(1)).alias("n"))
         violations.write.mode("overwrite").parquet(f"{self._violations_path()}/table_name={res.table_name}")
+        res.violation_count = int(found.get["n"])
 
     def report(self) -> None:
         """Submission rows for the failing tables, appended once per key.

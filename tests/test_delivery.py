@@ -87,6 +87,32 @@ def test_skip_row_publishes_only_clean_rows(spark, root):
     assert spark.read.parquet(q + "violations").count() == 2
 
 
+def test_skip_row_counts_rows_and_violations_while_writing_them(spark, root, monkeypatch):
+    states = "bk string, lc_claim_status_cd string, cim_oe_id string"
+    policy = HUB + ", biz_eff_from_ts string, cim_last_modification_ts string, policy_identifier string, lc_sales_channel_cd string"
+    tables = {
+        "policy_lnk": bad_links(spark).unionByName(bad_links(spark)),
+        "claims_hub": good_hub(spark),
+        "H_CLAIM": spark.createDataFrame([], HUB),
+        "claims_sat": spark.createDataFrame([("K1", "OPE", "DE"), (None, None, None)], states),
+        "policy_sat": spark.createDataFrame([("P1", "S1", "DE", None, TS, TS, TS, "N1", None)], policy),
+    }
+    job = make_job(spark, root, tables, mode=delivery.SKIP_ROW)
+
+    def read_again(self):
+        raise AssertionError("a written table was read again to count it")
+
+    with monkeypatch.context() as m:
+        for action in ("count", "collect"):
+            m.setattr(type(tables["claims_hub"]), action, read_again)
+        job.check()
+    got = {r.table_name: (r.row_count, r.accepted_rows, r.violation_count) for r in job._results}
+    # The claim table lacks columns that its rules need, so none of its rows is accepted.
+    unusable = got.pop("claims_sat")
+    assert unusable[:2] == (2, 0) and unusable[2] == spark.read.parquet(root + "work/violations/table_name=claims_sat").count() > 0
+    assert got == {"policy_lnk": (4, 2, 4), "claims_hub": (2, 2, 0), "H_CLAIM": (0, 0, 0), "policy_sat": (1, 1, 0)}
+
+
 def test_rerun_appends_errors_but_never_submissions(spark, root):
     tables = {"policy_lnk": bad_links(spark)}
     make_job(spark, root, tables).run()
