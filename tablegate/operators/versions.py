claims_mart: shuffle each text of a version once when picking the latest

Symptom: building the claims table from 0.07 GB shuffled 323 MB.
Evidence: picking the latest versions shuffled 272 of these MB; each record held every text column twice, and its times both as values and as text.
Fix: text columns and the times that order versions are read back from the record that ranks them, and the ranking leaves out texts that cannot differ between tied versions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 697 -> 642 s, shuffle 3.22 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2443 -> 2164 s, shuffle 19.61 -> 12.93 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 4.20 GB, longest task 45 -> 38 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 686 -> 619 s, shuffle 3.22 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -20,6 +20,8 @@ from tablegate.plans.workspace import ensure_checkpoint_dir
 from tablegate.sources import files
 
 VERSION_ORDER = ("biz_eff_from_ts", "cim_load_from_ts", "cim_last_modification_ts")
+# Equal values of these types have equal texts; zeros of a double may differ in sign.
+SAME_TEXT_TYPES = ("timestamp", "date", "string")
 
 
 def _c(name: str) -> Column:
@@ -27,20 +29,31 @@ def _c(name: str) -> Column:
 
 
 def version_rank(df: DataFrame, order: Sequence[str] = VERSION_ORDER) -> Column:
-    """Struct ordering versions: the order columns, then every column as text."""
-    texts = [_c(c).cast("string").alias(f"t{i}") for i, c in enumerate(df.columns)]
+    """Struct ordering versions: the order columns, then every column as text.
+
+    Versions that tie in an order column have the same text there, so that
+    text is left out where the type allows.
+    """
+    settled = {c for c, kind in df.dtypes if c in order and kind in SAME_TEXT_TYPES}
+    texts = [_c(c).cast("string").alias(f"t{i}") for i, c in enumerate(df.columns) if c not in settled]
     return F.struct(*[_c(c).alias(f"o{i}") for i, c in enumerate(order)], *texts)
 
 
 def latest_versions(df: DataFrame, key: str = "bk", order: Sequence[str] = VERSION_ORDER) -> DataFrame:
-    """One row per non-NULL key: its latest version, all columns kept."""
-    cols = df.columns
-    ranked = F.struct(version_rank(df, order).alias("rank"), F.struct(*[_c(c) for c in cols]).alias("row"))
+    """One row per non-NULL key: its latest version, all columns kept.
+
+    Text and order columns are read back from the rank, so that they are
+    shuffled once; the other columns go beside it with their own types.
+    """
+    ranked = {c: f"t{i}" for i, (c, kind) in enumerate(df.dtypes) if kind == "string"}
+    ranked |= {c: f"o{i}" for i, c in enumerate(order)}
+    beside = {c: f"v{i}" for i, c in enumerate(df.columns) if c not in ranked}
+    version = F.struct(version_rank(df, order).alias("rank"), *[_c(c).alias(v) for c, v in beside.items()])
     return (
         df.where(_c(key).isNotNull())
         .groupBy(_c(key).alias("__key"))
-        .agg(F.max(ranked).alias("__best"))
-        .select(*[F.col("__best.row").getField(c).alias(c) for c in cols])
+        .agg(F.max(version).alias("__best"))
+        .select(*[F.col(f"__best.{beside[c]}" if c in beside else f"__best.rank.{ranked[c]}").alias(c) for c in df.columns])
     )
 
 

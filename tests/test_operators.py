@@ -175,6 +175,28 @@ def test_latest_version_with_hot_key(spark):
     assert got == {"HOT": "v1999", "K": "a"}
 
 
+def test_latest_version_carries_each_text_once_and_keeps_types_and_ties(spark):
+    at = dt.datetime(2024, 3, 31, 2, 30)
+    data = [
+        ("A", at, at, None, "b", 9.0, None, 0.0),
+        ("A", at, at, None, "b", 10.0, None, -0.0),  # as text, 9.0 comes after 10.0
+        ("B", at, None, None, None, float("nan"), dt.date(2024, 1, 2), -0.0),
+        ("B", at, None, None, None, None, dt.date(2025, 1, 2), 1.0),
+        ("C", None, None, None, "", None, None, None),
+        ("C", None, None, None, "", None, None, None),
+        (None, at, at, at, "z", 1.0, None, 1.0),
+    ]
+    df = spark.createDataFrame(data, "bk string, biz_eff_from_ts timestamp, cim_load_from_ts timestamp, cim_last_modification_ts timestamp, `v.1` string, amount double, day date, zero double")
+    latest = versions.latest_versions(df)
+    assert latest.dtypes == df.dtypes
+    assert {r["bk"]: repr(tuple(r)[1:]) for r in latest.collect()} == {k: repr(data[i][1:]) for k, i in (("A", 0), ("B", 2), ("C", 4))}
+    # Zeros of either sign tie as order values, but not as texts.
+    by_zero = versions.latest_versions(df.where("bk = 'A'").select("bk", "zero"), order=("zero",))
+    assert repr(by_zero.first()["zero"]) == "0.0"
+    shuffled = next(a for a in latest._jdf.queryExecution().analyzed().toString().splitlines() if "Aggregate" in a)
+    assert shuffled.count("v.1") == 1 and shuffled.count("biz_eff_from_ts") == 1
+
+
 def test_current_state_merges_are_idempotent(spark, tmp_path):
     table = versions.CurrentStateTable(spark, str(tmp_path / "state"))
     base = dt.datetime(2020, 1, 1)
