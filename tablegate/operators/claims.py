amount_outliers: compute group medians once and join them by their true size

Symptom: finding outliers in 0.04 GB of claim parts shuffled 242 MB, 51 MB of them after the current versions had been picked.
Evidence: the medians were computed again for each use, and as their size was unknown, all claim parts were shuffled by group to meet one row per group.
Fix: both median tables are written once and read back, so Spark broadcasts them only while they are small and joins by shuffle otherwise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 678 -> 692 s, shuffle 2.22 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2037 -> 1870 s, shuffle 13.17 -> 7.95 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 63 -> 63 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 613 -> 594 s, shuffle 2.22 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tablegate.operators.codes import row_oe
 from tablegate.operators.ranks import exact_medians
-from tablegate.plans.workspace import ensure_checkpoint_dir
+from tablegate.plans.workspace import ensure_checkpoint_dir, run_folder
+from tablegate.sources import files
 
 SECONDS_PER_DAY = 86_400.0
 
@@ -101,18 +102,25 @@ def amount_outliers(current_parts: DataFrame, k: float = 5.0) -> DataFrame:
     ensure_checkpoint_dir(base.sparkSession)
     base = base.checkpoint(eager=True)
     groups = ["oe", "lc_loss_type_cd"]
-    med = exact_medians(base, groups, "settlement_amount", "group_median")
+    root = run_folder(base.sparkSession, "amount_outliers")
+    med = _stored(exact_medians(base, groups, "settlement_amount", "group_median"), root + "medians")
     with_med = base.join(med, groups_eq(base, med, groups)).select(
         base["*"], med["group_median"]
     )
     dev = with_med.withColumn("__dev", F.abs(F.col("settlement_amount") - F.col("group_median")))
-    mad = exact_medians(dev, groups, "__dev", "group_mad")
+    mad = _stored(exact_medians(dev, groups, "__dev", "group_mad"), root + "deviations")
     scored = dev.join(mad, groups_eq(dev, mad, groups)).select(dev["*"], mad["group_mad"])
     return scored.where((F.col("group_mad") > 0) & (F.col("__dev") > k * F.col("group_mad"))).select(
         "bk", "oe", "lc_loss_type_cd", "settlement_amount", "group_median", "group_mad"
     )
 
 
+def _stored(medians: DataFrame, path: str) -> DataFrame:
+    """``medians`` written once and read back, so that joins are planned by their true size."""
+    files.save_parquet(medians, path)
+    return medians.sparkSession.read.schema(medians.schema).parquet(path)
+
+
 def groups_eq(left: DataFrame, right: DataFrame, cols) -> Column:
     """NULL-safe equality on the group columns."""
     cond = None

@@ -5,10 +5,11 @@ import random
 import statistics
 
 import numpy as np
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tablegate.operators import graph, integrity, profiling, versions
+from tablegate.operators import claims, graph, integrity, profiling, versions
 from tablegate.operators.ranks import exact_medians, placed_values
 
 
@@ -164,6 +165,29 @@ def test_an_amount_that_most_rows_share_is_one_row_of_the_median(spark):
     assert exact_medians(df, ["g"], "v", partitions=8).first()["median"] == 5.0
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_outliers_meet_their_group_figures_without_moving_all_parts(spark, broadcast_limit):
+    schema = "bk string, cim_oe_id string, lc_loss_type_cd string, settlement_amount double"
+    data = [(f"A{i}", " de ", "MAD", 100.0 + i) for i in range(21)] + [("A-far", "DE", "MAD", 1e6)]
+    data += [(f"N{i}", None, None, float(i)) for i in range(5)] + [("N-far", None, None, -900.0)]
+    data += [(f"Z{i}", "FR", None, 7.0) for i in range(5)] + [("Z-far", "FR", None, 1e9)]
+    data += [("A-none", "DE", "MAD", None), ("A-nan", "DE", "MAD", float("nan")), (None, "DE", "MAD", -1e6)]
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, broadcast_limit)
+    try:
+        found = claims.amount_outliers(spark.createDataFrame(data, schema))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = {tuple(r) for r in found.collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert got == {
+        ("A-far", "DE", "MAD", 1e6, 110.0, 6.0), (None, "DE", "MAD", -1e6, 110.0, 6.0), ("N-far", None, None, -900.0, 1.5, 1.5),
+    }
+    assert "Window" not in plan
+    assert ("hashpartitioning" in plan) == (broadcast_limit == "-1")
+
+
 def test_latest_version_with_hot_key(spark):
     base = dt.datetime(2020, 1, 1)
     data = [("HOT", base + dt.timedelta(days=i % 50), base + dt.timedelta(days=i), None, f"v{i}") for i in range(2000)]
